@@ -1,0 +1,36 @@
+-- Top 10 songs in the 50 longest sessions (20-minute gap), over views
+-- plays and listeners. Reference SQL for tests of the Spark job.
+WITH typed AS (
+  SELECT userid AS user_id,
+         CASE WHEN regexp_full_match("timestamp", '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z')
+              THEN try_strptime("timestamp", '%Y-%m-%dT%H:%M:%SZ') END AS start_time,
+         traid AS track_id, traname AS track_name
+  FROM plays WHERE traid IS NOT NULL
+), flagged AS (
+  SELECT *, epoch(start_time)::BIGINT AS sec,
+         lag(start_time) OVER w AS prev_start
+  FROM typed
+  WINDOW w AS (PARTITION BY user_id ORDER BY start_time ASC NULLS FIRST, track_id ASC NULLS FIRST, track_name ASC NULLS FIRST
+               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+), opened AS (
+  SELECT *, CASE WHEN prev_start IS NULL OR start_time IS NULL
+                   OR epoch(start_time)::BIGINT - epoch(prev_start)::BIGINT > 1200 THEN 1 ELSE 0 END AS opens
+  FROM flagged
+), labelled AS (
+  SELECT *, concat_ws(':', user_id, CAST(sum(opens) OVER (
+      PARTITION BY user_id ORDER BY start_time ASC NULLS FIRST, track_id ASC NULLS FIRST, track_name ASC NULLS FIRST
+      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS VARCHAR)) AS session_id
+  FROM opened
+), longest AS (
+  SELECT session_id FROM labelled GROUP BY session_id
+  ORDER BY count(DISTINCT track_id) DESC, session_id ASC LIMIT 50
+), profiles AS (
+  SELECT userid AS user_id, country FROM listeners
+)
+SELECT track_id, track_name, count(*)::BIGINT AS plays,
+       count(DISTINCT user_id)::BIGINT AS distinct_users,
+       coalesce(array_to_string(list_sort(list(DISTINCT country) FILTER (WHERE country IS NOT NULL)), ','), '') AS countries
+FROM labelled JOIN longest USING (session_id) LEFT JOIN profiles USING (user_id)
+GROUP BY track_id, track_name
+ORDER BY plays DESC, track_name ASC NULLS FIRST, track_id ASC NULLS FIRST
+LIMIT 10
