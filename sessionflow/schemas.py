@@ -98,3 +98,32 @@ REPORT = T.StructType(
         T.StructField("passed", T.BooleanType()),
     ]
 )
+
+SONG_COUNTS = T.StructType(
+    [
+        T.StructField("track_id", _S),
+        T.StructField("track_name", _S),
+        T.StructField("plays", T.LongType()),
+    ]
+)
+
+# One row per listening session.
+SESSION_TABLE = T.StructType(
+    [
+        T.StructField("session_id", _S),
+        T.StructField("user_id", _S),
+        T.StructField("first_start", T.TimestampType()),
+        T.StructField("last_start", T.TimestampType()),
+        T.StructField("plays", T.LongType()),
+        T.StructField("tracks_count", T.LongType()),
+    ]
+)
+
+PROFILE_TABLE = T.StructType(
+    [
+        T.StructField("userid", _S),
+        T.StructField("gender", _S),
+        T.StructField("age", T.IntegerType()),
+        T.StructField("country", _S),
+    ]
+)
