@@ -328,3 +328,53 @@ STREAM_SESSIONIZE_PLAYS = f"""WITH u AS (
 SELECT user_id, min(start) AS session_start, max(start) + INTERVAL 1200 SECOND AS session_end,
        count(*)::BIGINT AS plays, count(DISTINCT traid)::BIGINT AS tracks_count
 FROM s GROUP BY user_id, n"""
+
+
+def _rule_rows(table: str, source: str, rules: list[tuple[str, str | None, str, str]]) -> str:
+    """VALUES rows (table, rule, column, severity, violations) from (rule, column, severity, predicate)."""
+    rows = []
+    for rule, column, severity, expr in rules:
+        col = "NULL" if column is None else f"'{column}'"
+        rows.append(f"('{table}', '{rule}', {col}, '{severity}', ({expr}))")
+    return ",\n  ".join(rows)
+
+
+def _count(source: str, where: str) -> str:
+    return f"SELECT count(*) FROM {source} WHERE {where}"
+
+
+_PLAY_RULES = [
+    ("not_null", "user_id", "error", _count("{s}", "user_id IS NULL")),
+    ("not_null", "start_time", "error", _count("{s}", "start_time IS NULL")),
+    ("not_null", "track_id", "error", _count("{s}", "track_id IS NULL")),
+    ("not_null", "track_name", "error", _count("{s}", "track_name IS NULL")),
+    ("regex", "track_id", "error", _count("{s}", f"track_id IS NOT NULL AND NOT {_SINGLE_LINE.format(c='track_id')}")),
+    ("type", "start_time", "error", "0"),
+    ("range", "start_time", "error", _count(
+        "{s}", "start_time < TIMESTAMP '2000-01-01 00:00:00' OR start_time > TIMESTAMP '2030-01-01 00:00:00'")),
+    ("length", "track_name", "error", _count("{s}", "length(track_name) < 1 OR length(track_name) > 500")),
+]
+
+
+def _fill(rules, source):
+    return [(r, c, sev, e.replace("{s}", source)) for r, c, sev, e in rules]
+
+
+_SESSION_PLAY_RULES = _fill(_PLAY_RULES, "chosen_plays") + [
+    ("not_null", "session_id", "error", _count("chosen_plays", "session_id IS NULL")),
+    ("max_sessions", "session_id", "warn",
+     "SELECT CASE WHEN count(DISTINCT session_id) > 50 THEN 1 ELSE 0 END FROM chosen_plays"),
+]
+_PROFILE_RULES = [
+    ("not_null", "user_id", "error", _count("listeners", "userid IS NULL")),
+    ("not_null", "country", "error", _count("listeners", "country IS NULL")),
+]
+
+STAGE_TOP_SESSION_PLAYS = f"""WITH {TYPED}, {SESSIONS}, {_COUNTS}
+SELECT table_name, rule, column_name, severity, violations::BIGINT AS violations, violations = 0 AS passed
+FROM (VALUES
+  {_rule_rows('plays', 'typed', _fill(_PLAY_RULES, 'typed'))},
+  {_rule_rows('profiles', 'listeners', _PROFILE_RULES)},
+  {_rule_rows('session_plays', 'chosen_plays', _SESSION_PLAY_RULES)}
+) v(table_name, rule, column_name, severity, violations)"""
+STAGED_ROUNDTRIP_SESSION_PLAYS = TOP_SESSION_PLAYS

@@ -1,11 +1,14 @@
 """Tab-separated text with a header, written and read back losslessly.
 
-Spark's CSV defaults lose information: they trim outer spaces, read an empty
-quoted field back as null and split values at line breaks. The options here
-keep every string as written: outer spaces are kept, nulls are written as
-``\\N`` and empty strings as ``""``, values with tabs, quotes or line breaks
-are quoted, and the reader accepts quoted line breaks. Timestamps carry
-microseconds and an explicit offset.
+A plain CSV read loses information: it may trim outer spaces and it splits
+values at line breaks. The options here
+keep every string as written: outer spaces are kept, values with tabs,
+quotes or line breaks are quoted (quotes doubled), and the reader accepts
+quoted line breaks. A null is written as ``\\N`` and an empty string as
+``""``. So that no text value can be mistaken for the null token, a value
+that starts with a backslash is written with one more leading backslash,
+which the reader removes. Timestamps carry microseconds and an explicit
+offset.
 
 Files with quoted line breaks cannot be split by a reader, so a writer keeps
 the DataFrame's partitioning (many parts) unless one file is asked for.
@@ -14,21 +17,41 @@ the DataFrame's partitioning (many parts) unless one file is asked for.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
+
+
+def _escape(df: DataFrame) -> DataFrame:
+    cols = []
+    for f in df.schema.fields:
+        c = F.col(f.name)
+        if isinstance(f.dataType, StringType):
+            c = F.when(c.startswith("\\"), F.concat(F.lit("\\"), c)).otherwise(c).alias(f.name)
+        cols.append(c)
+    return df.select(*cols)
+
+
+def _unescape(df: DataFrame) -> DataFrame:
+    cols = []
+    for f in df.schema.fields:
+        c = F.col(f.name)
+        if isinstance(f.dataType, StringType):
+            c = F.when(c.startswith("\\"), c.substr(F.lit(2), F.length(c))).otherwise(c).alias(f.name)
+        cols.append(c)
+    return df.select(*cols)
 
-NULL_TOKEN = "\\N"
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+NULL_TOKEN = "\\N"
 
 _COMMON = {
     "sep": "\t",
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "nullValue": NULL_TOKEN,
-    "emptyValue": '""',
     "timestampFormat": TIMESTAMP_FORMAT,
     "timeZone": "UTC",
     "encoding": "UTF-8",
+    "nullValue": NULL_TOKEN,
 }
 
 _WRITE = {
@@ -36,6 +59,7 @@ _WRITE = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "quoteAll": "false",
+    "emptyValue": '""',
 }
 
 _READ = {
@@ -45,6 +69,7 @@ _READ = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "enforceSchema": "false",
+    "emptyValue": "",
 }
 
 
@@ -54,7 +79,7 @@ def write_tsv(df: DataFrame, path: str, single_file: bool = False) -> None:
     ``single_file`` funnels the rows through one task; use it only for small
     results such as a report.
     """
-    out = df.coalesce(1) if single_file else df
+    out = _escape(df.coalesce(1) if single_file else df)
     out.write.mode("overwrite").options(**_WRITE).csv(path)
 
 
@@ -63,7 +88,7 @@ def read_tsv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
     The header must name the schema's columns; they are matched by name.
     """
-    return spark.read.schema(schema).options(**_READ).csv(path)
+    return _unescape(spark.read.schema(schema).options(**_READ).csv(path))
 
 
 def read_raw_tsv(spark: SparkSession, path: str, schema: StructType, header: bool = True, quote: str | None = '"') -> DataFrame:
