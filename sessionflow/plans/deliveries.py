@@ -18,7 +18,7 @@ from sessionflow.operators import prepare
 from sessionflow.operators import sessions as S
 from sessionflow.operators import songs
 from sessionflow.plans import flagship
-from sessionflow.session import use_utc, work_path
+from sessionflow.session import use_utc, job_path
 from sessionflow.sources import store, tables
 from sessionflow.sources.tsv import read_tsv, write_tsv
 
@@ -38,14 +38,14 @@ def merge_delivery(spark: SparkSession, base: DataFrame, delivery: DataFrame, ta
 
 def merge_late_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The play log with the late delivery merged in, no row delivered twice."""
-    table_dir = work_path(spark, "tables", "plays_merged")
+    table_dir = job_path(spark, data_dir, "tables", "plays_merged")
     plays = tables.read_plays(spark, data_dir)
     return merge_delivery(spark, plays, tables.read_late_plays(spark, data_dir), table_dir, LATE_DELIVERY)
 
 
 def dedupe_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per play with its earliest arrival; stored as a table."""
-    out = store.write_snapshot(D.dedupe_plays(tables.read_plays(spark, data_dir)), work_path(spark, "tables", "plays_deduped"))
+    out = store.write_snapshot(D.dedupe_plays(tables.read_plays(spark, data_dir)), job_path(spark, data_dir, "tables", "plays_deduped"))
     return spark.read.schema(schemas.RAW_PLAYS).parquet(out)
 
 
@@ -86,7 +86,7 @@ def top_songs_after_late_delivery(spark: SparkSession, data_dir: str) -> DataFra
     use_utc(spark)
     both = tables.read_plays(spark, data_dir).unionByName(tables.read_late_plays(spark, data_dir)).distinct()
     result = flagship.top_songs_of(both, tables.read_profile_keys(spark, data_dir))
-    out = work_path(spark, "reports", "top_songs_after_late_delivery")
+    out = job_path(spark, data_dir, "reports", "top_songs_after_late_delivery")
     write_tsv(result, out, single_file=True)
     return read_tsv(spark, out, schemas.TOP_SONGS)
 
@@ -116,7 +116,7 @@ def resessionize_after_late_plays(spark: SparkSession, data_dir: str) -> DataFra
     mine = typed.join(touched, typed["user_id"].eqNullSafe(touched["user_id"]), "left_semi")
     fresh = session_table(S.sessionize(mine))
 
-    table_dir = work_path(spark, "tables", "sessions_by_listener")
+    table_dir = job_path(spark, data_dir, "tables", "sessions_by_listener")
     old = store.read_snapshot(spark, table_dir, schemas.SESSION_TABLE)
     if not store.has_part(spark, table_dir, store.SNAPSHOT):
         old = session_table(S.sessionize(prepare.normalize_plays(plays)))
@@ -134,7 +134,7 @@ def incremental_song_play_counts(spark: SparkSession, data_dir: str) -> DataFram
     counts are the sum over parts; rewriting a delivery's part replaces it, so
     a restart never counts a delivery twice.
     """
-    counts_dir = work_path(spark, "tables", "song_play_counts")
+    counts_dir = job_path(spark, data_dir, "tables", "song_play_counts")
     plays = tables.read_plays(spark, data_dir)
     if not store.has_part(spark, counts_dir, "plays"):
         store.write_part(_counts(plays), counts_dir, "plays")

@@ -13,7 +13,7 @@ from sessionflow import schemas
 from sessionflow.operators import sessions as S
 from sessionflow.operators import songs
 from sessionflow.operators.prepare import normalize_plays, normalize_profiles
-from sessionflow.session import use_utc, work_path
+from sessionflow.session import use_utc, job_path
 from sessionflow.sources import tables
 from sessionflow.sources.tsv import read_tsv, write_tsv
 
@@ -49,7 +49,7 @@ def _flagship(spark: SparkSession, data_dir: str, gap_seconds: int, name: str) -
     raw_plays = tables.read_play_keys(spark, data_dir)
     raw_profiles = tables.read_profile_keys(spark, data_dir)
     result = top_songs_of(raw_plays, raw_profiles, gap_seconds)
-    out = work_path(spark, "reports", name)
+    out = job_path(spark, data_dir, "reports", name)
     write_tsv(result, out, single_file=True)
     return read_tsv(spark, out, schemas.TOP_SONGS)
 

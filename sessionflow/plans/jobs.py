@@ -22,7 +22,7 @@ from sessionflow.operators import prepare, songs
 from sessionflow.operators import quality as Q
 from sessionflow.plans import flagship
 from sessionflow.plans.quality_reports import raw_input_report
-from sessionflow.session import use_utc, work_path, work_root
+from sessionflow.session import use_utc, job_path, work_root
 from sessionflow.sources import tables
 from sessionflow.sources.tsv import read_staged, read_tsv, write_tsv
 
@@ -104,8 +104,8 @@ def stage_top_session_plays(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
         tables.read_play_keys(spark, data_dir),
         tables.read_profile_keys(spark, data_dir),
-        work_path(spark, "staged", "session_plays"),
-        work_path(spark, "staged", "profiles"),
+        job_path(spark, data_dir, "staged", "session_plays"),
+        job_path(spark, data_dir, "staged", "profiles"),
     )
 
 
@@ -113,6 +113,6 @@ def staged_roundtrip_session_plays(spark: SparkSession, data_dir: str) -> DataFr
     """Stage the top-session plays as tab-separated text and read them back."""
     use_utc(spark)
     chosen = flagship.top_session_plays_of(tables.read_play_keys(spark, data_dir))
-    out = work_path(spark, "staged", "roundtrip_session_plays")
+    out = job_path(spark, data_dir, "staged", "roundtrip_session_plays")
     write_tsv(chosen, out)
     return read_tsv(spark, out, schemas.SESSION_PLAYS)

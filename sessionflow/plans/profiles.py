@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sessionflow import schemas
 from sessionflow.operators import profiles as P
-from sessionflow.session import work_path
+from sessionflow.session import job_path
 from sessionflow.sources import store, tables
 
 
@@ -30,12 +30,12 @@ def apply_profile_updates(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
         tables.read_listeners(spark, data_dir),
         tables.read_profile_updates(spark, data_dir),
-        work_path(spark, "tables", "profiles"),
+        job_path(spark, data_dir, "tables", "profiles"),
     )
 
 
 def profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validity intervals of every profile version; stored as the history table."""
     hist = P.profile_history(tables.read_profile_updates(spark, data_dir))
-    path = store.write_snapshot(hist, work_path(spark, "tables", "profile_history"))
+    path = store.write_snapshot(hist, job_path(spark, data_dir, "tables", "profile_history"))
     return spark.read.parquet(path)

@@ -13,7 +13,7 @@ from sessionflow.functions.time import parse_play_time
 from sessionflow.operators import prepare
 from sessionflow.operators import quality as Q
 from sessionflow.plans import flagship
-from sessionflow.session import use_utc, work_path
+from sessionflow.session import use_utc, job_path
 from sessionflow.sources import tables
 
 PLAY_COLUMNS = ["userid", "timestamp", "artid", "artname", "traid", "traname", "received_at"]
@@ -82,7 +82,7 @@ def quarantine_bad_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     ``status=quarantined`` (raw columns plus reason) under the triage folder.
     """
     use_utc(spark)
-    out = triage_plays(tables.read_plays(spark, data_dir), work_path(spark, "tables", "play_triage"))
+    out = triage_plays(tables.read_plays(spark, data_dir), job_path(spark, data_dir, "tables", "play_triage"))
     return spark.read.parquet(f"{out}/status=quarantined").select(*PLAY_COLUMNS, "reason")
 
 

@@ -16,7 +16,7 @@ from sessionflow.operators import prepare
 from sessionflow.operators import sessions as S
 from sessionflow.operators import songs
 from sessionflow.plans import flagship
-from sessionflow.session import use_utc, work_path
+from sessionflow.session import use_utc, job_path
 from sessionflow.sources import store, tables
 
 GAP_CHOICES = (300, 600, 1200, 1800, 3600, 86400)
@@ -54,7 +54,7 @@ def normalize_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def sessionize_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every play labelled with its session; stored as a table and read back."""
     labelled = _labelled(spark, data_dir)
-    path = store.write_snapshot(labelled, work_path(spark, "tables", "session_plays"))
+    path = store.write_snapshot(labelled, job_path(spark, data_dir, "tables", "session_plays"))
     return spark.read.parquet(path)
 
 
@@ -106,7 +106,7 @@ def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         "tracks_count",
         (epoch_seconds("last_start") - epoch_seconds("first_start")).alias("span_seconds"),
     )
-    path = store.write_snapshot(rows, work_path(spark, "tables", "sessions"))
+    path = store.write_snapshot(rows, job_path(spark, data_dir, "tables", "sessions"))
     return spark.read.parquet(path)
 
 

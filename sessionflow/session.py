@@ -67,3 +67,18 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     if "://" in root:
         return "/".join([root.rstrip("/"), *parts])
     return os.path.join(root, *parts)
+
+
+def dataset_key(data_dir: str) -> str:
+    """A short stable name for an input folder, so that stored tables built
+    from different inputs never mix in the shared work folder."""
+    import hashlib
+
+    clean = data_dir.rstrip("/")
+    tail = "".join(ch if ch.isalnum() or ch in "._-" else "_" for ch in clean.rsplit("/", 1)[-1])[:40]
+    return f"{tail}-{hashlib.sha1(clean.encode('utf-8')).hexdigest()[:10]}"
+
+
+def job_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
+    """A path for state or output derived from the tables in ``data_dir``."""
+    return work_path(spark, "sessionflow", dataset_key(data_dir), *parts)
