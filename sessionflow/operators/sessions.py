@@ -159,16 +159,16 @@ def sessionize(
     return b.select(*plays.columns, session_key(F.col("user_id"), F.col("session_seq")).alias("session_id"), *extra)
 
 
-def session_track_counts(sessions: DataFrame) -> DataFrame:
-    """Distinct track ids per session: ``(session_id, tracks_count)``.
-
-    Grouping also on ``user_id`` when present gives the same groups (the id
-    embeds the user) and lets the count reuse the sessionizer's partitioning.
-    """
+def session_sizes(sessions: DataFrame) -> DataFrame:
+    """Distinct track ids per session, keeping the owner when known:
+    ``(user_id, session_id, tracks_count)`` (or without ``user_id``)."""
     keys = ["user_id", "session_id"] if "user_id" in sessions.columns else ["session_id"]
-    return sessions.groupBy(*keys).agg(F.count_distinct("track_id").alias("tracks_count")).select(
-        "session_id", "tracks_count"
-    )
+    return sessions.groupBy(*keys).agg(F.count_distinct("track_id").alias("tracks_count"))
+
+
+def session_track_counts(sessions: DataFrame) -> DataFrame:
+    """Distinct track ids per session: ``(session_id, tracks_count)``."""
+    return session_sizes(sessions).select("session_id", "tracks_count")
 
 
 def session_order() -> list[Column]:

@@ -25,14 +25,14 @@ def enrich_with_country(plays: DataFrame, profiles: DataFrame) -> DataFrame:
     return plays.join(profiles.select("user_id", "country"), "user_id", "left")
 
 
-def profiles_of(plays: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Profiles restricted to the listeners of ``plays``.
+def profiles_of(listeners: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Profiles restricted to the ``user_id`` values of ``listeners``.
 
-    Use only when ``plays`` holds a bounded set of listeners, such as the plays
-    of a top-n session list (at most n listeners, one per session): that key
-    set is broadcast, so the profile scan is filtered without a shuffle.
+    Use only when ``listeners`` is bounded, such as the owners of a top-n
+    session list (at most n): that key set is broadcast, so the profile scan is
+    filtered without a shuffle.
     """
-    users = plays.select("user_id").where(F.col("user_id").isNotNull()).distinct()
+    users = listeners.select("user_id").where(F.col("user_id").isNotNull()).distinct()
     return profiles.join(F.broadcast(users), "user_id", "left_semi")
 
 

@@ -21,27 +21,34 @@ N_SESSIONS = 50
 N_SONGS = 10
 
 
+def chosen_sessions(raw_plays: DataFrame, gap_seconds: int = S.DEFAULT_GAP_SECONDS, n_sessions: int = N_SESSIONS, **skew) -> tuple[DataFrame, DataFrame]:
+    """Sessionized plays and the ``n_sessions`` longest sessions (with owners)."""
+    labelled = S.sessionize(normalize_plays(raw_plays), gap_seconds, **skew)
+    return labelled, S.top_sessions(S.session_sizes(labelled), n_sessions)
+
+
 def top_session_plays_of(raw_plays: DataFrame, gap_seconds: int = S.DEFAULT_GAP_SECONDS, n_sessions: int = N_SESSIONS, **skew) -> DataFrame:
     """Every play of the ``n_sessions`` longest sessions of a raw play log."""
-    labelled = S.sessionize(normalize_plays(raw_plays), gap_seconds, **skew)
-    chosen = S.top_sessions(S.session_track_counts(labelled), n_sessions)
+    labelled, chosen = chosen_sessions(raw_plays, gap_seconds, n_sessions, **skew)
     return S.plays_in_sessions(labelled, chosen)
 
 
-def song_stats_of(session_plays: DataFrame, raw_profiles: DataFrame) -> DataFrame:
+def song_stats_of(session_plays: DataFrame, raw_profiles: DataFrame, owners: DataFrame | None = None) -> DataFrame:
     """Per-song plays, listeners and countries over plays of chosen sessions.
 
-    Only the profiles of the listeners involved (at most one per session) are
-    joined.
+    Only the profiles of the sessions' owners (at most one per session) are
+    joined; ``owners`` (a ``user_id`` column) defaults to those of the plays.
     """
-    profiles = songs.profiles_of(session_plays, normalize_profiles(raw_profiles))
+    owners = session_plays if owners is None else owners
+    profiles = songs.profiles_of(owners, normalize_profiles(raw_profiles))
     return songs.song_stats(songs.enrich_with_country(session_plays, profiles))
 
 
 def top_songs_of(raw_plays: DataFrame, raw_profiles: DataFrame, gap_seconds: int = S.DEFAULT_GAP_SECONDS, n_sessions: int = N_SESSIONS, n_songs: int = N_SONGS, **skew) -> DataFrame:
     """The whole question as one lazy plan, from raw tables to the top songs."""
-    chosen_plays = top_session_plays_of(raw_plays, gap_seconds, n_sessions, **skew)
-    return songs.top_songs(song_stats_of(chosen_plays, raw_profiles), n_songs)
+    labelled, chosen = chosen_sessions(raw_plays, gap_seconds, n_sessions, **skew)
+    chosen_plays = S.plays_in_sessions(labelled, chosen)
+    return songs.top_songs(song_stats_of(chosen_plays, raw_profiles, chosen), n_songs)
 
 
 def _flagship(spark: SparkSession, data_dir: str, gap_seconds: int, name: str) -> DataFrame:

@@ -180,8 +180,8 @@ def approx_session_length_quantiles(spark: SparkSession, data_dir: str) -> DataF
 def song_stats_in_top_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays, listeners and countries of every song in the 50 longest sessions."""
     use_utc(spark)
-    chosen = flagship.top_session_plays_of(tables.read_play_keys(spark, data_dir))
-    return flagship.song_stats_of(chosen, tables.read_profile_keys(spark, data_dir))
+    labelled, chosen = flagship.chosen_sessions(tables.read_play_keys(spark, data_dir))
+    return flagship.song_stats_of(S.plays_in_sessions(labelled, chosen), tables.read_profile_keys(spark, data_dir), chosen)
 
 
 def _top_songs(spark: SparkSession, data_dir: str) -> DataFrame:
