@@ -74,21 +74,28 @@ def _with_chunks(plays: DataFrame, hot_rows: int, chunk_rows: int) -> DataFrame:
         F.col("user_id").isNull().alias("_un"),
         F.coalesce(chunk, F.lit(0)).cast("long").alias("_chunk"),
         F.coalesce(sub, F.lit("")).alias("_sub"),
+        is_hot.alias("_hot"),
     )
 
 
-def session_boundaries(
-    plays: DataFrame,
-    gap_seconds: int = DEFAULT_GAP_SECONDS,
-    hot_rows: int = DEFAULT_HOT_ROWS,
-    chunk_rows: int = DEFAULT_CHUNK_ROWS,
-    keep_prev_track: bool = False,
-) -> DataFrame:
-    """Add ``prev_start``, ``is_new_session`` and ``session_seq`` to typed plays.
+def _plain_boundaries(plays: DataFrame, gap_seconds: int, keep_prev_track: bool) -> DataFrame:
+    """One window per listener: for listeners small enough to sort in one task."""
+    w = Window.partitionBy("user_id").orderBy(*[F.col(c).asc_nulls_first() for c in ORDER_COLS])
+    prev = F.lag("start_time").over(w)
+    out = plays.select("*", prev.alias("prev_start"), F.lag("track_id").over(w).alias("_prev_track"))
+    out = out.withColumn("is_new_session", _opens(F.col("prev_start"), F.col("start_time"), gap_seconds).cast("int"))
+    out = out.withColumn(
+        "session_seq",
+        F.sum("is_new_session").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("long"),
+    )
+    cols = [*plays.columns, "prev_start", "is_new_session", "session_seq"]
+    if keep_prev_track:
+        return out.select(*cols, F.col("_prev_track").alias("prev_track_id"))
+    return out.select(*cols)
 
-    With ``keep_prev_track`` also ``prev_track_id``, the predecessor's track.
-    """
-    base = _with_chunks(plays, hot_rows, chunk_rows)
+
+def _chunked_boundaries(base: DataFrame, columns: list[str], gap_seconds: int, keep_prev_track: bool) -> DataFrame:
+    """Chunked windows plus a per-chunk summary, for hot listeners."""
     w = Window.partitionBy(*_KEYS).orderBy(*[F.col(c).asc_nulls_first() for c in ORDER_COLS])
     local = base.select(
         "*",
@@ -131,7 +138,7 @@ def session_boundaries(
     out = local.join(summary, _KEYS, "inner")
     first = F.col("_rn") == 1
     cols = [
-        *[F.col(c) for c in plays.columns],
+        *[F.col(c) for c in columns],
         F.when(first, F.col("_cprev")).otherwise(F.col("_lprev")).alias("prev_start"),
         F.when(first, F.col("_fopen")).otherwise(F.col("_lnew")).cast("int").alias("is_new_session"),
         (F.col("_offset") + F.col("_lcum") - 1 + F.col("_fopen")).cast("long").alias("session_seq"),
@@ -141,6 +148,26 @@ def session_boundaries(
     return out.select(*cols)
 
 
+def session_boundaries(
+    plays: DataFrame,
+    gap_seconds: int = DEFAULT_GAP_SECONDS,
+    hot_rows: int = DEFAULT_HOT_ROWS,
+    chunk_rows: int = DEFAULT_CHUNK_ROWS,
+    keep_prev_track: bool = False,
+) -> DataFrame:
+    """Add ``prev_start``, ``is_new_session`` and ``session_seq`` to typed plays.
+
+    With ``keep_prev_track`` also ``prev_track_id``, the predecessor's track.
+    Plays of ordinary listeners take one window per listener; plays of hot
+    listeners take the chunked path. The split is on a per-listener flag, so
+    each branch shuffles only its own plays.
+    """
+    base = _with_chunks(plays, hot_rows, chunk_rows)
+    plain = _plain_boundaries(base.where(~F.col("_hot")).select(*plays.columns), gap_seconds, keep_prev_track)
+    chunked = _chunked_boundaries(base.where(F.col("_hot")), plays.columns, gap_seconds, keep_prev_track)
+    return plain.unionByName(chunked)
+
+
 def session_key(user_id, session_seq) -> Column:
     """``<user_id>:<session_seq>``; just the number for the null listener."""
     return F.concat_ws(":", user_id, session_seq.cast("string"))

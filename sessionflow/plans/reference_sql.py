@@ -378,3 +378,12 @@ FROM (VALUES
   {_rule_rows('session_plays', 'chosen_plays', _SESSION_PLAY_RULES)}
 ) v(table_name, rule, column_name, severity, violations)"""
 STAGED_ROUNDTRIP_SESSION_PLAYS = TOP_SESSION_PLAYS
+
+TOP_ARTISTS_IN_LONGEST_SESSIONS = f"""WITH typed AS (
+  SELECT userid AS user_id, {_parse('"timestamp"')} AS start_time, traid AS track_id, traname AS track_name, artname
+  FROM plays WHERE traid IS NOT NULL
+), {SESSIONS}, {_COUNTS}
+SELECT artname, count(*)::BIGINT AS plays, count(DISTINCT user_id)::BIGINT AS distinct_users,
+       count(DISTINCT track_id)::BIGINT AS distinct_tracks
+FROM labelled WHERE session_id IN (SELECT session_id FROM chosen)
+GROUP BY artname ORDER BY plays DESC, artname ASC NULLS FIRST LIMIT 10"""

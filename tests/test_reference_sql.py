@@ -27,6 +27,7 @@ CASES = {
     "song_stats_in_top_sessions": (session_reports.song_stats_in_top_sessions, R.SONG_STATS_IN_TOP_SESSIONS),
     "top_songs_summary": (session_reports.top_songs_summary, R.TOP_SONGS_SUMMARY),
     "top_songs_preview": (session_reports.top_songs_preview, R.TOP_SONGS_PREVIEW),
+    "top_artists_in_longest_sessions": (session_reports.top_artists_in_longest_sessions, R.TOP_ARTISTS_IN_LONGEST_SESSIONS),
     "plays_with_country": (song_reports.plays_with_country, R.PLAYS_WITH_COUNTRY),
     "song_play_counts": (song_reports.song_play_counts, R.SONG_PLAY_COUNTS),
     "song_distinct_listeners": (song_reports.song_distinct_listeners, R.SONG_DISTINCT_LISTENERS),
