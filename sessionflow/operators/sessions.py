@@ -44,14 +44,19 @@ def hot_listeners(plays: DataFrame, hot_rows: int, chunk_rows: int) -> DataFrame
     """Listeners with more than ``hot_rows`` plays and the chunk length for each.
 
     At most ``total plays / hot_rows`` rows, which bounds what is broadcast.
+    Counting needs no time parsing; times are read only for the hot
+    listeners' plays (the listener filter runs before the parse).
     """
+    counts = plays.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > hot_rows)
     secs = epoch_seconds("start_time")
-    stats = plays.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("_n"), F.min(secs).alias("_lo"), F.max(secs).alias("_hi")
+    hot_plays = plays.join(F.broadcast(counts.select("user_id")), plays["user_id"].eqNullSafe(counts["user_id"]), "left_semi")
+    spans = hot_plays.groupBy("user_id").agg(F.min(secs).alias("_lo"), F.max(secs).alias("_hi"))
+    stats = counts.join(spans, counts["user_id"].eqNullSafe(spans["user_id"]), "left").select(
+        counts["user_id"], "_n", "_lo", "_hi"
     )
-    return stats.where(F.col("_n") > hot_rows).select(
+    return stats.select(
         F.col("user_id").alias("_hot_user"),
-        F.col("_lo").alias("_hot_lo"),
+        F.coalesce(F.col("_lo"), F.lit(0)).alias("_hot_lo"),
         F.greatest(
             F.lit(1).cast("long"),
             F.ceil((F.coalesce(F.col("_hi") - F.col("_lo"), F.lit(0)) + 1) * F.lit(chunk_rows) / F.col("_n")),
