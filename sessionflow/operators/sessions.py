@@ -83,41 +83,49 @@ def _with_chunks(plays: DataFrame, hot_rows: int, chunk_rows: int) -> DataFrame:
     )
 
 
-def _plain_boundaries(plays: DataFrame, gap_seconds: int, keep_prev_track: bool) -> DataFrame:
+def _seq_name(gap: int, gaps: list[int]) -> str:
+    return "session_seq" if len(gaps) == 1 else f"session_seq_{gap}"
+
+
+def _new_name(gap: int, gaps: list[int]) -> str:
+    return "is_new_session" if len(gaps) == 1 else f"is_new_session_{gap}"
+
+
+def _plain_boundaries(plays: DataFrame, gaps: list[int], keep_prev_track: bool) -> DataFrame:
     """One window per listener: for listeners small enough to sort in one task."""
     w = Window.partitionBy("user_id").orderBy(*[F.col(c).asc_nulls_first() for c in ORDER_COLS])
-    prev = F.lag("start_time").over(w)
-    out = plays.select("*", prev.alias("prev_start"), F.lag("track_id").over(w).alias("_prev_track"))
-    out = out.withColumn("is_new_session", _opens(F.col("prev_start"), F.col("start_time"), gap_seconds).cast("int"))
-    out = out.withColumn(
-        "session_seq",
-        F.sum("is_new_session").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("long"),
-    )
-    cols = [*plays.columns, "prev_start", "is_new_session", "session_seq"]
+    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    out = plays.select("*", F.lag("start_time").over(w).alias("prev_start"), F.lag("track_id").over(w).alias("_prev_track"))
+    cols = [*plays.columns, "prev_start"]
+    for gap in gaps:
+        new = _opens(F.col("prev_start"), F.col("start_time"), gap).cast("int")
+        out = out.withColumn(_new_name(gap, gaps), new)
+        out = out.withColumn(_seq_name(gap, gaps), F.sum(_new_name(gap, gaps)).over(running).cast("long"))
+        cols += [_new_name(gap, gaps), _seq_name(gap, gaps)]
     if keep_prev_track:
         return out.select(*cols, F.col("_prev_track").alias("prev_track_id"))
     return out.select(*cols)
 
 
-def _chunked_boundaries(base: DataFrame, columns: list[str], gap_seconds: int, keep_prev_track: bool) -> DataFrame:
+def _chunked_boundaries(base: DataFrame, columns: list[str], gaps: list[int], keep_prev_track: bool) -> DataFrame:
     """Chunked windows plus a per-chunk summary, for hot listeners."""
     w = Window.partitionBy(*_KEYS).orderBy(*[F.col(c).asc_nulls_first() for c in ORDER_COLS])
+    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = base.select(
         "*",
         F.lag("start_time").over(w).alias("_lprev"),
         F.lag("track_id").over(w).alias("_lprev_track"),
         F.row_number().over(w).alias("_rn"),
     )
-    local = local.withColumn("_lnew", _opens(F.col("_lprev"), F.col("start_time"), gap_seconds))
-    local = local.withColumn(
-        "_lcum", F.sum("_lnew").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    )
+    for i, gap in enumerate(gaps):
+        local = local.withColumn(f"_lnew{i}", _opens(F.col("_lprev"), F.col("start_time"), gap))
+        local = local.withColumn(f"_lcum{i}", F.sum(f"_lnew{i}").over(running))
 
     # One row per chunk: its first start, its last play and its local opens.
     summary = local.groupBy(*_KEYS).agg(
         F.min("start_time").alias("_first"),
         F.max(F.struct(*[F.col(c) for c in ORDER_COLS])).alias("_last"),
-        F.sum("_lnew").alias("_opens"),
+        *[F.sum(f"_lnew{i}").alias(f"_opens{i}") for i in range(len(gaps))],
     )
     ws = Window.partitionBy("_u", "_un").orderBy("_chunk", "_sub")
     summary = summary.select(
@@ -125,54 +133,74 @@ def _chunked_boundaries(base: DataFrame, columns: list[str], gap_seconds: int, k
         F.lag(F.col("_last.start_time")).over(ws).alias("_cprev"),
         F.lag(F.col("_last.track_id")).over(ws).alias("_cprev_track"),
         F.col("_first"),
-        F.col("_opens"),
+        *[F.col(f"_opens{i}") for i in range(len(gaps))],
         F.lag(F.lit(1)).over(ws).isNull().alias("_is_first_chunk"),
     )
-    summary = summary.withColumn(
-        "_fopen",
-        F.when(F.col("_is_first_chunk"), 1).otherwise(_opens(F.col("_cprev"), F.col("_first"), gap_seconds)),
+    for i, gap in enumerate(gaps):
+        summary = summary.withColumn(
+            f"_fopen{i}",
+            F.when(F.col("_is_first_chunk"), 1).otherwise(_opens(F.col("_cprev"), F.col("_first"), gap)),
+        )
+        summary = summary.withColumn(
+            f"_offset{i}",
+            F.coalesce(
+                F.sum(F.col(f"_opens{i}") - 1 + F.col(f"_fopen{i}")).over(ws.rowsBetween(Window.unboundedPreceding, -1)),
+                F.lit(0),
+            ),
+        )
+    summary = summary.select(
+        *_KEYS, "_cprev", "_cprev_track", *[c for i in range(len(gaps)) for c in (f"_fopen{i}", f"_offset{i}")]
     )
-    summary = summary.withColumn(
-        "_offset",
-        F.coalesce(
-            F.sum(F.col("_opens") - 1 + F.col("_fopen")).over(ws.rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ),
-    ).select(*_KEYS, "_cprev", "_cprev_track", "_fopen", "_offset")
 
     out = local.join(summary, _KEYS, "inner")
     first = F.col("_rn") == 1
-    cols = [
-        *[F.col(c) for c in columns],
-        F.when(first, F.col("_cprev")).otherwise(F.col("_lprev")).alias("prev_start"),
-        F.when(first, F.col("_fopen")).otherwise(F.col("_lnew")).cast("int").alias("is_new_session"),
-        (F.col("_offset") + F.col("_lcum") - 1 + F.col("_fopen")).cast("long").alias("session_seq"),
-    ]
+    cols = [*[F.col(c) for c in columns], F.when(first, F.col("_cprev")).otherwise(F.col("_lprev")).alias("prev_start")]
+    for i, gap in enumerate(gaps):
+        cols.append(F.when(first, F.col(f"_fopen{i}")).otherwise(F.col(f"_lnew{i}")).cast("int").alias(_new_name(gap, gaps)))
+        cols.append(
+            (F.col(f"_offset{i}") + F.col(f"_lcum{i}") - 1 + F.col(f"_fopen{i}")).cast("long").alias(_seq_name(gap, gaps))
+        )
     if keep_prev_track:
         cols.append(F.when(first, F.col("_cprev_track")).otherwise(F.col("_lprev_track")).alias("prev_track_id"))
     return out.select(*cols)
 
 
-def session_boundaries(
+def multi_gap_boundaries(
     plays: DataFrame,
-    gap_seconds: int = DEFAULT_GAP_SECONDS,
+    gaps: list[int],
     hot_rows: int = DEFAULT_HOT_ROWS,
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
     keep_prev_track: bool = False,
 ) -> DataFrame:
-    """Add ``prev_start``, ``is_new_session`` and ``session_seq`` to typed plays.
+    """Session boundaries for several gaps from one sort of the plays.
 
-    With ``keep_prev_track`` also ``prev_track_id``, the predecessor's track.
+    The predecessor does not depend on the gap, so one window carries an
+    ``is_new_session_<gap>`` flag and a ``session_seq_<gap>`` counter per gap
+    (plain ``is_new_session`` and ``session_seq`` when one gap is given).
     Plays of ordinary listeners take one window per listener; plays of hot
     listeners take the chunked path. The split is on a per-listener flag, so
     each branch shuffles only its own plays.
     """
     base = _with_chunks(plays, hot_rows, chunk_rows)
-    plain = _plain_boundaries(base.where(~F.col("_hot")).select(*plays.columns), gap_seconds, keep_prev_track)
-    chunked = _chunked_boundaries(base.where(F.col("_hot")), plays.columns, gap_seconds, keep_prev_track)
+    plain = _plain_boundaries(base.where(~F.col("_hot")).select(*plays.columns), gaps, keep_prev_track)
+    chunked = _chunked_boundaries(base.where(F.col("_hot")), plays.columns, gaps, keep_prev_track)
     return plain.unionByName(chunked)
 
 
+def session_boundaries(
+    plays: DataFrame,
+    gap_seconds: int = DEFAULT_GAP_SECONDS,
+    hot_rows: int = DEFAULT_HOT_ROWS,
+    chunk_rows: int = DEFAULT_CHUNK_ROWS,
+    keep_prev_track: bool = False,
+) -> DataFrame:
+    """Add ``prev_start``, ``is_new_session`` and ``session_seq`` to typed plays.
+
+    With ``keep_prev_track`` also ``prev_track_id``, the predecessor's track.
+    """
+    return multi_gap_boundaries(plays, [gap_seconds], hot_rows, chunk_rows, keep_prev_track)
+
+
 def session_key(user_id, session_seq) -> Column:
     """``<user_id>:<session_seq>``; just the number for the null listener."""
     return F.concat_ws(":", user_id, session_seq.cast("string"))

@@ -141,25 +141,29 @@ def longest_session_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def session_gap_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sessions, largest session and plays per session for several gaps."""
-    plays = _plays(spark, data_dir)
-    parts = []
-    for gap in GAP_CHOICES:
-        per_session = S.sessionize(plays, gap).groupBy("user_id", "session_id").agg(
-            F.count(F.lit(1)).alias("n"), F.count_distinct("track_id").alias("t")
-        )
-        parts.append(
-            per_session.agg(
-                F.lit(gap).cast("long").alias("gap_seconds"),
-                F.count(F.lit(1)).alias("sessions"),
-                F.max("t").alias("max_tracks"),
-                (F.sum("n") / F.count(F.lit(1))).cast("double").alias("avg_plays"),
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Sessions, largest session and plays per session for several gaps.
+
+    One sort of the plays carries a session counter per gap; the per-session
+    figures of all gaps then come from one aggregation over the plays stacked
+    once per gap, grouped by listener first so no further shuffle is needed.
+    """
+    gaps = list(GAP_CHOICES)
+    b = S.multi_gap_boundaries(_plays(spark, data_dir), gaps)
+    stacked = b.select(
+        "user_id",
+        "track_id",
+        F.explode(
+            F.array(*[F.struct(F.lit(g).cast("long").alias("gap"), F.col(f"session_seq_{g}").alias("seq")) for g in gaps])
+        ).alias("s"),
+    )
+    per_session = stacked.groupBy("user_id", F.col("s.gap").alias("gap_seconds"), F.col("s.seq").alias("seq")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_distinct("track_id").alias("t")
+    )
+    return per_session.groupBy("gap_seconds").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.max("t").alias("max_tracks"),
+        (F.sum("n") / F.count(F.lit(1))).cast("double").alias("avg_plays"),
+    )
 
 
 def approx_session_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
