@@ -127,3 +127,21 @@ def approx_heavy_hitter_songs(spark: SparkSession, data_dir: str, share: float =
     total = plays.agg(F.count(F.lit(1))).scalar()
     counts = plays.groupBy(*songs.SONG_KEYS).agg(F.count(F.lit(1)).alias("est_plays"))
     return counts.where(F.col("est_plays") >= total * F.lit(share))
+
+
+def listener_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly retention by first-play cohort.
+
+    A listener's cohort is the UTC month of their first valid play; for every
+    later month in which they played, they count as retained ``months_since``
+    months after joining. Activity is reduced to distinct (listener, month)
+    pairs before the join, so no listener's plays are gathered in one task.
+    """
+    timed = _timed_rows(spark, data_dir).where(F.col("userid").isNotNull())
+    active = timed.select("userid", utc_month("start").alias("month")).distinct()
+    cohorts = active.groupBy("userid").agg(F.min("month").alias("cohort_month"))
+    joined = active.join(cohorts, "userid")
+    months = (F.year("month") - F.year("cohort_month")) * 12 + F.month("month") - F.month("cohort_month")
+    return joined.groupBy("cohort_month", months.cast("int").alias("months_since")).agg(
+        F.count(F.lit(1)).alias("listeners")
+    )

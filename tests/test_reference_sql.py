@@ -38,6 +38,7 @@ CASES = {
     "daily_active_listeners": (song_reports.daily_active_listeners, R.DAILY_ACTIVE_LISTENERS),
     "monthly_plays_by_country": (song_reports.monthly_plays_by_country, R.MONTHLY_PLAYS_BY_COUNTRY),
     "top_listeners": (song_reports.top_listeners, R.TOP_LISTENERS),
+    "listener_retention": (song_reports.listener_retention, R.LISTENER_RETENTION),
     "validate_raw_inputs": (quality_reports.validate_raw_inputs, R.VALIDATE_RAW_INPUTS),
     "validate_top_songs": (quality_reports.validate_top_songs, R.VALIDATE_TOP_SONGS),
     "unparsable_timestamps": (quality_reports.unparsable_timestamps, R.UNPARSABLE_TIMESTAMPS),
