@@ -9,9 +9,11 @@ the same table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sessionflow.operators.ordered import with_next
+
 PROFILE_COLUMNS = ["userid", "gender", "age", "country"]
 
 
@@ -43,11 +45,14 @@ def apply_changes(profiles: DataFrame, changes: DataFrame) -> DataFrame:
     return untouched.unionByName(upserts)
 
 
-def profile_history(changes: DataFrame) -> DataFrame:
-    """Validity interval of every captured profile version."""
-    w = Window.partitionBy("userid").orderBy("updated_at", "change_id")
-    nxt = F.lead("updated_at").over(w)
-    return distinct_changes(changes).select(
+def profile_history(changes: DataFrame, **skew) -> DataFrame:
+    """Validity interval of every captured profile version.
+
+    A listener with very many changes is ordered in time chunks rather than
+    in one task (see :mod:`sessionflow.operators.ordered`).
+    """
+    hist = with_next(distinct_changes(changes), "userid", "updated_at", "change_id", ["updated_at", "change_id"], **skew)
+    return hist.select(
         "userid",
         "change_id",
         "op",
@@ -55,6 +60,6 @@ def profile_history(changes: DataFrame) -> DataFrame:
         "age",
         "country",
         F.col("updated_at").alias("valid_from"),
-        nxt.alias("valid_to"),
-        (F.lead("change_id").over(w).isNull() & (F.col("op") == "upsert")).alias("is_current"),
+        F.col("next_updated_at").alias("valid_to"),
+        (F.col("next_change_id").isNull() & (F.col("op") == "upsert")).alias("is_current"),
     )

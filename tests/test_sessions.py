@@ -116,3 +116,27 @@ def test_sessionizing_keeps_rows_and_respects_the_gap(spark, data_root):
     gap = epoch_seconds("start_time") - epoch_seconds("prev_start")
     assert b.where((F.col("is_new_session") == 0) & (gap > 1200)).isEmpty()
     assert b.where((F.col("is_new_session") == 1) & (gap <= 1200)).isEmpty()
+
+
+def test_chunked_next_rows_equal_plain_ones(spark, data_root):
+    from sessionflow.operators.profiles import profile_history
+    from sessionflow.sources.tables import read_profile_updates
+
+    from tests.helpers import bag
+
+    changes = read_profile_updates(spark, f"{data_root}/odd")
+    plain = profile_history(changes).collect()
+    chunked = profile_history(changes, hot_rows=1, chunk_rows=1).collect()
+    assert bag(plain) == bag(chunked)
+
+
+def test_chunked_next_rows_on_a_hot_key(spark):
+    import datetime as dt
+
+    from sessionflow.operators.ordered import with_next
+
+    base = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    rows = [("k", base + dt.timedelta(seconds=s), i) for i, s in enumerate([0, 0, 5, 100, 3600, 3601, 90000])]
+    df = spark.createDataFrame(rows, "key string, t timestamp, tie long")
+    got = {r.tie: r.next_tie for r in with_next(df, "key", "t", "tie", ["tie"], hot_rows=2, chunk_rows=2).collect()}
+    assert got == {0: 1, 1: 2, 2: 3, 3: 4, 4: 5, 5: 6, 6: None}
