@@ -69,10 +69,46 @@ def part_writer(table_dir: str, transform: Callable[[DataFrame, int], DataFrame]
     return write
 
 
-def latest_per_key(spark: SparkSession, table_dir: str, schema: StructType, keys: list[str]) -> DataFrame:
-    """For a table of per-batch updates, the newest value of every key."""
-    full = StructType(schema.fields + [schemas.T.StructField("_batch", schemas.T.LongType())])
-    parts = store.read_parts(spark, table_dir, full)
+def _with_batch(schema: StructType) -> StructType:
+    return StructType(schema.fields + [schemas.T.StructField("_batch", schemas.T.LongType())])
+
+
+def _latest(parts: DataFrame, schema: StructType, keys: list[str]) -> DataFrame:
     values = [c for c in schema.fieldNames() if c not in keys]
     latest = parts.groupBy(*keys).agg(F.max(F.struct("_batch", *values)).alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values], F.col("_v._batch").alias("_batch"))
+
+
+def _readable_parts(spark: SparkSession, table_dir: str) -> tuple[str | None, list[str]]:
+    """The newest compaction and the batch parts written after it."""
+    found = store.committed_parts(spark, table_dir)
+    compactions = sorted(p for p in found if p.startswith("compacted="))
+    upto = int(compactions[-1].split("=")[1]) if compactions else -1
+    batches = sorted(p for p in found if p.startswith("batch=") and int(p.split("=")[1]) > upto)
+    return (compactions[-1] if compactions else None), batches
+
+
+def latest_per_key(spark: SparkSession, table_dir: str, schema: StructType, keys: list[str]) -> DataFrame:
+    """For a table of per-batch updates, the newest value of every key.
+
+    Reads the newest compaction (if any) and only the batches after it.
+    """
+    compacted, batches = _readable_parts(spark, table_dir)
+    names = ([compacted] if compacted else []) + batches
+    parts = store.read_parts(spark, table_dir, _with_batch(schema), parts=names)
+    return _latest(parts, schema, keys).drop("_batch")
+
+
+def compact(spark: SparkSession, table_dir: str, schema: StructType, keys: list[str]) -> str | None:
+    """Fold the committed batches into one ``compacted=<last batch>`` part.
+
+    Later reads skip every batch up to that one; the job can run while the
+    stream keeps writing, since it only reads committed parts.
+    """
+    compacted, batches = _readable_parts(spark, table_dir)
+    if not batches:
+        return None
+    names = ([compacted] if compacted else []) + batches
+    parts = store.read_parts(spark, table_dir, _with_batch(schema), parts=names)
+    upto = int(batches[-1].split("=")[1])
+    return store.write_part(_latest(parts, schema, keys), table_dir, f"compacted={upto:012d}")

@@ -86,3 +86,18 @@ def test_late_alerts_are_stateless_and_exact(spark, tmp_path):
     out = P.stream_late_play_alerts(spark, src, work)
     assert [(r.userid, r.lag_seconds) for r in out.collect()] == [("u", 86401)]
     assert out.where(F.col("start").isNull()).count() == 0
+
+
+def test_compaction_keeps_the_latest_values(spark, tmp_path):
+    from sessionflow.streaming.common import compact
+
+    src, work = str(tmp_path / "src"), str(tmp_path / "work")
+    write_slice(spark, src, 0, [play("u", 0, "a", 1), play("v", 0, "b", 2)])
+    run_available(P.song_play_counts_stream(spark, src, f"{work}/t", f"{work}/c"))
+    write_slice(spark, src, 1, [play("w", 0, "a", 20)])
+    run_available(P.song_play_counts_stream(spark, src, f"{work}/t", f"{work}/c"))
+    assert compact(spark, f"{work}/t", P.SONG_COUNT_SCHEMA, ["track_id", "track_name"]) is not None
+    write_slice(spark, src, 2, [play("x", 0, "b", 30)])
+    run_available(P.song_play_counts_stream(spark, src, f"{work}/t", f"{work}/c"))
+    got = {(r.track_id, r.plays) for r in P.current_song_play_counts(spark, f"{work}/t").collect()}
+    assert got == {("a", 2), ("b", 2)}
