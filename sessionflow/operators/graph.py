@@ -24,31 +24,33 @@ def transitions(labelled_with_prev: DataFrame) -> DataFrame:
     )
 
 
-def coplay_components(memberships: DataFrame, max_iterations: int = 100, checkpoint_every: int = 3) -> DataFrame:
+def coplay_components(memberships: DataFrame, max_iterations: int = 100) -> DataFrame:
     """Connected components of tracks linked by a common session.
 
-    ``memberships`` holds distinct ``(session_id, track_id)`` pairs. Instead
-    of linking every pair of tracks in a session (quadratic in session size),
-    labels travel over the bipartite track-session graph: each round a session
-    takes the smallest label of its tracks and each track the smallest label
-    of its sessions. Labels start as the track ids, so at convergence every
-    track carries the smallest track id of its component.
+    ``memberships`` holds ``(session_id, track_id)`` pairs. Instead of linking
+    every pair of tracks in a session (quadratic in session size), labels
+    travel over the bipartite track-session graph: each round a session takes
+    the smallest label of its tracks and each track the smallest label of its
+    sessions, and then every track jumps to its label's label, which shortens
+    label chains geometrically. Labels start as the track ids and only ever
+    name a track of the same component, so at convergence every track carries
+    the smallest track id of its component. The label table (one row per
+    track) is checkpointed every round.
     """
-    edges = memberships.select("session_id", "track_id").distinct()
-    labels = edges.select("track_id").distinct().withColumn("label", F.col("track_id"))
-    for i in range(max_iterations):
+    edges = memberships.select("session_id", "track_id").distinct().checkpoint()
+    labels = edges.select("track_id").distinct().withColumn("label", F.col("track_id")).checkpoint()
+    for _ in range(max_iterations):
         session_label = edges.join(labels, "track_id").groupBy("session_id").agg(F.min("label").alias("s_label"))
-        pulled = edges.join(session_label, "session_id").groupBy("track_id").agg(F.min("s_label").alias("new_label"))
-        updated = labels.join(pulled, "track_id", "left").select(
-            "track_id", F.least(F.col("label"), F.coalesce(F.col("new_label"), F.col("label"))).alias("label")
+        pulled = edges.join(session_label, "session_id").groupBy("track_id").agg(F.min("s_label").alias("pulled"))
+        stepped = labels.join(pulled, "track_id", "left").select(
+            "track_id", F.col("label").alias("old"), F.least("label", F.coalesce("pulled", "label")).alias("label")
         )
-        if (i + 1) % checkpoint_every == 0:
-            updated = updated.checkpoint()
-        changed = updated.join(labels.withColumnRenamed("label", "old"), "track_id").where(
-            F.col("label") != F.col("old")
-        )
-        labels = updated
-        if (i + 1) % checkpoint_every == 0 and changed.isEmpty():
+        hop = labels.select(F.col("track_id").alias("label"), F.col("label").alias("hop"))
+        jumped = stepped.join(hop, "label", "left").select(
+            "track_id", "old", F.least("label", F.coalesce("hop", "label")).alias("label")
+        ).checkpoint()
+        labels = jumped.select("track_id", "label")
+        if jumped.where(F.col("label") != F.col("old")).isEmpty():
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select("track_id", F.col("label").alias("component"), "size")
@@ -59,45 +61,45 @@ def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
     tol: float = 1e-9,
-    max_iterations: int = 200,
-    checkpoint_every: int = 5,
+    max_iterations: int = 300,
 ) -> DataFrame:
     """PageRank with dangling-node mass spread evenly over all nodes.
 
     ``nodes``: ``node``; ``edges``: ``src, dst, weight`` (no self loops needed).
     Solves r(b) = (1-d)/n + d * (sum_a r(a) w(a,b)/W(a) + dangling/n), with
     ranks summing to 1. Stops when the L1 change falls below ``tol``.
+
+    The rank table (one row per node) is checkpointed every iteration, and the
+    dangling mass and the change are read from it in one small aggregate, so
+    no iteration's plan contains the previous ones.
     """
     nodes = nodes.select("node").distinct().checkpoint()
     n = nodes.count()
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("out_weight"))
-    norm = edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("out_weight")).alias("p"))
-    norm = norm.checkpoint()
+    norm = edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("out_weight")).alias("p")).checkpoint()
     has_out = out_w.select(F.col("src").alias("node"), F.lit(True).alias("has_out"))
     ranks = nodes.join(has_out, "node", "left").select(
         "node", F.coalesce("has_out", F.lit(False)).alias("has_out"), F.lit(1.0 / n).alias("rank")
     ).checkpoint()
-    for i in range(max_iterations):
-        dangling = ranks.where(~F.col("has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
+    dangling = ranks.where(~F.col("has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).collect()[0][0]
+    for _ in range(max_iterations):
         flow = (
             norm.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
             .groupBy("dst")
             .agg(F.sum(F.col("rank") * F.col("p")).alias("inflow"))
         )
+        base = (1 - damping) / n + damping * dangling / n
         new = ranks.join(flow.withColumnRenamed("dst", "node"), "node", "left").select(
             "node",
             "has_out",
-            (F.lit((1 - damping) / n) + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + dangling / F.lit(n))).alias(
-                "rank"
-            ),
+            (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("rank"),
             F.col("rank").alias("_old"),
-        )
-        if (i + 1) % checkpoint_every == 0:
-            new = new.checkpoint()
-            delta = new.agg(F.sum(F.abs(F.col("rank") - F.col("_old")))).collect()[0][0]
-            ranks = new.drop("_old")
-            if delta is not None and delta < tol:
-                break
-        else:
-            ranks = new.drop("_old")
+        ).checkpoint()
+        dangling, delta = new.agg(
+            F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("rank"))), F.lit(0.0)),
+            F.sum(F.abs(F.col("rank") - F.col("_old"))),
+        ).collect()[0]
+        ranks = new.drop("_old")
+        if delta is not None and delta < tol:
+            break
     return ranks.select("node", "rank")

@@ -4,6 +4,7 @@ import math
 from collections import defaultdict
 
 import numpy as np
+import pytest
 
 from sessionflow.plans import graphs, models, reference_sql as R, session_reports, song_reports
 from tests.helpers import duck_rows
@@ -58,8 +59,9 @@ def _memberships(data_dir):
     return rows
 
 
-def test_coplay_components_match_union_find(spark, data_root):
-    d = f"{data_root}/sf0.001"
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_coplay_components_match_union_find(spark, data_root, folder):
+    d = f"{data_root}/{folder}"
     parent = {}
 
     def find(x):
