@@ -25,3 +25,22 @@ def test_overwrite_replaces_the_folder(spark, tmp_path):
     write_tsv(spark.createDataFrame([("a", "x")], schemas.PROFILES), out)
     write_tsv(spark.createDataFrame([("b", "y")], schemas.PROFILES), out, single_file=True)
     assert [tuple(r) for r in read_tsv(spark, out, schemas.PROFILES).collect()] == [("b", "y")]
+
+
+def test_raw_export_is_read_by_header_names(spark, tmp_path):
+    from sessionflow.sources.tsv import read_raw_tsv
+
+    # Made-up export lines: columns in file order, one name with a stray quote.
+    path = tmp_path / "plays.tsv"
+    path.write_text(
+        "userid\ttimestamp\tartid\tartname\ttraid\ttraname\n"
+        "u1\t2021-01-01T00:00:00Z\ta1\tArtist\tt1\tSong \"live\n"
+        "u2\t2021-01-01T00:05:00Z\ta2\t Band \tt2\tOther\n",
+        encoding="utf-8",
+    )
+    df = read_raw_tsv(spark, str(path), schemas.RAW_PLAYS_TEXT, quote=None)
+    rows = sorted(tuple(r) for r in df.collect())
+    assert rows == [
+        ("u1", "2021-01-01T00:00:00Z", "a1", "Artist", "t1", 'Song "live'),
+        ("u2", "2021-01-01T00:05:00Z", "a2", " Band ", "t2", "Other"),
+    ]
