@@ -140,3 +140,15 @@ def test_chunked_next_rows_on_a_hot_key(spark):
     df = spark.createDataFrame(rows, "key string, t timestamp, tie long")
     got = {r.tie: r.next_tie for r in with_next(df, "key", "t", "tie", ["tie"], hot_rows=2, chunk_rows=2).collect()}
     assert got == {0: 1, 1: 2, 2: 3, 3: 4, 4: 5, 5: 6, 6: None}
+
+
+def test_sessions_do_not_depend_on_row_order_or_partitions(spark, data_root):
+    from sessionflow.operators.prepare import normalize_plays
+    from sessionflow.sources.tables import read_play_keys
+    from tests.helpers import bag
+
+    plays = normalize_plays(read_play_keys(spark, f"{data_root}/odd"))
+    a = S.sessionize(plays).collect()
+    shuffled = plays.orderBy(F.rand(seed=3)).repartition(11)
+    b = S.sessionize(shuffled, hot_rows=500, chunk_rows=100).collect()
+    assert bag(a) == bag(b)
