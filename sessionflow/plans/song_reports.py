@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from sessionflow.functions.time import parse_play_time, utc_date, utc_month
 from sessionflow.operators import prepare, songs
+from sessionflow.operators.heavy_hitters import heavy_hitters
 from sessionflow.operators.topk import top_k_per_group
 from sessionflow.session import use_utc
 from sessionflow.sources import tables
@@ -117,16 +118,15 @@ def approx_song_distinct_listeners(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def approx_heavy_hitter_songs(spark: SparkSession, data_dir: str, share: float = 0.001) -> DataFrame:
-    """Songs holding at least ``share`` of all plays, with their counts.
+    """Songs holding at least ``share`` of all plays, with over-estimated counts.
 
-    Counts are combined map-side and the hash aggregate spills rather than
-    grows, so memory per task stays bounded; the counts are exact, which meets
-    any over-estimate bound.
+    Mergeable Misra-Gries summaries keep at most ``1 / (share / 2)`` counters
+    per task; every song at or above ``share`` is found, every estimate lies
+    between the true count and the true count plus half the share of all
+    plays, and no song below half the share is listed.
     """
-    plays = _plays(spark, data_dir)
-    total = plays.agg(F.count(F.lit(1))).scalar()
-    counts = plays.groupBy(*songs.SONG_KEYS).agg(F.count(F.lit(1)).alias("est_plays"))
-    return counts.where(F.col("est_plays") >= total * F.lit(share))
+    hits = heavy_hitters(_plays(spark, data_dir), songs.SONG_KEYS, share, share / 2)
+    return hits.select(*songs.SONG_KEYS, F.col("est").alias("est_plays"))
 
 
 def listener_retention(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,8 +31,9 @@ def test_daily_listener_estimates_within_bounds(spark, data_root):
         assert abs(got[day][0] - n) <= (0.15 * n if n >= 1000 else 50)
 
 
-def test_heavy_hitters_cover_every_song_above_the_share(spark, data_root):
-    d = f"{data_root}/odd"
+@pytest.mark.parametrize("folder", ["odd", "sf0.1"])
+def test_heavy_hitters_cover_every_song_above_the_share(spark, data_root, folder):
+    d = f"{data_root}/{folder}"
     _, exact = duck_rows(d, R.SONG_PLAY_COUNTS)
     total = sum(n for _, _, n in exact)
     got = {(r.track_id, r.track_name): r.est_plays for r in song_reports.approx_heavy_hitter_songs(spark, d).collect()}
