@@ -316,9 +316,10 @@ def stream_sessionize_plays(spark: SparkSession, source_dir: str, work_dir: str,
 def stream_sessions_with_watermark(spark: SparkSession, source_dir: str, work_dir: str, delay: str = "1 hour") -> DataFrame:
     """Native session windows over play time with an event-time watermark.
 
-    State stays small because sessions older than the watermark are closed and
-    dropped; plays that arrive later than ``delay`` behind the newest play time
-    are dropped too (and so is everything after a far-future play time).
+    State stays small: a session whose end falls behind the watermark (the
+    newest play time seen minus ``delay``) is emitted and its state dropped,
+    and a play that arrives after its session was closed is dropped as too
+    late (as is nearly everything after a far-future play time).
     """
     s = play_stream(spark, source_dir)
     used = s.select(
@@ -327,7 +328,7 @@ def stream_sessions_with_watermark(spark: SparkSession, source_dir: str, work_di
     sessions = (
         used.withWatermark("start", delay)
         .groupBy("user_id", F.session_window("start", "1200 seconds").alias("w"))
-        .agg(F.count(F.lit(1)).alias("plays"), F.approx_count_distinct("traid").alias("tracks_count"))
+        .agg(F.count(F.lit(1)).alias("plays"), F.size(F.collect_set("traid")).alias("tracks_count"))
         .select(
             "user_id",
             F.col("w.start").alias("session_start"),

@@ -24,7 +24,7 @@ def arrived(seconds):
 
 def write_slice(spark, folder, i, rows):
     spark.createDataFrame(rows, schemas.RAW_PLAYS).coalesce(1).write.parquet(f"{folder}/slice={i:04d}")
-    time.sleep(0.05)
+    time.sleep(1.1)
 
 
 def play(user, start_s, track, arrive_s, name="N"):
@@ -75,7 +75,7 @@ def test_older_change_arriving_later_is_ignored(spark, tmp_path):
     ]
     for i, rows in enumerate(changes):
         spark.createDataFrame(rows, schemas.PROFILE_UPDATES).coalesce(1).write.parquet(f"{src}/slice={i:04d}")
-        time.sleep(0.05)
+        time.sleep(1.1)
     out = PR.stream_profile_upserts(spark, listeners, src, work)
     assert sorted(tuple(r) for r in out.collect()) == [("q", "f", 40, "Peru")]
 
@@ -101,3 +101,23 @@ def test_compaction_keeps_the_latest_values(spark, tmp_path):
     run_available(P.song_play_counts_stream(spark, src, f"{work}/t", f"{work}/c"))
     got = {(r.track_id, r.plays) for r in P.current_song_play_counts(spark, f"{work}/t").collect()}
     assert got == {("a", 2), ("b", 2)}
+
+
+def test_watermark_sessions_drop_late_plays(spark, tmp_path):
+    src, work = str(tmp_path / "src"), str(tmp_path / "work")
+    write_slice(spark, src, 0, [play("u", 0, "a", 1), play("u", 600, "b", 601)])
+    write_slice(spark, src, 1, [play("v", 100000, "c", 100001)])
+    # This batch runs with the watermark (newest play time minus one hour) past
+    # u's session, so the session is emitted and its state dropped.
+    write_slice(spark, src, 2, [play("x", 100050, "g", 100051)])
+    # Arrives after u's session was closed: dropped as too late.
+    write_slice(spark, src, 3, [play("u", 1000, "d", 100052), play("w", 100100, "e", 100101)])
+    write_slice(spark, src, 4, [play("w", 200000, "f", 200001)])
+    out = P.stream_sessions_with_watermark(spark, src, work, delay="1 hour")
+    got = sorted((r.user_id, r.plays, r.tracks_count, r.session_start.astimezone(UTC)) for r in out.collect())
+    assert got == [
+        ("u", 2, 2, arrived(0)),
+        ("v", 1, 1, arrived(100000)),
+        ("w", 1, 1, arrived(100100)),
+        ("x", 1, 1, arrived(100050)),
+    ]
