@@ -25,17 +25,6 @@ def enrich_with_country(plays: DataFrame, profiles: DataFrame) -> DataFrame:
     return plays.join(profiles.select("user_id", "country"), "user_id", "left")
 
 
-def profiles_of(listeners: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Profiles restricted to the ``user_id`` values of ``listeners``.
-
-    Use only when ``listeners`` is bounded, such as the owners of a top-n
-    session list (at most n): that key set is broadcast, so the profile scan is
-    filtered without a shuffle.
-    """
-    users = listeners.select("user_id").where(F.col("user_id").isNotNull()).distinct()
-    return profiles.join(F.broadcast(users), "user_id", "left_semi")
-
-
 def song_stats(enriched: DataFrame) -> DataFrame:
     """Per song: ``plays`` (rows), ``distinct_users`` (non-null), ``countries``.
 

@@ -33,22 +33,23 @@ def top_session_plays_of(raw_plays: DataFrame, gap_seconds: int = S.DEFAULT_GAP_
     return S.plays_in_sessions(labelled, chosen)
 
 
-def song_stats_of(session_plays: DataFrame, raw_profiles: DataFrame, owners: DataFrame | None = None) -> DataFrame:
+def song_stats_of(session_plays: DataFrame, raw_profiles: DataFrame) -> DataFrame:
     """Per-song plays, listeners and countries over plays of chosen sessions.
 
-    Only the profiles of the sessions' owners (at most one per session) are
-    joined; ``owners`` (a ``user_id`` column) defaults to those of the plays.
+    The profiles are joined whole. Filtering them first by the sessions'
+    owners would rank the sessions a second time (a full sort of the plays),
+    whereas the profile table is small next to the play log; adaptive
+    execution broadcasts it when it is small and otherwise sort-merges,
+    splitting a hot listener's partition.
     """
-    owners = session_plays if owners is None else owners
-    profiles = songs.profiles_of(owners, normalize_profiles(raw_profiles))
-    return songs.song_stats(songs.enrich_with_country(session_plays, profiles))
+    return songs.song_stats(songs.enrich_with_country(session_plays, normalize_profiles(raw_profiles)))
 
 
 def top_songs_of(raw_plays: DataFrame, raw_profiles: DataFrame, gap_seconds: int = S.DEFAULT_GAP_SECONDS, n_sessions: int = N_SESSIONS, n_songs: int = N_SONGS, **skew) -> DataFrame:
     """The whole question as one lazy plan, from raw tables to the top songs."""
     labelled, chosen = chosen_sessions(raw_plays, gap_seconds, n_sessions, **skew)
     chosen_plays = S.plays_in_sessions(labelled, chosen)
-    return songs.top_songs(song_stats_of(chosen_plays, raw_profiles, chosen), n_songs)
+    return songs.top_songs(song_stats_of(chosen_plays, raw_profiles), n_songs)
 
 
 def _flagship(spark: SparkSession, data_dir: str, gap_seconds: int, name: str) -> DataFrame:
