@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sessionflow.operators.components import connected_components
+
 
 def transitions(labelled_with_prev: DataFrame) -> DataFrame:
     """Counts of one track directly following another within a session.
@@ -24,55 +26,39 @@ def transitions(labelled_with_prev: DataFrame) -> DataFrame:
     )
 
 
-def coplay_components(memberships: DataFrame, max_iterations: int = 100) -> DataFrame:
+def coplay_components(memberships: DataFrame) -> DataFrame:
     """Connected components of tracks linked by a common session.
 
-    ``memberships`` holds ``(session_id, track_id)`` pairs. Instead of linking
-    every pair of tracks in a session (quadratic in session size), labels
-    travel over the bipartite track-session graph: each round a session takes
-    the smallest label of its tracks and each track the smallest label of its
-    sessions, and then every track jumps to its label's label, which shortens
-    label chains geometrically. Labels start as the track ids and only ever
-    name a track of the same component, so at convergence every track carries
-    the smallest track id of its component. The label table (one row per
-    track) is checkpointed every round.
+    ``memberships`` holds ``(session_id, track_id)`` pairs. Each track is linked
+    to the smallest track of its session, which connects the same tracks as
+    linking all pairs would. ``component`` is the smallest track id of a
+    component and ``size`` the number of its tracks.
     """
-    edges = memberships.select("session_id", "track_id").distinct().checkpoint()
-    labels = edges.select("track_id").distinct().withColumn("label", F.col("track_id")).checkpoint()
-    for _ in range(max_iterations):
-        session_label = edges.join(labels, "track_id").groupBy("session_id").agg(F.min("label").alias("s_label"))
-        pulled = edges.join(session_label, "session_id").groupBy("track_id").agg(F.min("s_label").alias("pulled"))
-        stepped = labels.join(pulled, "track_id", "left").select(
-            "track_id", F.col("label").alias("old"), F.least("label", F.coalesce("pulled", "label")).alias("label")
-        )
-        hop = labels.select(F.col("track_id").alias("label"), F.col("label").alias("hop"))
-        jumped = stepped.join(hop, "label", "left").select(
-            "track_id", "old", F.least("label", F.coalesce("hop", "label")).alias("label")
-        ).checkpoint()
-        labels = jumped.select("track_id", "label")
-        if jumped.where(F.col("label") != F.col("old")).isEmpty():
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select("track_id", F.col("label").alias("component"), "size")
+    first = memberships.groupBy("session_id").agg(F.min("track_id").alias("first"))
+    labels = connected_components(memberships.join(first, "session_id").select("track_id", "first").distinct())
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "component").select(F.col("node").alias("track_id"), "component", "size")
 
 
 def pagerank(
     nodes: DataFrame,
     edges: DataFrame,
     damping: float = 0.85,
-    tol: float = 1e-9,
+    tol: float = 1e-5,
     max_iterations: int = 300,
 ) -> DataFrame:
     """PageRank with dangling-node mass spread evenly over all nodes.
 
     ``nodes``: ``node``; ``edges``: ``src, dst, weight`` (no self loops needed).
     Solves r(b) = (1-d)/n + d * (sum_a r(a) w(a,b)/W(a) + dangling/n), with
-    ranks summing to 1. Stops when the L1 change falls below ``tol``.
+    ranks summing to 1. Stops when no node's rank changes by more than the share
+    ``tol`` of itself, and fails if that takes over ``max_iterations`` rounds.
 
     The rank table (one row per node) is checkpointed every iteration, and the
     dangling mass and the change are read from it in one small aggregate, so
     no iteration's plan contains the previous ones.
     """
+    edges = edges.checkpoint()
     nodes = nodes.select("node").distinct().checkpoint()
     n = nodes.count()
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("out_weight"))
@@ -97,9 +83,9 @@ def pagerank(
         ).checkpoint()
         dangling, delta = new.agg(
             F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("rank"))), F.lit(0.0)),
-            F.sum(F.abs(F.col("rank") - F.col("_old"))),
+            F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank")),
         ).collect()[0]
         ranks = new.drop("_old")
-        if delta is not None and delta < tol:
-            break
-    return ranks.select("node", "rank")
+        if delta is None or delta < tol:
+            return ranks.select("node", "rank")
+    raise RuntimeError(f"ranks still change by {delta:.2g} of themselves after {max_iterations} rounds")

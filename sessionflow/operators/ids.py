@@ -2,31 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sessionflow.operators.positions import with_position
 
-def dense_ids(values: DataFrame, col: str, id_col: str = "id") -> DataFrame:
-    """Map each distinct non-null value of ``col`` to 0, 1, 2, ... (in value order).
 
-    The values are range-partitioned and sorted per range; an id is the
-    position inside its range plus the sizes of the earlier ranges (one small
-    row per range).
-    """
-    ordered = (
-        values.select(col)
-        .where(F.col(col).isNotNull())
-        .distinct()
-        .repartitionByRange(col)
-        .sortWithinPartitions(col)
-        .select(col, F.monotonically_increasing_id().alias("_pos"))
-        .select(col, F.shiftright("_pos", 33).alias("_range"), F.col("_pos").bitwiseAND(F.lit((1 << 33) - 1)).alias("_local"))
-    )
-    sizes = ordered.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.select(
-        "_range",
-        F.coalesce(F.sum("_size").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias(
-            "_offset"
-        ),
-    )
-    return ordered.join(F.broadcast(offsets), "_range").select(col, (F.col("_offset") + F.col("_local")).alias(id_col))
+def dense_ids(values: DataFrame, col: str, id_col: str = "id") -> DataFrame:
+    """Map each distinct non-null value of ``col`` to 0, 1, 2, ... (in value order)."""
+    return with_position(values.select(col).where(F.col(col).isNotNull()).distinct(), [F.col(col)], id_col)

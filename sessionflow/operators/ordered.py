@@ -3,8 +3,7 @@
 Keys with more than ``hot_rows`` rows are cut into time chunks of about
 ``chunk_rows`` rows; each chunk is sorted in its own task, and the last row of
 a chunk takes its successor from a one-row-per-chunk summary of the chunks'
-first rows. Other keys take one plain window each. The hot-key list is
-broadcast; it has at most ``rows / hot_rows`` entries.
+first rows. Other keys take one plain window each.
 """
 
 from __future__ import annotations
@@ -12,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sessionflow.operators.hot_keys import split_hot_keys
+
 DEFAULT_HOT_ROWS = 4_000_000
 DEFAULT_CHUNK_ROWS = 1_000_000
 
@@ -30,31 +31,15 @@ def with_next(
 
     ``time_col`` is a non-null timestamp; ``key`` is non-null.
     """
-    secs = F.unix_micros(time_col)
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > hot_rows)
-    spans = df.join(F.broadcast(counts.select(key)), key, "left_semi").groupBy(key).agg(
-        F.min(secs).alias("_lo"), F.max(secs).alias("_hi")
-    )
-    hot = counts.join(spans, key).select(
-        F.col(key).alias("_hot_key"),
-        "_lo",
-        F.greatest(F.lit(1).cast("long"), F.ceil((F.col("_hi") - F.col("_lo") + 1) * F.lit(chunk_rows) / F.col("_n"))).alias(
-            "_len"
-        ),
-    )
-    tagged = df.join(F.broadcast(hot), df[key] == hot["_hot_key"], "left").select(
-        *df.columns,
-        F.coalesce(F.floor((secs - F.col("_lo")) / F.col("_len")), F.lit(0)).cast("long").alias("_chunk"),
-        F.col("_len").isNotNull().alias("_hot"),
-    )
+    ordinary, chunked = split_hot_keys(df, key, F.unix_seconds(time_col), hot_rows, chunk_rows)
     order = [F.col(time_col), F.col(tie_col)]
     nexts = [f"next_{v}" for v in values]
 
-    plain = tagged.where(~F.col("_hot"))
     w = Window.partitionBy(key).orderBy(*order)
-    plain = plain.select(*df.columns, *[F.lead(v).over(w).alias(n) for v, n in zip(values, nexts)])
+    plain = ordinary.select(*df.columns, *[F.lead(v).over(w).alias(n) for v, n in zip(values, nexts)])
 
-    chunked = tagged.where(F.col("_hot"))
+    if chunked is None:
+        return plain
     wc = Window.partitionBy(key, "_chunk").orderBy(*order)
     chunked = chunked.select(
         *df.columns,

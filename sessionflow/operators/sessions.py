@@ -24,6 +24,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionflow.functions.time import epoch_seconds
+from sessionflow.operators.hot_keys import split_hot_keys
+from sessionflow.operators.positions import with_position
 
 DEFAULT_GAP_SECONDS = 1200
 # A listener with more plays than this is cut into time chunks.
@@ -40,46 +42,17 @@ def _opens(prev_start: Column, start: Column, gap_seconds: int) -> Column:
     return F.when(prev_start.isNull() | start.isNull() | (gap > F.lit(gap_seconds)), 1).otherwise(0)
 
 
-def hot_listeners(plays: DataFrame, hot_rows: int, chunk_rows: int) -> DataFrame:
-    """Listeners with more than ``hot_rows`` plays and the chunk length for each.
-
-    At most ``total plays / hot_rows`` rows, which bounds what is broadcast.
-    Counting needs no time parsing; times are read only for the hot
-    listeners' plays (the listener filter runs before the parse).
-    """
-    counts = plays.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > hot_rows)
-    secs = epoch_seconds("start_time")
-    hot_plays = plays.join(F.broadcast(counts.select("user_id")), plays["user_id"].eqNullSafe(counts["user_id"]), "left_semi")
-    spans = hot_plays.groupBy("user_id").agg(F.min(secs).alias("_lo"), F.max(secs).alias("_hi"))
-    stats = counts.join(spans, counts["user_id"].eqNullSafe(spans["user_id"]), "left").select(
-        counts["user_id"], "_n", "_lo", "_hi"
-    )
-    return stats.select(
-        F.col("user_id").alias("_hot_user"),
-        F.coalesce(F.col("_lo"), F.lit(0)).alias("_hot_lo"),
-        F.greatest(
-            F.lit(1).cast("long"),
-            F.ceil((F.coalesce(F.col("_hi") - F.col("_lo"), F.lit(0)) + 1) * F.lit(chunk_rows) / F.col("_n")),
-        ).alias("_hot_len"),
-    )
-
-
-def _with_chunks(plays: DataFrame, hot_rows: int, chunk_rows: int) -> DataFrame:
-    hot = hot_listeners(plays, hot_rows, chunk_rows)
-    joined = plays.join(F.broadcast(hot), plays["user_id"].eqNullSafe(hot["_hot_user"]), "left")
-    is_hot = F.col("_hot_len").isNotNull()
-    timed = F.col("start_time").isNotNull()
-    chunk = F.when(is_hot & timed, F.floor((epoch_seconds("start_time") - F.col("_hot_lo")) / F.col("_hot_len")) + 1)
-    # Untimed plays of a hot listener come first; split them by the first two
-    # characters of the track id, which keeps their (track_id, track_name) order.
-    sub = F.when(is_hot & ~timed, F.coalesce(F.substring("track_id", 1, 2), F.lit("")))
-    return joined.select(
-        *plays.columns,
+def _chunk_keys(hot: DataFrame, columns: list[str]) -> DataFrame:
+    """Window keys for hot listeners' plays. Untimed plays come first; they are
+    split by the first two characters of the track id, which keeps their
+    (track_id, track_name) order."""
+    untimed = F.col("start_time").isNull()
+    return hot.select(
+        *columns,
         F.coalesce(F.col("user_id"), F.lit("")).alias("_u"),
         F.col("user_id").isNull().alias("_un"),
-        F.coalesce(chunk, F.lit(0)).cast("long").alias("_chunk"),
-        F.coalesce(sub, F.lit("")).alias("_sub"),
-        is_hot.alias("_hot"),
+        F.when(untimed, -1).otherwise(F.col("_chunk")).alias("_chunk"),
+        F.when(untimed, F.coalesce(F.substring("track_id", 1, 2), F.lit(""))).otherwise("").alias("_sub"),
     )
 
 
@@ -178,13 +151,13 @@ def multi_gap_boundaries(
     ``is_new_session_<gap>`` flag and a ``session_seq_<gap>`` counter per gap
     (plain ``is_new_session`` and ``session_seq`` when one gap is given).
     Plays of ordinary listeners take one window per listener; plays of hot
-    listeners take the chunked path. The split is on a per-listener flag, so
-    each branch shuffles only its own plays.
+    listeners, where there are any, take the chunked path.
     """
-    base = _with_chunks(plays, hot_rows, chunk_rows)
-    plain = _plain_boundaries(base.where(~F.col("_hot")).select(*plays.columns), gaps, keep_prev_track)
-    chunked = _chunked_boundaries(base.where(F.col("_hot")), plays.columns, gaps, keep_prev_track)
-    return plain.unionByName(chunked)
+    ordinary, hot = split_hot_keys(plays, "user_id", epoch_seconds("start_time"), hot_rows, chunk_rows)
+    plain = _plain_boundaries(ordinary, gaps, keep_prev_track)
+    if hot is None:
+        return plain
+    return plain.unionByName(_chunked_boundaries(_chunk_keys(hot, plays.columns), plays.columns, gaps, keep_prev_track))
 
 
 def session_boundaries(
@@ -239,33 +212,11 @@ def session_order() -> list[Column]:
 def rank_sessions(counts: DataFrame) -> DataFrame:
     """Total order of all sessions: ``rank`` 1, 2, ... without gaps.
 
-    A single global window would sort every session in one task. Instead the
-    sessions are range-partitioned on the order keys and sorted within each
-    range; a row's rank is its position in its range plus the sizes of all
-    earlier ranges (one small row per range, broadcast).
+    The order is range-partitioned once and stored, so the ranks are unique
+    whatever the number of sessions.
     """
-    ordered = (
-        counts.select("session_id", "tracks_count", (-F.col("tracks_count")).alias("_neg"))
-        .repartitionByRange("_neg", "session_id")
-        .sortWithinPartitions("_neg", "session_id")
-        .select("session_id", "tracks_count", F.monotonically_increasing_id().alias("_pos"))
-        .select(
-            "session_id",
-            "tracks_count",
-            F.shiftright("_pos", 33).alias("_range"),
-            (F.col("_pos").bitwiseAND(F.lit((1 << 33) - 1))).alias("_local"),
-        )
-    )
-    sizes = ordered.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.select(
-        "_range",
-        F.coalesce(
-            F.sum("_size").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_offset"),
-    )
-    return ordered.join(F.broadcast(offsets), "_range").select(
-        "session_id", "tracks_count", (F.col("_offset") + F.col("_local") + 1).cast("int").alias("rank")
-    )
+    placed = with_position(counts.select("session_id", "tracks_count"), session_order())
+    return placed.select("session_id", "tracks_count", (F.col("position") + 1).cast("int").alias("rank"))
 
 
 def top_sessions(counts: DataFrame, n: int = 50) -> DataFrame:

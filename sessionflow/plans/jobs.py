@@ -40,17 +40,24 @@ def stage_sessions(
     profiles_out: str,
     gap_seconds: int = 1200,
     n_sessions: int = flagship.N_SESSIONS,
+    strict: bool = False,
 ) -> DataFrame:
     """Check inputs, keep the plays of the longest sessions, re-check, stage.
 
     Returns the twenty-row report. Both folders are overwritten whole, and only
-    when no error rule fails.
+    when no error rule fails. With ``strict`` a failed error rule raises
+    :class:`~sessionflow.operators.quality.ValidationError`, for inputs before
+    any session is made.
     """
     work_root(spark)
-    input_report = validate_inputs(raw_plays, raw_profiles)
+    input_report = validate_inputs(raw_plays, raw_profiles).checkpoint()
+    if strict:
+        Q.enforce(input_report)
     chosen = flagship.top_session_plays_of(raw_plays, gap_seconds, n_sessions).checkpoint()
     session_report = Q.report(chosen, "session_plays", Q.session_play_rules(n_sessions))
     rep = Q.union_reports(input_report, session_report).checkpoint()
+    if strict:
+        Q.enforce(rep)
     if not Q.failed_errors(rep):
         write_tsv(chosen, plays_out)
         write_tsv(prepare.normalize_profiles(raw_profiles), profiles_out)
@@ -75,12 +82,14 @@ def publish_report(
     out_path: str,
     copy_path: str,
     n_songs: int = flagship.N_SONGS,
+    strict: bool = False,
 ) -> PublishResult:
     """Rank the top songs of staged session plays and publish them.
 
     Fails with ValueError if a staged folder is missing or empty. Writes the
     songs as one tab-separated file with a header to ``out_path`` and a second
-    copy to ``copy_path``, only when no error rule fails.
+    copy to ``copy_path``, only when no error rule fails. With ``strict`` a failed
+    error rule raises instead of returning.
     """
     work_root(spark)
     plays, profiles = read_staged(spark, plays_dir, profiles_dir, schemas.SESSION_PLAYS, schemas.PROFILES)
@@ -90,6 +99,8 @@ def publish_report(
     )
     top = songs.top_songs(songs.song_stats(songs.enrich_with_country(plays, profiles)), n_songs).checkpoint()
     rep = Q.union_reports(staged, Q.report(top, "top_songs", Q.top_song_rules(n_songs))).checkpoint()
+    if strict:
+        Q.enforce(rep)
     written = not Q.failed_errors(rep)
     if written:
         write_tsv(top, out_path, single_file=True)

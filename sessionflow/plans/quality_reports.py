@@ -7,7 +7,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
+from sessionflow import schemas
 from sessionflow.functions.text import SINGLE_LINE_PATTERN
 from sessionflow.functions.time import parse_play_time
 from sessionflow.operators import prepare
@@ -17,6 +19,7 @@ from sessionflow.session import use_utc, job_path
 from sessionflow.sources import tables
 
 PLAY_COLUMNS = ["userid", "timestamp", "artid", "artname", "traid", "traname", "received_at"]
+QUARANTINE = StructType([*schemas.RAW_PLAYS.fields, StructField("reason", StringType())])
 
 
 def raw_input_report(raw_plays: DataFrame, raw_profiles: DataFrame) -> DataFrame:
@@ -62,35 +65,21 @@ def rejection_reason():
     )
 
 
-def triage_plays(raw: DataFrame, out_dir: str) -> str:
-    """Write every raw row exactly once: accepted rows as typed plays, rejected
-    rows with their reason. One scan, one write partitioned by ``status``.
-    """
-    tagged = raw.select(
-        *PLAY_COLUMNS,
-        rejection_reason().alias("reason"),
-        parse_play_time("timestamp").alias("start_time"),
-    ).withColumn("status", F.when(F.col("reason").isNull(), "accepted").otherwise("quarantined"))
-    tagged.write.mode("overwrite").partitionBy("status").parquet(out_dir)
-    return out_dir
+def triage_plays(raw: DataFrame, clean_dir: str, quarantine_dir: str) -> None:
+    """Write every raw row exactly once: accepted rows as typed plays to
+    ``clean_dir``, rejected rows with their reason to ``quarantine_dir``."""
+    tagged = raw.withColumn("reason", rejection_reason())
+    prepare.normalize_plays(tagged.where(F.col("reason").isNull())).write.mode("overwrite").parquet(clean_dir)
+    tagged.where(F.col("reason").isNotNull()).select(*PLAY_COLUMNS, "reason").write.mode("overwrite").parquet(quarantine_dir)
 
 
 def quarantine_bad_plays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the log into accepted plays and a quarantine; return the quarantine.
-
-    The clean table is ``status=accepted`` (typed plays) and the quarantine is
-    ``status=quarantined`` (raw columns plus reason) under the triage folder.
-    """
+    """Split the log into a table of accepted plays and a quarantine; return the
+    quarantine, which is empty when every row is accepted."""
     use_utc(spark)
-    out = triage_plays(tables.read_plays(spark, data_dir), job_path(spark, data_dir, "tables", "play_triage"))
-    return spark.read.parquet(f"{out}/status=quarantined").select(*PLAY_COLUMNS, "reason")
-
-
-def accepted_plays(spark: SparkSession, triage_dir: str) -> DataFrame:
-    """The clean table written by :func:`triage_plays`, as typed plays."""
-    return spark.read.parquet(f"{triage_dir}/status=accepted").select(
-        F.col("userid").alias("user_id"), "start_time", F.col("traid").alias("track_id"), F.col("traname").alias("track_name")
-    )
+    clean, rejected = (job_path(spark, data_dir, "tables", name) for name in ("clean_plays", "quarantined_plays"))
+    triage_plays(tables.read_plays(spark, data_dir), clean, rejected)
+    return spark.read.schema(QUARANTINE).parquet(rejected)
 
 
 def track_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:

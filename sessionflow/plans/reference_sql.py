@@ -390,7 +390,7 @@ GROUP BY artname ORDER BY plays DESC, artname ASC NULLS FIRST LIMIT 10"""
 
 LISTENER_RETENTION = f"""WITH {_TIMED}, active AS (
   SELECT DISTINCT userid, CAST(date_trunc('month', start) AS DATE) AS month FROM timed
-  WHERE start IS NOT NULL AND userid IS NOT NULL
+  WHERE start BETWEEN TIMESTAMP '2000-01-01' AND TIMESTAMP '2030-01-01' AND userid IS NOT NULL
 ), cohorts AS (SELECT userid, min(month) AS cohort_month FROM active GROUP BY userid)
 SELECT cohort_month,
        ((year(month) - year(cohort_month)) * 12 + month(month) - month(cohort_month))::INTEGER AS months_since,

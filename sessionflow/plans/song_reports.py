@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from sessionflow.functions.time import parse_play_time, utc_date, utc_month
 from sessionflow.operators import prepare, songs
+from sessionflow.operators import quality as Q
 from sessionflow.operators.heavy_hitters import heavy_hitters
 from sessionflow.operators.topk import top_k_per_group
 from sessionflow.session import use_utc
@@ -132,12 +133,13 @@ def approx_heavy_hitter_songs(spark: SparkSession, data_dir: str, share: float =
 def listener_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly retention by first-play cohort.
 
-    A listener's cohort is the UTC month of their first valid play; for every
+    A listener's cohort is the UTC month of their first play with a plausible time; for every
     later month in which they played, they count as retained ``months_since``
     months after joining. Activity is reduced to distinct (listener, month)
     pairs before the join, so no listener's plays are gathered in one task.
     """
-    timed = _timed_rows(spark, data_dir).where(F.col("userid").isNotNull())
+    plausible = F.col("start").between(F.lit(Q.EARLIEST_PLAY), F.lit(Q.LATEST_PLAY))
+    timed = _timed_rows(spark, data_dir).where(F.col("userid").isNotNull() & plausible)
     active = timed.select("userid", utc_month("start").alias("month")).distinct()
     cohorts = active.groupBy("userid").agg(F.min("month").alias("cohort_month"))
     joined = active.join(cohorts, "userid")

@@ -319,9 +319,22 @@ def stream_sessions_with_watermark(spark: SparkSession, source_dir: str, work_di
     State stays small: a session whose end falls behind the watermark (the
     newest play time seen minus ``delay``) is emitted and its state dropped,
     and a play that arrives after its session was closed is dropped as too
-    late (as is nearly everything after a far-future play time).
+    late. A play that claims to start more than ``delay`` after it was received
+    has a wrong clock; it would move the watermark past all real plays, so it is
+    set aside in the table ``implausible`` and belongs to no session.
     """
-    s = play_stream(spark, source_dir)
+    received = play_stream(spark, source_dir)
+    ahead = parse_play_time("timestamp") > F.col("received_at") + F.expr(f"INTERVAL {delay}")
+    aside = (
+        received.where(ahead)
+        .writeStream.format("parquet")
+        .option("path", f"{work_dir}/implausible")
+        .option("checkpointLocation", f"{work_dir}/implausible_checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    run_available(aside)
+    s = received.where(~F.coalesce(ahead, F.lit(False)))
     used = s.select(
         F.col("userid").alias("user_id"), parse_play_time("timestamp").alias("start"), "traid"
     ).where(F.col("user_id").isNotNull() & F.col("traid").isNotNull() & F.col("start").isNotNull())
