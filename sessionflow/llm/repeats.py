@@ -157,11 +157,10 @@ def undivided_suffixes(symbols: np.ndarray, least: int) -> np.ndarray:
     target = rank[order - 1]
     by_symbol = np.argsort(before.astype(np.int16), kind="stable")
     same = before[by_symbol[1:]] == before[by_symbol[:-1]]
-    low, high = by_symbol[:-1][same], by_symbol[1:][same]
-    reached, keys = target[high], before[high] * n + high
-    kinds = np.unique(before) * n
-    waiting = np.ones(len(low), bool)
-    pending = np.arange(len(low))
+    # The previous place with the same symbol before it, while undivided from it.
+    previous, waiting = np.zeros(n, np.int64), np.zeros(n, bool)
+    previous[by_symbol[1:]], waiting[by_symbol[1:]] = by_symbol[:-1], same
+    pending = np.flatnonzero(waiting)
     divided = np.zeros(n + 1, bool)
     first = symbols[order]
     fresh = np.flatnonzero(first[1:] != first[:-1]) + 1
@@ -170,20 +169,21 @@ def undivided_suffixes(symbols: np.ndarray, least: int) -> np.ndarray:
     for _ in range(1, least):
         if not len(fresh):
             break
-        if len(fresh) * len(kinds) < len(pending) // 4:
-            asked, point = (kinds[:, None] + fresh).ravel(), np.tile(fresh, len(kinds))
-            at = np.searchsorted(keys, asked)
-            inside = at < len(keys)
-            at, point = at[inside], point[inside]
-            hit = np.unique(at[waiting[at] & (low[at] < point) & (point <= high[at])])
+        # Places up to the next division are all that a new one can divide.
+        known = np.flatnonzero(divided)
+        sizes = known[np.searchsorted(known, fresh, "right")] - fresh
+        if sizes.sum() < len(pending):
+            division = np.repeat(fresh, sizes)
+            place = division + np.arange(len(division)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            hit = place[waiting[place] & (previous[place] < division)]
         else:
             pending = pending[waiting[pending]]
             marks = np.zeros(n + 1, np.int32)
             marks[fresh] = 1
             marks = np.cumsum(marks)
-            hit = pending[marks[high[pending]] > marks[low[pending]]]
+            hit = pending[marks[pending] > marks[previous[pending]]]
         waiting[hit] = False
-        fresh = np.sort(reached[hit])
+        fresh = np.sort(target[hit])
         fresh = fresh[~divided[fresh]]
         divided[fresh] = True
     repeated = np.empty(n, bool)
