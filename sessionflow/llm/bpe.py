@@ -7,16 +7,25 @@ positions of its pairs in a linked list of parts, and a two-level bitmap over
 the ranks finds the lowest bucket in use by its first set bit. An entry whose
 pair has changed meanwhile is skipped when it comes up. The cost of a match is
 thus nearly in proportion to its length.
+
+Words are short and many, so all new words of a run of texts share one such
+queue over arrays. Its buckets each hold a range of ranks, and taking the lowest
+bucket merges the pair with the lowest rank of every word in it at once.
 """
 
 from __future__ import annotations
 
 import base64
 import hashlib
+from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 from heapq import heappop, heappush
+from itertools import chain, pairwise
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,11 +39,17 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _SPACE = r"\t-\r \x85\xa0  -     　"
 # Parts of texts whose ids a worker remembers; beyond that it starts afresh.
 _CACHED = 400_000
-# Longer parts are not worth remembering.
+# Longer parts have a queue of their own and are not worth remembering.
 _LONG = 64
+# Bytes of texts whose new words are merged together.
+_RUN = 1 << 24
 # The bitmap's lower level has one word per so many ranks.
 _LEAF_BITS = 8
 _LEAF_MASK = (1 << _LEAF_BITS) - 1
+# The shared queue has one bucket per so many ranks.
+_BUCKET_BITS = 10
+# Above every rank: a part that forms no known pair with the next one.
+_NO_PAIR = 1 << 30
 
 
 def read_ranks(content: bytes) -> dict[bytes, int]:
@@ -95,56 +110,154 @@ def merge_parts(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return out
 
 
+class _Pairs:
+    """The ranks of two tokens' joined bytes, for arrays of tokens."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        found = []
+        for token, rank in ranks.items():
+            for k in range(1, len(token)):
+                left, right = ranks.get(token[:k]), ranks.get(token[k:])
+                if left is not None and right is not None:
+                    found.append((left << 32 | right, rank))
+        self._keys, self._ranks = np.array(sorted(found), np.int64).reshape(-1, 2).T.copy()
+        self.of_byte = np.array([ranks[bytes([b])] for b in range(256)])
+
+    def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Ranks of the pairs, and ``_NO_PAIR`` where there is none."""
+        wanted = left << 32 | right
+        at = np.minimum(np.searchsorted(self._keys, wanted), len(self._keys) - 1)
+        return np.where(self._keys[at] == wanted, self._ranks[at], _NO_PAIR)
+
+
+def merge_words(words: list[bytes], pairs: _Pairs) -> list[tuple[int, ...]]:
+    """Token ids of many short matches, as ``merge_parts`` gives for each."""
+    lengths = np.fromiter(map(len, words), np.int64, len(words))
+    word = np.repeat(np.arange(len(words)), lengths)
+    size, ends = len(word), np.cumsum(lengths)
+    # One more place, without a token, stands before and after every word.
+    token = np.append(pairs.of_byte[np.frombuffer(b"".join(words), np.uint8)], _NO_PAIR)
+    after, before = np.arange(1, size + 2), np.arange(-1, size)
+    after[ends - 1] = before[ends - lengths] = size
+    waiting = np.full(size + 1, _NO_PAIR)
+    alive = np.ones(size, bool)
+    lowest = np.full(len(words), np.iinfo(np.int64).max)
+    buckets: dict[int, list[np.ndarray]] = defaultdict(list)
+    used = 0
+    changed = np.arange(size)
+    while True:
+        waiting[changed] = ranks = pairs.rank(token[changed], token[after[changed]])
+        changed, bucket = changed[ranks < _NO_PAIR], ranks[ranks < _NO_PAIR] >> _BUCKET_BITS
+        for b in np.flatnonzero(np.bincount(bucket)).tolist():
+            buckets[b].append(changed[bucket == b])
+            used |= 1 << b
+        if not used:
+            break
+        b = (used & -used).bit_length() - 1
+        at = np.concatenate(buckets.pop(b))
+        at = at[waiting[at] >> _BUCKET_BITS == b]
+        # The lowest rank of each word goes first, and of equal ones the leftmost.
+        order = waiting[at] << 32 | at
+        np.minimum.at(lowest, word[at], order)
+        left = at[order != lowest[word[at]]]
+        taken = np.unique(word[at])
+        first = lowest[taken] & 0xFFFFFFFF
+        lowest[taken] = np.iinfo(np.int64).max
+        if len(left):
+            buckets[b].append(left)
+        else:
+            used &= used - 1
+        gone = after[first]
+        token[first] = waiting[first]
+        after[first] = following = after[gone]
+        before[following] = first
+        waiting[gone], alive[gone] = _NO_PAIR, False
+        changed = np.concatenate([first, before[first]])
+        changed = changed[changed < size]
+    ids = tuple(token[:size][alive].tolist())
+    stops = np.cumsum(np.bincount(word[alive], minlength=len(words))).tolist()
+    return [ids[a:b] for a, b in zip([0, *stops], stops)]
+
+
 class ByteEncoder:
-    """Encodes and decodes whole texts with one vocabulary."""
+    """Encodes and decodes arrays of whole texts with one vocabulary."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
-        self._ranks = ranks
-        self._tokens = {i: t for t, i in ranks.items()}
+        self._ranks, self._pairs = ranks, _Pairs(ranks)
+        token_of = {i: t for t, i in ranks.items()}
+        self._tokens = pa.array([token_of.get(i) for i in range(max(token_of) + 1)], pa.binary())
         pattern = pattern.replace(r"[^\s", f"[^{_SPACE}").replace(r"\S", f"[^{_SPACE}]").replace(r"\s", f"[{_SPACE}]")
         self._split = regex.compile(pattern).findall
-        self._uneven = regex.compile(f" (?:[{_SPACE}]|$)").search
-        self._known: dict[str, tuple[str, bytes]] = {}
-        self._merged: dict[str, list[int]] = {}
-
-    def encode(self, text: str) -> list[int]:
-        """Token ids of a text."""
-        merged, out = self._merged, []
-        if len(merged) > _CACHED:
-            merged.clear()
-        for piece in self._split(text):
-            if (ids := merged.get(piece)) is None:
-                ids = merge_parts(piece.encode("utf-8"), self._ranks)
-                if len(piece) < _LONG:
-                    merged[piece] = ids
-            out += ids
-        return out
-
-    def decode(self, ids: list[int]) -> bytes:
-        """The bytes that token ids stand for."""
-        return b"".join(map(self._tokens.__getitem__, ids))
-
-    def _chunks(self, text: str) -> list[str]:
-        """Parts of a text whose encodings follow each other: a single space
+        self._known: dict[bytes, tuple[int, ...]] = {}
+
+    def _chunks(self, texts: pa.Array) -> pa.ListArray:
+        """Parts of each text whose encodings follow each other: a single space
         always opens a match, unless more white space or nothing follows it."""
-        if self._uneven(text):
-            return self._split(text)
-        first, *rest = text.split(" ")
-        return [*([first] if first else []), *[" " + r for r in rest]]
-
-    def written(self, text: str) -> tuple[str, bytes]:
-        """The ids in decimal, joined by commas, and the bytes they decode to."""
-        known, parts = self._known, []
+        uneven = pc.match_substring_regex(texts, rf"\A(?: |\z)| (?:[{_SPACE}]|\z)")
+        # No UTF-8 text has this byte.
+        marked = pc.replace_substring(texts.filter(pc.invert(uneven)).cast(pa.binary()), b" ", b"\xff ")
+        chunks = pc.split_pattern(marked, b"\xff")
+        if not pc.any(uneven).as_py():
+            return chunks
+        others = [[m.encode("utf-8") for m in self._split(t)] for t in texts.filter(uneven).to_pylist()]
+        places = np.argsort(np.argsort(uneven.to_numpy(zero_copy_only=False), kind="stable"))
+        return pa.concat_arrays([chunks, pa.array(others, chunks.type)]).take(pa.array(places))
+
+    def _merged(self, chunks: list[bytes]) -> dict[bytes, tuple[int, ...]]:
+        """The ids of chunks met for the first time."""
+        split = [tuple([m.encode("utf-8") for m in self._split(c.decode("utf-8"))]) for c in chunks]
+        matches = list(set().union(*split))
+        ids = {m: (self._ranks[m],) for m in matches if m in self._ranks}
+        ids |= {m: tuple(merge_parts(m, self._ranks)) for m in matches if m not in ids and len(m) >= _LONG}
+        words = [m for m in matches if m not in ids]
+        if words:
+            ids |= zip(words, merge_words(words, self._pairs))
+        return {c: ids[own[0]] if len(own) == 1 else tuple([i for m in own for i in ids[m]]) for c, own in zip(chunks, split)}
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """Token ids of each text."""
+        chunks, known = self._chunks(texts), self._known
+        coded = chunks.values.dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
+        new = [c for c in distinct if c not in known]
+        known |= self._merged(new)
+        ids = [known[c] for c in distinct]
+        for c in new:
+            if len(c) >= _LONG:
+                del known[c]
         if len(known) > _CACHED:
             known.clear()
-        for chunk in self._chunks(text):
-            if (found := known.get(chunk)) is None:
-                ids = self.encode(chunk)
-                found = ",".join(map(str, ids)), self.decode(ids)
-                if len(chunk) < _LONG:
-                    known[chunk] = found
-            parts.append(found)
-        return ",".join([p[0] for p in parts]), b"".join([p[1] for p in parts])
+        ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+        flat = np.fromiter(chain.from_iterable(ids), np.int32, ends[-1])
+        of_chunks = pa.ListArray.from_arrays(pa.array(ends), pa.array(flat)).take(coded.indices)
+        return pa.ListArray.from_arrays(of_chunks.offsets.take(chunks.offsets), of_chunks.values)
+
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The bytes that each text's token ids stand for."""
+        return _joined(ids, self._tokens.take(ids.flatten()), b"")
+
+
+def _joined(like: pa.ListArray, values: pa.Array, between: str | bytes) -> pa.Array:
+    """``values``, grouped as the lists of ``like`` are, joined to one value each."""
+    ends = np.cumsum([0, *pc.list_value_length(like).to_pylist()], dtype=np.int32)
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array(ends), values), between)
+
+
+@lru_cache(maxsize=1)
+def _encoder(content: bytes, pattern: str = SPLIT_PATTERN) -> ByteEncoder:
+    """One encoder for all tasks of a worker process."""
+    return ByteEncoder(read_ranks(content), pattern)
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.Array]]:
+    """Identifiers and texts, so many at a time that their ids fit in memory."""
+    for batch in batches:
+        run = np.cumsum(pc.binary_length(batch.column(1)).to_numpy(), dtype=np.int64) // _RUN
+        cuts = [0, *(np.flatnonzero(np.diff(run)) + 1).tolist(), len(run)]
+        for start, end in pairwise(cuts):
+            part = batch.slice(start, end - start)
+            if len(part):
+                yield part.column(0), part.column(1)
 
 
 def _broadcast_ranks(df: DataFrame, ranks_path: str):
@@ -158,27 +271,26 @@ def encode_documents(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATT
     schema = T.StructType([T.StructField(ID, docs.schema[ID].dataType), T.StructField("ids", T.ArrayType(T.IntegerType()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = ByteEncoder(read_ranks(content.value), pattern)
-        for batch in batches:
-            ids = [encoder.encode(t.as_py()) for t in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.list_(pa.int32()))], schema.names)
+        encoder = _encoder(content.value, pattern)
+        for doc_id, text in _runs(batches):
+            yield pa.RecordBatch.from_arrays([doc_id, encoder.encode(text)], schema.names)
 
     return docs.select(docs[ID].alias(ID), known_text(docs).alias("text")).mapInArrow(run, schema)
 
 
 def decode_documents(encoded: DataFrame, ranks_path: str) -> DataFrame:
     """``(doc_id, text)`` from ``(doc_id, ids)``; ids that end inside a
-    character give a replacement character there."""
+    character give a replacement character there, and null ids no text."""
     content = _broadcast_ranks(encoded, ranks_path)
     schema = T.StructType([T.StructField(ID, encoded.schema[ID].dataType), T.StructField("text", T.StringType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = ByteEncoder(read_ranks(content.value))
+        encoder = _encoder(content.value)
         for batch in batches:
-            texts = [encoder.decode(ids.as_py() or []).decode("utf-8", "replace") for ids in batch.column(1)]
+            texts = [b.decode("utf-8", "replace") for b in encoder.decode(batch.column(1)).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], schema.names)
 
-    return encoded.select(ID, "ids").mapInArrow(run, schema)
+    return encoded.select(ID, F.coalesce("ids", F.array().cast("array<int>")).alias("ids")).mapInArrow(run, schema)
 
 
 def encoding_digests(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
@@ -194,16 +306,15 @@ def encoding_digests(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATT
         ]
     )
 
+    def sha256(column: pa.Array) -> pa.Array:
+        return pa.array([hashlib.sha256(v).hexdigest() for v in column.cast(pa.binary()).to_pylist()], pa.string())
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = ByteEncoder(read_ranks(content.value), pattern)
-        for batch in batches:
-            counts, ids_sha, text_sha = [], [], []
-            for text in batch.column(1):
-                ids, decoded = encoder.written(text.as_py())
-                counts.append(ids.count(",") + 1 if ids else 0)
-                ids_sha.append(hashlib.sha256(ids.encode("ascii")).hexdigest())
-                text_sha.append(hashlib.sha256(decoded).hexdigest())
-            arrays = [batch.column(0), pa.array(counts, pa.int64()), pa.array(ids_sha, pa.string()), pa.array(text_sha, pa.string())]
-            yield pa.RecordBatch.from_arrays(arrays, schema.names)
+        encoder = _encoder(content.value, pattern)
+        for doc_id, text in _runs(batches):
+            ids = encoder.encode(text)
+            written = _joined(ids, ids.flatten().cast(pa.string()), ",")
+            counts = pc.list_value_length(ids).cast(pa.int64())
+            yield pa.RecordBatch.from_arrays([doc_id, counts, sha256(written), sha256(encoder.decode(ids))], schema.names)
 
     return docs.select(docs[ID].alias(ID), known_text(docs).alias("text")).mapInArrow(run, schema)
