@@ -205,6 +205,23 @@ def test_byte_pairs_like_the_public_library(docs, rows):
         assert r.decoded_sha256 == hashlib.sha256((rows[r.doc_id][1] or "").encode()).hexdigest()
 
 
+def test_byte_pairs_of_odd_white_space():
+    import pyarrow as pa
+    import tiktoken
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"), "rb") as f:
+        ranks = bpe.read_ranks(f.read())
+    library = tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    # Invented fragments, joined at random.
+    parts = [" ", "  ", "\n", "\u3000", "\x85", "\xa0", "\x1c", "a", "aa", "'s", "12", "é", "日本", "🙂", " th", "ing", "?!"]
+    rng = random.Random(3)
+    odd = ["".join(rng.choices(parts, k=rng.randrange(60))) for _ in range(3000)] + ["", " ", "a" * 50_000, " " * 5000]
+    encoder = bpe.ByteEncoder(ranks)
+    ids = encoder.encode(pa.array(odd))
+    assert ids.to_pylist() == [library.encode_ordinary(t) for t in odd]
+    assert encoder.decode(ids).to_pylist() == [t.encode() for t in odd]
+
+
 @pytest.fixture(scope="module")
 def embedded():
     """Invented vectors: groups of close ones, many equal ones, and odd ones."""
