@@ -3,19 +3,32 @@
 A change's order is ``updated_at`` then ``change_id``; identical redelivered
 rows (same ``change_id``) count once. The latest change of a listener decides:
 an ``upsert`` is the listener's full new profile, a ``delete`` removes it.
-Arrival order never matters, so applying a feed twice, or out of order, gives
-the same table.
+The stored table keeps the version of every row, so an older change that arrives
+in a later batch never overwrites a newer one, and applying a feed twice, or out
+of order, gives the same table.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from sessionflow import schemas
 from sessionflow.operators.ordered import with_next
 
 PROFILE_COLUMNS = ["userid", "gender", "age", "country"]
 
+# Profiles with the version that made each row; a deletion stays as a row of its own.
+STATE_SCHEMA = T.StructType(
+    schemas.PROFILE_TABLE.fields
+    + [
+        T.StructField("updated_at", T.TimestampType()),
+        T.StructField("change_id", T.LongType()),
+        T.StructField("op", T.StringType()),
+    ]
+)
+
 
 def distinct_changes(changes: DataFrame) -> DataFrame:
     """One row per change id (redelivered copies are identical)."""
@@ -37,12 +50,33 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     )
 
 
-def apply_changes(profiles: DataFrame, changes: DataFrame) -> DataFrame:
-    """Current profiles: latest upserts, plus untouched listeners' distinct rows."""
-    latest = latest_changes(changes)
-    upserts = latest.where(F.col("op") == "upsert").select(*PROFILE_COLUMNS)
-    untouched = profiles.select(*PROFILE_COLUMNS).join(latest.select("userid"), "userid", "left_anti").distinct()
-    return untouched.unionByName(upserts)
+def initial_state(listeners: DataFrame) -> DataFrame:
+    """Distinct raw profiles, with no version yet."""
+    return listeners.select(*PROFILE_COLUMNS).distinct().select(
+        *PROFILE_COLUMNS,
+        F.lit(None).cast("timestamp").alias("updated_at"),
+        F.lit(None).cast("long").alias("change_id"),
+        F.lit(None).cast("string").alias("op"),
+    )
+
+
+def merge_changes(state: DataFrame, changes: DataFrame) -> DataFrame:
+    """Apply a batch of changes to the versioned profile state."""
+    incoming = latest_changes(changes).select(*PROFILE_COLUMNS, "updated_at", "change_id", "op")
+    touched = incoming.select("userid")
+    current = state.join(touched, "userid", "left_semi")
+    stored_version = current.groupBy("userid").agg(F.max(F.struct("updated_at", "change_id")).alias("v"))
+    newer = incoming.join(stored_version, "userid", "left").where(
+        F.col("v").isNull() | F.col("v.updated_at").isNull() | (F.struct("updated_at", "change_id") > F.col("v"))
+    ).drop("v")
+    replaced = newer.select("userid")
+    kept = state.join(replaced, "userid", "left_anti")
+    return kept.unionByName(newer)
+
+
+def current_profiles(state: DataFrame) -> DataFrame:
+    """Visible profiles: unchanged listeners and those whose latest change is an upsert."""
+    return state.where(F.col("op").isNull() | (F.col("op") == "upsert")).select(*PROFILE_COLUMNS)
 
 
 def profile_history(changes: DataFrame, **skew) -> DataFrame:

@@ -150,7 +150,11 @@ def failed_errors(rep: DataFrame) -> list:
 
 
 class ValidationError(RuntimeError):
-    """Raised by :func:`enforce` when an error rule fails."""
+    """Raised by :func:`enforce`; ``failed`` holds the report rows of the failed rules."""
+
+    def __init__(self, message: str, failed: list):
+        super().__init__(message)
+        self.failed = failed
 
 
 def enforce(rep: DataFrame) -> None:
@@ -158,7 +162,7 @@ def enforce(rep: DataFrame) -> None:
     bad = failed_errors(rep)
     if bad:
         summary = "; ".join(f"{r.table_name}.{r.column_name} {r.rule}: {r.violations}" for r in bad)
-        raise ValidationError(f"data-quality check failed: {summary}")
+        raise ValidationError(f"data-quality check failed: {summary}", bad)
 
 
 # The project's rule sets. Play times must lie between these instants (UTC).

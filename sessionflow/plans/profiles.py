@@ -4,24 +4,28 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sessionflow import schemas
 from sessionflow.operators import profiles as P
 from sessionflow.session import job_path
 from sessionflow.sources import store, tables
 
 
+def stored_profiles(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The current profiles of a stored table."""
+    return P.current_profiles(store.read_snapshot(spark, table_dir, P.STATE_SCHEMA))
+
+
 def merge_profile_changes(spark: SparkSession, base_profiles: DataFrame, changes: DataFrame, table_dir: str) -> DataFrame:
-    """Merge a batch of changes into the stored profile table.
+    """Merge a batch of changes into the stored profile table; return its profiles.
 
     The table starts as the distinct raw profiles. Each merge commits a new
-    snapshot; merging is idempotent, so a rerun or restart gives the same table.
+    snapshot. Batches may come in any order, and a rerun changes nothing.
     """
     if store.has_part(spark, table_dir, store.SNAPSHOT):
-        current = store.read_snapshot(spark, table_dir, schemas.PROFILE_TABLE)
+        current = store.read_snapshot(spark, table_dir, P.STATE_SCHEMA)
     else:
-        current = base_profiles.select(*P.PROFILE_COLUMNS).distinct()
-    path = store.write_snapshot(P.apply_changes(current, changes), table_dir)
-    return spark.read.schema(schemas.PROFILE_TABLE).parquet(path)
+        current = P.initial_state(base_profiles)
+    store.write_snapshot(P.merge_changes(current, changes), table_dir)
+    return stored_profiles(spark, table_dir)
 
 
 def apply_profile_updates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -214,15 +214,16 @@ VALIDATE_TOP_SONGS = _flagship() + """SELECT table_name, rule, column_name, seve
 UNPARSABLE_TIMESTAMPS = f"""SELECT "timestamp" AS raw_value, count(*)::BIGINT AS rows FROM plays
 WHERE "timestamp" IS NOT NULL AND ({_parse('"timestamp"')}) IS NULL GROUP BY ALL"""
 
-QUARANTINE_BAD_PLAYS = f"""WITH t AS (SELECT *, {_parse('"timestamp"')} AS st FROM plays)
-SELECT userid, "timestamp", artid, artname, traid, traname, received_at, reason FROM (
+_TRIAGED = f"""t AS (SELECT *, {_parse('"timestamp"')} AS st FROM plays), triaged AS (
   SELECT *, CASE WHEN userid IS NULL THEN 'null_user'
                  WHEN st IS NULL THEN 'bad_timestamp'
                  WHEN st < TIMESTAMP '2000-01-01 00:00:00' OR st > TIMESTAMP '2030-01-01 00:00:00' THEN 'out_of_range'
                  WHEN traid IS NULL THEN 'null_track'
                  WHEN NOT {_SINGLE_LINE.format(c='traid')} THEN 'bad_track_id'
                  WHEN traname IS NULL OR length(traname) < 1 OR length(traname) > 500 THEN 'bad_track_name'
-            END AS reason FROM t) WHERE reason IS NOT NULL"""
+            END AS reason FROM t)"""
+QUARANTINE_BAD_PLAYS = f"""WITH {_TRIAGED}
+SELECT userid, "timestamp", artid, artname, traid, traname, received_at, reason FROM triaged WHERE reason IS NOT NULL"""
 
 TRACK_NAME_VARIANTS = """SELECT traid, list_sort(list(DISTINCT traname) FILTER (WHERE traname IS NOT NULL)) AS names,
        count(*)::BIGINT AS plays
@@ -396,3 +397,61 @@ SELECT cohort_month,
        ((year(month) - year(cohort_month)) * 12 + month(month) - month(cohort_month))::INTEGER AS months_since,
        count(*)::BIGINT AS listeners
 FROM active JOIN cohorts USING (userid) GROUP BY ALL"""
+
+_ACCEPTED = f"{_TRIAGED}, accepted AS (SELECT * FROM triaged WHERE reason IS NULL)"
+WEEKLY_SONG_CHART = f"""WITH {_ACCEPTED}, counts AS (
+  SELECT CAST(date_trunc('week', st) AS DATE) AS week, traid AS track_id, traname AS track_name, count(*)::BIGINT AS plays
+  FROM accepted GROUP BY ALL
+), charts AS (
+  SELECT *, row_number() OVER (PARTITION BY week ORDER BY plays DESC, track_name, track_id)::INTEGER AS rank
+  FROM counts QUALIFY rank <= 10
+)
+SELECT c.week, c.rank, c.track_id, c.track_name, c.plays, any_value(last.rank) AS previous_rank,
+       min(upto.rank) AS peak_rank, count(DISTINCT upto.week)::BIGINT AS weeks_on_chart
+FROM charts c JOIN charts upto ON upto.track_id = c.track_id AND upto.track_name = c.track_name AND upto.week <= c.week
+LEFT JOIN charts last ON last.track_id = c.track_id AND last.track_name = c.track_name AND last.week = c.week - 7
+GROUP BY c.week, c.rank, c.track_id, c.track_name, c.plays"""
+
+LISTENER_YEAR_REVIEW = f"""WITH {_ACCEPTED}, typed AS (
+  SELECT userid AS user_id, st AS start_time, traid AS track_id, traname AS track_name FROM accepted
+), {SESSIONS}, p AS (
+  SELECT userid, year(st)::INTEGER AS year, CAST(st AS DATE) AS day, artname, traid, traname FROM accepted
+), artists AS (
+  SELECT userid, year, artname, count(*) AS n FROM p GROUP BY ALL
+), tracks AS (
+  SELECT userid, year, traid, traname, count(*) AS n FROM p GROUP BY ALL
+), runs AS (
+  SELECT userid, year, day - row_number() OVER (PARTITION BY userid, year ORDER BY day)::INTEGER AS run
+  FROM (SELECT DISTINCT userid, year, day FROM p)
+), streaks AS (
+  SELECT userid, year, count(*) AS days FROM runs GROUP BY userid, year, run
+), sizes AS (
+  SELECT user_id AS userid, year(min(start_time))::INTEGER AS year, count(DISTINCT track_id) AS size FROM labelled GROUP BY user_id, session_id
+)
+SELECT userid, year, a.plays, a.top_artist, t.top_track_id, t.top_track_name, a.new_artists, s.active_days, s.longest_streak, l.longest_session
+FROM (SELECT userid, year, sum(n)::BIGINT AS plays, first(artname ORDER BY n DESC, artname) AS top_artist,
+             count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM artists e WHERE e.userid = x.userid AND e.artname = x.artname AND e.year < x.year))::BIGINT AS new_artists
+      FROM artists x GROUP BY userid, year) a
+JOIN (SELECT userid, year, first(traid ORDER BY n DESC, traname, traid) AS top_track_id,
+             first(traname ORDER BY n DESC, traname, traid) AS top_track_name FROM tracks GROUP BY userid, year) t USING (userid, year)
+JOIN (SELECT userid, year, sum(days)::BIGINT AS active_days, max(days)::BIGINT AS longest_streak FROM streaks GROUP BY userid, year) s USING (userid, year)
+LEFT JOIN (SELECT userid, year, max(size)::BIGINT AS longest_session FROM sizes GROUP BY userid, year) l USING (userid, year)"""
+
+BUILD_SONG_CATALOGUE = """WITH keyed AS (
+  SELECT *, trim(lower(nfc_normalize(artname)), ' ') AS a, trim(lower(nfc_normalize(traname)), ' ') AS t FROM plays
+), counted AS (
+  SELECT *, count(*) OVER (PARTITION BY a, t, artname) AS na, count(*) OVER (PARTITION BY a, t, traname) AS nt FROM keyed
+)
+SELECT first(artname ORDER BY na DESC, artname) AS artist, first(traname ORDER BY nt DESC, traname) AS title,
+       count(DISTINCT nullif(traid, ''))::BIGINT AS track_ids, count(*)::BIGINT AS plays,
+       count(*) FILTER (WHERE coalesce(traid, '') = '')::BIGINT AS plays_without_id, count(DISTINCT userid)::BIGINT AS listeners
+FROM counted GROUP BY a, t"""
+
+ERASE_DELETED_LISTENERS = """WITH latest AS (
+  SELECT trim(userid, ' ') AS userid, op FROM profile_updates
+  QUALIFY row_number() OVER (PARTITION BY trim(userid, ' ') ORDER BY updated_at DESC, change_id DESC) = 1
+)
+SELECT userid, (SELECT count(*) FROM listeners r WHERE trim(r.userid, ' ') = d.userid)::BIGINT AS profiles,
+       (SELECT count(*) FROM plays r WHERE trim(r.userid, ' ') = d.userid)::BIGINT AS plays,
+       (SELECT count(*) FROM late_plays r WHERE trim(r.userid, ' ') = d.userid)::BIGINT AS late_plays
+FROM latest d WHERE op = 'delete'"""

@@ -91,17 +91,24 @@ def read_tsv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return _unescape(spark.read.schema(schema).options(**_READ).csv(path))
 
 
-def read_raw_tsv(spark: SparkSession, path: str, schema: StructType, header: bool = True, quote: str | None = '"') -> DataFrame:
-    """Read an external tab-separated export (for example a raw play log).
+def read_raw_tsv(spark: SparkSession, path: str, columns: list[str], quote: str | None = '"') -> DataFrame:
+    """Read an external tab-separated export with a header as text columns.
+
+    ``columns`` are found by their names in the header, whatever their order;
+    other columns are ignored, and ValueError names those that are missing. All
+    files of ``path`` must share one header. An empty field is null.
 
     ``quote=None`` turns quoting off, so that an unbalanced quote inside a name
     does not swallow the following fields.
     """
-    reader = spark.read.schema(schema).option("sep", "\t").option("header", str(header).lower())
-    reader = reader.option("enforceSchema", "false" if header else "true")
+    reader = spark.read.option("sep", "\t").option("header", "true").option("enforceSchema", "false").option("encoding", "UTF-8")
     reader = reader.option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-    reader = reader.option("quote", quote if quote is not None else "")
-    return reader.csv(path)
+    reader = reader.option("quote", quote or "").option("escape", quote or "\0").option("multiLine", str(quote is not None).lower())
+    found = reader.csv(path)
+    missing = [c for c in columns if c not in found.columns]
+    if missing:
+        raise ValueError(f"no column {', '.join(missing)} in the header of {path}")
+    return found.select(*[F.when(F.col(c) != "", F.col(c)).alias(c) for c in columns])
 
 
 def _exists_with_data(spark: SparkSession, path: str) -> bool:

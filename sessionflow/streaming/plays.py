@@ -18,9 +18,10 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from sessionflow import schemas
 from sessionflow.functions.time import epoch_seconds, parse_play_time, utc_date, utc_hour_start
 from sessionflow.operators import songs
-from sessionflow.operators.deliveries import PLAY_KEY
+from sessionflow.operators.deliveries import PLAY_KEY, dedupe_plays, null_safe_on
 from sessionflow.operators.topk import top_k_per_group
-from sessionflow.streaming.common import END_OF_INPUT, file_stream, latest_per_key, part_writer, play_stream, run_available
+from sessionflow.sources import store
+from sessionflow.streaming.common import END_OF_INPUT, batch_part, file_stream, latest_per_key, part_writer, play_stream, run_available
 
 # Song counts ---------------------------------------------------------------
 
@@ -153,42 +154,34 @@ def stream_late_play_alerts(spark: SparkSession, source_dir: str, work_dir: str,
 
 # Deduplication -------------------------------------------------------------
 
-_DEDUPE_STATE = "seen boolean"
+def _forward_new_plays(table_dir: str):
+    """Commit each batch's plays that no other batch has forwarded. A batch that
+    runs again after a stop replaces its own part."""
 
+    def forward(batch: DataFrame, epoch_id: int) -> None:
+        part = batch_part(epoch_id)
+        first = dedupe_plays(batch)
+        forwarded = store.read_parts(batch.sparkSession, table_dir, schemas.RAW_PLAYS, exclude=(part,))
+        store.write_part(first.join(forwarded, null_safe_on(first, forwarded, PLAY_KEY), "left_anti"), table_dir, part)
 
-def _first_arrival(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        return
-    earliest = None
-    for pdf in batches:
-        m = pdf["received_at"].min()
-        earliest = m if earliest is None or m < earliest else earliest
-    state.update((True,))
-    row = dict(zip(PLAY_KEY, key))
-    row["received_at"] = earliest
-    yield pd.DataFrame([row])
+    return forward
 
 
 def stream_dedupe_plays(spark: SparkSession, source_dir: str, work_dir: str) -> DataFrame:
     """Forward each play once, at its first arrival, with the earliest arrival time.
 
-    State per play is one flag, kept in the state store; a replayed batch is
-    rewritten by the exactly-once file sink.
+    Plays arrive in the order of ``received_at``, so the first batch that holds
+    a play holds its earliest arrival.
     """
-    s = play_stream(spark, source_dir)
-    out = s.groupBy(*PLAY_KEY).applyInPandasWithState(
-        _first_arrival, schemas.RAW_PLAYS, _DEDUPE_STATE, "append", GroupStateTimeout.NoTimeout
-    )
     q = (
-        out.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", f"{work_dir}/plays")
+        play_stream(spark, source_dir)
+        .writeStream.foreachBatch(_forward_new_plays(f"{work_dir}/plays"))
         .option("checkpointLocation", f"{work_dir}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     run_available(q)
-    return spark.read.schema(schemas.RAW_PLAYS).parquet(f"{work_dir}/plays")
+    return store.read_parts(spark, f"{work_dir}/plays", schemas.RAW_PLAYS)
 
 
 # Sessions ------------------------------------------------------------------

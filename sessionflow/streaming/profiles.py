@@ -1,70 +1,20 @@
-"""The profile change feed applied as a stream.
-
-The stored profile table keeps, per listener, the version that produced its
-current row (``updated_at``, ``change_id``, ``op``), including deletions as
-tombstones. A change is applied only if it is newer than the stored version,
-so an older change that arrives later never overwrites a newer one, and
-replaying a micro-batch gives the same table.
-"""
+"""The profile change feed applied as a stream: each micro-batch is merged into
+the stored profile table like a batch of its own."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from sessionflow import schemas
-from sessionflow.operators.profiles import PROFILE_COLUMNS, latest_changes
-from sessionflow.sources import store
+from sessionflow.plans.profiles import merge_profile_changes, stored_profiles
 from sessionflow.streaming.common import file_stream, run_available
 
-STATE_SCHEMA = T.StructType(
-    schemas.PROFILE_TABLE.fields
-    + [
-        T.StructField("updated_at", T.TimestampType()),
-        T.StructField("change_id", T.LongType()),
-        T.StructField("op", T.StringType()),
-    ]
-)
-
-
-def initial_state(listeners: DataFrame) -> DataFrame:
-    """Distinct raw profiles, with no version yet."""
-    return listeners.select(*PROFILE_COLUMNS).distinct().select(
-        *PROFILE_COLUMNS,
-        F.lit(None).cast("timestamp").alias("updated_at"),
-        F.lit(None).cast("long").alias("change_id"),
-        F.lit(None).cast("string").alias("op"),
-    )
-
-
-def merge_changes(state: DataFrame, changes: DataFrame) -> DataFrame:
-    """Apply a batch of changes to the versioned profile state."""
-    incoming = latest_changes(changes).select(*PROFILE_COLUMNS, "updated_at", "change_id", "op")
-    touched = incoming.select("userid")
-    current = state.join(touched, "userid", "left_semi")
-    stored_version = current.groupBy("userid").agg(F.max(F.struct("updated_at", "change_id")).alias("v"))
-    newer = incoming.join(stored_version, "userid", "left").where(
-        F.col("v").isNull() | F.col("v.updated_at").isNull() | (F.struct("updated_at", "change_id") > F.col("v"))
-    ).drop("v")
-    replaced = newer.select("userid")
-    kept = state.join(replaced, "userid", "left_anti")
-    return kept.unionByName(newer)
-
-
-def current_profiles(state: DataFrame) -> DataFrame:
-    """Visible profiles: unchanged listeners and those whose latest change is an upsert."""
-    return state.where(F.col("op").isNull() | (F.col("op") == "upsert")).select(*PROFILE_COLUMNS)
-
 
 def profile_upserts_stream(spark: SparkSession, listeners: DataFrame, source_dir: str, table_dir: str, checkpoint: str, trigger: dict | None = None):
     """Merge each micro-batch of the change feed into the stored profile table."""
-    if not store.has_part(spark, table_dir, store.SNAPSHOT):
-        store.write_snapshot(initial_state(listeners), table_dir)
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
-        state = store.read_snapshot(spark, table_dir, STATE_SCHEMA)
-        store.write_snapshot(merge_changes(state, batch.dropDuplicates(["change_id"])), table_dir)
+        merge_profile_changes(spark, listeners, batch, table_dir)
 
     changes = file_stream(spark, source_dir, schemas.PROFILE_UPDATES)
     return (
@@ -77,4 +27,4 @@ def profile_upserts_stream(spark: SparkSession, listeners: DataFrame, source_dir
 
 def stream_profile_upserts(spark: SparkSession, listeners: DataFrame, source_dir: str, work_dir: str) -> DataFrame:
     run_available(profile_upserts_stream(spark, listeners, source_dir, f"{work_dir}/table", f"{work_dir}/checkpoint"))
-    return current_profiles(store.read_snapshot(spark, f"{work_dir}/table", STATE_SCHEMA))
+    return stored_profiles(spark, f"{work_dir}/table")

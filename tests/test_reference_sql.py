@@ -3,7 +3,7 @@ tables (nulls, repeats, repeated keys) and on the smallest scale."""
 
 import pytest
 
-from sessionflow.plans import deliveries, flagship, graphs, jobs, profiles, quality_reports, session_reports, song_reports
+from sessionflow.plans import charts, deliveries, erasure, flagship, graphs, jobs, profiles, quality_reports, session_reports, song_reports
 from sessionflow.plans import reference_sql as R
 from tests.helpers import bag, duck_rows
 
@@ -56,6 +56,10 @@ CASES = {
     "incremental_song_play_counts": (deliveries.incremental_song_play_counts, R.INCREMENTAL_SONG_PLAY_COUNTS),
     "apply_profile_updates": (profiles.apply_profile_updates, R.APPLY_PROFILE_UPDATES),
     "profile_history": (profiles.profile_history, R.PROFILE_HISTORY),
+    "build_song_catalogue": (charts.build_song_catalogue, R.BUILD_SONG_CATALOGUE),
+    "weekly_song_chart": (charts.weekly_song_chart, R.WEEKLY_SONG_CHART),
+    "listener_year_review": (charts.listener_year_review, R.LISTENER_YEAR_REVIEW),
+    "erase_deleted_listeners": (erasure.erase_deleted_listeners, R.ERASE_DELETED_LISTENERS),
     "track_transitions": (graphs.track_transitions, R.TRACK_TRANSITIONS),
     "stage_top_session_plays": (jobs.stage_top_session_plays, R.STAGE_TOP_SESSION_PLAYS),
     "staged_roundtrip_session_plays": (jobs.staged_roundtrip_session_plays, R.STAGED_ROUNDTRIP_SESSION_PLAYS),

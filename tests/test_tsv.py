@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+
 from sessionflow import schemas
 from sessionflow.sources.tsv import read_tsv, write_tsv
 from tests.helpers import UTC
@@ -33,14 +35,16 @@ def test_raw_export_is_read_by_header_names(spark, tmp_path):
     # Made-up export lines: columns in file order, one name with a stray quote.
     path = tmp_path / "plays.tsv"
     path.write_text(
-        "userid\ttimestamp\tartid\tartname\ttraid\ttraname\n"
-        "u1\t2021-01-01T00:00:00Z\ta1\tArtist\tt1\tSong \"live\n"
-        "u2\t2021-01-01T00:05:00Z\ta2\t Band \tt2\tOther\n",
+        "traname\tuserid\tplayer\ttimestamp\tartid\tartname\ttraid\n"
+        "Song \"live\tu1\tweb\t2021-01-01T00:00:00Z\ta1\tArtist\tt1\n"
+        "Other\tu2\tweb\t2021-01-01T00:05:00Z\t\t Band \tt2\n",
         encoding="utf-8",
     )
-    df = read_raw_tsv(spark, str(path), schemas.RAW_PLAYS_TEXT, quote=None)
+    df = read_raw_tsv(spark, str(path), schemas.RAW_PLAYS_TEXT.fieldNames(), quote=None)
     rows = sorted(tuple(r) for r in df.collect())
     assert rows == [
         ("u1", "2021-01-01T00:00:00Z", "a1", "Artist", "t1", 'Song "live'),
-        ("u2", "2021-01-01T00:05:00Z", "a2", " Band ", "t2", "Other"),
+        ("u2", "2021-01-01T00:05:00Z", None, " Band ", "t2", "Other"),
     ]
+    with pytest.raises(ValueError, match="country"):
+        read_raw_tsv(spark, str(path), ["userid", "country"])
