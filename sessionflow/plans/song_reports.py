@@ -112,9 +112,12 @@ def top_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_song_distinct_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per song: HyperLogLog++ estimate of distinct listeners (1% standard error)."""
+    """Per song: estimated distinct listeners, with a standard error below 2%.
+
+    The sketch of a song with few listeners stays small, which most songs need.
+    """
     return _plays(spark, data_dir).groupBy(*songs.SONG_KEYS).agg(
-        F.approx_count_distinct("user_id", 0.01).alias("approx_users")
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", 12)).alias("approx_users")
     )
 
 

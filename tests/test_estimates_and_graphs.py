@@ -6,6 +6,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from sessionflow import schemas
 from sessionflow.plans import graphs, models, reference_sql as R, session_reports, song_reports
 from tests.helpers import duck_rows
 
@@ -128,3 +129,12 @@ def test_next_track_model_reports_held_out_hit_rates(spark, data_root):
     row = models.next_track_model(spark, f"{data_root}/sf0.01").collect()[0]
     assert row.held_out_transitions > 0
     assert 0 <= row.hit_at_1 <= row.hit_at_10 <= 1
+
+
+def test_taste_clusters_find_planted_groups(spark, tmp_path):
+    # Made-up listeners in two groups that share no artist.
+    rows = [(f"{group}{i}", None, None, f"{group} artist {j}", None, None, None) for group in "ab" for i in range(12) for j in range(4) for _ in range(i + 1)]
+    spark.createDataFrame(rows, schemas.RAW_PLAYS).write.parquet(str(tmp_path / "plays.parquet"))
+    found = models.listener_taste_clusters(spark, str(tmp_path), k=2).collect()
+    groups = {(r.userid[0], r.cluster) for r in found}
+    assert len(found) == 24 and len(groups) == 2 and len({cluster for _, cluster in groups}) == 2
