@@ -39,8 +39,8 @@ def drop_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents' tokens with their places in training sequences."""
-    return packing.pack_documents(docs, vocabulary("word_bpe_49k.json"))
+    """The documents' token ids with their places in training sequences."""
+    return packing.pack_documents(docs, vocabulary("word_bpe_49k.json"), with_ids=True)
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

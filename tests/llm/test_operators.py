@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from sessionflow.llm import bpe, lines, neighbours, packing, repeats, sharding, simhash, vectors
 
 SCHEMA = "doc_id long, text string, size string, row string"
@@ -188,6 +189,20 @@ def test_packing(docs, rows):
     assert len(held) <= best_fit([r.length for r in found], 256) + 2
 
 
+def test_pipeline_returns_whole_sequences(docs, rows):
+    from tokenizers import Tokenizer
+
+    whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    whole.encode_special_tokens = True
+    sequences = defaultdict(bytes)
+    for r in sorted(corpus_pipeline.pack(docs.sparkSession, docs, "").collect(), key=lambda r: (r.sequence_id, r.offset)):
+        assert len(sequences[r.sequence_id]) == 4 * r.offset
+        sequences[r.sequence_id] += r.ids
+    packed = Counter(i for s in sequences.values() for i in np.frombuffer(s, "<u4").tolist())
+    expected = Counter(i for _, text, *_ in rows for i in [*whole.encode(text or "", add_special_tokens=False).ids, 1])
+    assert packed == expected
+
+
 def test_byte_pairs_like_the_public_library(docs, rows):
     import tiktoken
 
