@@ -120,7 +120,20 @@ def as_hex(fp: Column) -> Column:
 
 def keep_one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """The documents, all columns, without near-duplicates of another: each
-    component keeps the row of its smallest identifier."""
-    found = near_duplicates(docs, shingle_words, max_bits)
-    kept = found.where(F.col(ID) == F.col("component_id")).select(F.col(ID).alias("_kept_id")).distinct()
-    return docs.join(kept, docs[ID] == F.col("_kept_id"), "left_semi")
+    component of fingerprints keeps exactly one row, that of its smallest
+    identifier. A null identifier comes after all others.
+
+    Rows are told apart by a number of their own, so repeated rows, null
+    identifiers and texts that share an identifier are rows like any other.
+    """
+    scratch = Scratch(docs.sparkSession, "one-per-group")
+    row = F.struct(*[docs[c] for c in docs.columns]).alias("row")
+    made = docs.select(row, fingerprint(known_text(docs), shingle_words).alias("fp"), F.monotonically_increasing_id().alias("number"))
+    rows = scratch.keep(made)
+    doc_id = F.col(f"row.{ID}")
+    place = F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias(ID), "fp", "number")
+    firsts = scratch.keep(rows.groupBy("fp").agg(F.min(place).alias("first")))
+    parts = connected_components(near_fingerprints(firsts.select("fp", F.col("fp").alias("owner")), max_bits))
+    grouped = firsts.join(parts.select(F.col("node").alias("fp"), "component"), "fp", "left")
+    kept = grouped.groupBy(F.coalesce("component", "fp")).agg(F.min("first").alias("first")).select("first.number")
+    return rows.join(kept, "number", "left_semi").select("row.*")

@@ -94,6 +94,16 @@ def test_fingerprints_and_groups(docs, rows):
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == sorted(set(label.values()))
 
 
+def test_one_row_of_each_group_is_kept(spark):
+    rng = random.Random(6)
+    # Invented texts without common words.
+    a, b, c, d = (" ".join(f"{name}{rng.randrange(10**6)}" for _ in range(80)) for name in "abcd")
+    rows = [(1, a), (1, a), (None, b), (None, c), (None, c), (2, d), (2, d.upper()), (2, "other words"), (3, d)]
+    kept = simhash.keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+    found = [(r.doc_id, r.text.lower()) for r in kept.collect()]
+    assert sorted(found, key=str) == sorted([(1, a), (None, b), (None, c), (2, d), (2, "other words")], key=str)
+
+
 def test_close_fingerprints_are_all_found(spark):
     rng = np.random.default_rng(4)
     base = rng.integers(-(2**63), 2**63 - 1, 60)
