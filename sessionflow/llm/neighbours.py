@@ -1,16 +1,18 @@
-"""Approximate nearest neighbours by largest inner product.
+"""Nearest neighbours by largest inner product.
 
-Vectors are projected onto a few random directions and put in the order of a
+How much a query sees is given as a number of curves and the share of the
+vectors seen on each. If together these come to all vectors or more, as by
+default, every query is compared with every vector, which costs no more and
+misses nothing. Vectors spread evenly in many dimensions, as test embeddings
+are, have no small neighbourhoods and need that.
+
+Vectors with few effective dimensions can do with a smaller share. Their
+directions are projected onto a few random axes and put in the order of a
 Hilbert curve through the projections, once for each of several shifted
-curves. Vectors close to each other mostly lie close on some curve. Every
-curve is cut into blocks of bounded size, and a query is compared, on the
-original vectors, with the blocks around its own place; the best of all
-curves are merged.
-
-How much of a curve a query sees is given as a share of the vectors. Vectors
-spread evenly in many dimensions, as test embeddings are, have no small
-neighbourhood on any curve; the default share reaches a recall above 0.9 even
-there. Vectors with few effective dimensions need far less.
+curves; directions close to each other mostly lie close on some curve. A query
+is compared, on the original vectors, with the blocks around its own place.
+The longest vectors win by inner product far from their own direction too, so
+every query is compared with all of those. The best of all blocks are merged.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sessionflow.llm.vectors import VEC_ID, matrix, usable
+from sessionflow.llm.vectors import VEC_ID, matrix, unit_rows, usable
 from sessionflow.operators.positions import with_position
 from sessionflow.sources.scratch import Scratch
 
@@ -31,7 +33,11 @@ CURVES = 4
 SHARE = 0.5
 _AXES = 4
 _BITS = 10
+# Vectors in a block; small tables are cut finer, so that several tasks share them.
 _BLOCK = 16_384
+_LEAST_BLOCK = 2048
+# Share of the vectors, the longest, that every query is compared with.
+_LONGEST = 0.05
 
 
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -58,31 +64,38 @@ def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
     return key
 
 
-def _with_keys(known: DataFrame, curves: int) -> DataFrame:
-    """Each vector once per curve with its ``key`` there."""
-    norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x))
-    largest = known.agg(F.max(norm)).first()[0] or 1.0
+def _with_keys(known: DataFrame, curves: int, longest: float) -> DataFrame:
+    """Each vector once per curve with its ``key`` there, and those longer than
+    ``longest`` once more under the number ``curves``."""
     kind = dict(known.dtypes)[VEC_ID]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            rows = matrix(batch.column(1)) / largest
-            # A coordinate that makes all vectors equally long: the largest
-            # inner product is then the smallest distance.
-            rows = np.column_stack([rows, np.sqrt(np.maximum(0, 1 - (rows**2).sum(axis=1)))])
+            rows = matrix(batch.column(1))
+            unit, keys = unit_rows(rows), []
             for curve in range(curves):
                 rng = np.random.default_rng(curve)
                 axes = np.linalg.qr(rng.normal(size=(rows.shape[1], min(_AXES, rows.shape[1]))))[0]
-                spread = (rows @ axes) * np.sqrt(rows.shape[1]) / 8 + 0.5 + rng.uniform(-0.06, 0.06, axes.shape[1])
+                spread = (unit @ axes) * np.sqrt(rows.shape[1]) / 8 + 0.5 + rng.uniform(-0.06, 0.06, axes.shape[1])
                 cells = np.clip(spread * (1 << _BITS), 0, (1 << _BITS) - 1).astype(np.int64)
-                key = pa.array(hilbert_keys(cells, _BITS))
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.full(len(rows), curve, np.int32)), key], [VEC_ID, "v", "curve", "key"])
+                keys.append((batch, hilbert_keys(cells, _BITS)))
+            long = batch.filter(pa.array(np.linalg.norm(rows, axis=1) > longest))
+            keys.append((long, np.zeros(long.num_rows, np.int64)))
+            for curve, (part, key) in enumerate(keys):
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(np.full(len(key), curve, np.int32)), pa.array(key)], [VEC_ID, "v", "curve", "key"])
 
     return known.select(VEC_ID, "v").mapInArrow(run, f"{VEC_ID} {kind}, v array<double>, curve int, key long")
 
 
+def _longest(known: DataFrame) -> float:
+    """The length that a share of ``_LONGEST`` of the vectors exceeds."""
+    norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x))
+    # Equal lengths differ by rounding only, and none of them is to count as longer.
+    return (known.agg(F.percentile_approx(norm, 1 - _LONGEST)).first()[0] or 0.0) * (1 + 1e-6)
+
+
 def best_of(queries: np.ndarray, own: np.ndarray, rows: np.ndarray, ids: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Per query the ``k`` rows of largest inner product, ties to smaller ids,
     without the query's own row: their ids and products."""
@@ -109,14 +122,22 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS, curves: i
     scratch = Scratch(vectors.sparkSession, "neighbours")
     known = scratch.keep(usable(vectors).dropDuplicates([VEC_ID]))
     count = known.count()
-    placed = with_position(_with_keys(known, curves), [F.col("curve"), F.col("key"), F.col(VEC_ID)], "at")
+    if curves * share >= 1:
+        curves, longest = 0, -1.0
+    else:
+        longest = _longest(known)
+    size = min(_BLOCK, max(_LEAST_BLOCK, count // 64))
+    placed = with_position(_with_keys(known, curves, longest), [F.col("curve"), F.col("key"), F.col(VEC_ID)], "at")
     at = F.col("at") - F.col("curve") * F.lit(count)
-    placed = placed.select(VEC_ID, "v", "curve", at.alias("at"), F.floor(at / _BLOCK).alias("block"))
+    placed = placed.select(VEC_ID, "v", "curve", at.alias("at"), F.floor(at / size).alias("block"))
     seen = max(1, int(count * share))
     first = F.least(F.greatest(F.col("at") - seen // 2, F.lit(0)), F.lit(max(0, count - seen)))
-    blocks = F.sequence(F.floor(first / _BLOCK), F.floor((first + (seen - 1)) / _BLOCK))
+    blocks = F.sequence(F.floor(first / size), F.floor((first + (seen - 1)) / size))
     placed = scratch.keep(placed)
-    asked = placed.where(is_query).select(*[F.col(c).alias(c) for c in (VEC_ID, "v", "curve")], F.explode(blocks).alias("block"))
+    near = placed.where(is_query & (F.col("curve") < curves)).select(VEC_ID, "v", "curve", F.explode(blocks).alias("block"))
+    last = max(0, placed.count() - curves * count - 1) // size
+    everywhere = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(last).cast("long"))).alias("block")
+    asked = near.unionByName(known.where(is_query).select(VEC_ID, "v", F.lit(curves).alias("curve"), everywhere))
 
     def compare(queries: pa.Table, rows: pa.Table) -> pa.Table:
         if not queries.num_rows or not rows.num_rows:

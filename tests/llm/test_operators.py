@@ -289,6 +289,28 @@ def test_nearest_vectors(spark, embedded):
     assert hits >= 0.9 * 10 * len(found)
 
 
+@pytest.mark.parametrize("share,least", [(neighbours.SHARE, 1.0), (0.15, 0.9)])
+def test_nearest_vectors_of_mixed_lengths(spark, monkeypatch, share, least):
+    from pyspark.sql import functions as F
+
+    monkeypatch.setattr(neighbours, "_BLOCK", 64)
+    rng = np.random.default_rng(5)
+    # Invented vectors around 50 directions; one is far longer than all others.
+    rows = rng.normal(size=(50, 16)).repeat(40, 0) + rng.normal(0, 0.2, (2000, 16))
+    rows *= rng.lognormal(0, 1, (2000, 1))
+    rows[7] *= 1e5
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "vec_id long, embedding array<double>")
+    found = defaultdict(set)
+    for r in neighbours.nearest(df, F.col("vec_id") % 20 == 0, share=share).collect():
+        found[r.query_id].add(r.vec_id)
+    hits = 0
+    for q in range(0, 2000, 20):
+        scores = rows @ rows[q]
+        scores[q] = -np.inf
+        hits += len(found[q] & set(np.argsort(-scores)[:20].tolist()))
+    assert hits >= least * 20 * 100
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     folder = os.environ["TOKENIZER_DIR"]
