@@ -36,6 +36,8 @@ _BITS = 10
 # Vectors in a block; small tables are cut finer, so that several tasks share them.
 _BLOCK = 16_384
 _LEAST_BLOCK = 2048
+# Queries, on average, that are compared with a block in one task.
+_QUERIES = 16_384
 # Share of the vectors, the longest, that every query is compared with.
 _LONGEST = 0.05
 
@@ -137,20 +139,27 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS, curves: i
     near = placed.where(is_query & (F.col("curve") < curves)).select(VEC_ID, "v", "curve", F.explode(blocks).alias("block"))
     last = max(0, placed.count() - curves * count - 1) // size
     everywhere = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(last).cast("long"))).alias("block")
-    asked = near.unionByName(known.where(is_query).select(VEC_ID, "v", F.lit(curves).alias("curve"), everywhere))
+    queries = known.where(is_query)
+    asked = near.unionByName(queries.select(VEC_ID, "v", F.lit(curves).alias("curve"), everywhere))
+    # Queries are dealt into parts, and every block meets each part on its own.
+    parts = max(1, -(-queries.count() // _QUERIES))
+    asked = asked.withColumn("part", F.pmod(F.xxhash64(VEC_ID), F.lit(parts)).cast("int"))
+    met = placed.select(VEC_ID, "v", "curve", "block", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"))
 
     def compare(queries: pa.Table, rows: pa.Table) -> pa.Table:
         if not queries.num_rows or not rows.num_rows:
             return pa.table({"query_id": pa.array([], pa.int64()), "found": pa.array([], found_type)})
         own, ids = queries.column(VEC_ID).to_numpy(), rows.column(VEC_ID).to_numpy()
         sides = [matrix(t.column("v").combine_chunks()) for t in (queries, rows)]
-        best = [[{"away": -float(s), "vec_id": int(i)} for i, s in zip(*b)] for b in best_of(sides[0], own, sides[1], ids, k)]
-        return pa.table({"query_id": pa.array(own, pa.int64()), "found": pa.array(best, found_type)})
+        near, products = zip(*best_of(sides[0], own, sides[1], ids, k))
+        ends = np.cumsum([0, *map(len, near)]).astype(np.int32)
+        best = pa.StructArray.from_arrays([pa.array(-np.concatenate(products)), pa.array(np.concatenate(near), pa.int64())], fields=list(found_type.value_type))
+        return pa.table({"query_id": pa.array(own, pa.int64()), "found": pa.ListArray.from_arrays(pa.array(ends), best, type=found_type)})
 
     found_type = pa.list_(pa.struct([("away", pa.float64()), ("vec_id", pa.int64())]))
     found = (
-        asked.groupBy("curve", "block")
-        .cogroup(placed.select(VEC_ID, "v", "curve", "block").groupBy("curve", "block"))
+        asked.groupBy("curve", "block", "part")
+        .cogroup(met.groupBy("curve", "block", "part"))
         .applyInArrow(compare, "query_id long, found array<struct<away: double, vec_id: long>>")
     )
     merged = F.slice(F.array_sort(F.array_distinct(F.flatten(F.collect_list("found")))), 1, k)

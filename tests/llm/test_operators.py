@@ -311,6 +311,22 @@ def test_nearest_vectors_of_mixed_lengths(spark, monkeypatch, share, least):
     assert hits >= least * 20 * 100
 
 
+def test_queries_of_a_block_are_compared_in_parts(spark, embedded, monkeypatch):
+    from pyspark.sql import functions as F
+
+    whole = neighbours.best_of
+
+    def bounded(queries, *others):
+        assert len(queries) <= 60
+        return whole(queries, *others)
+
+    df = spark.createDataFrame(embedded, "vec_id long, embedding array<double>, n long").where("vec_id < 1000")
+    expected = neighbours.nearest(df, F.col("vec_id") % 2 == 0).collect()
+    monkeypatch.setattr(neighbours, "_QUERIES", 30, raising=False)
+    monkeypatch.setattr(neighbours, "best_of", bounded)
+    assert sorted(neighbours.nearest(df, F.col("vec_id") % 2 == 0).collect()) == sorted(expected)
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     folder = os.environ["TOKENIZER_DIR"]
