@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sessionflow.llm.vectors import VEC_ID, matrix, unit_rows, usable
+from sessionflow.llm.vectors import VEC_ID, matrix, of_one_length, unit_rows, usable
 from sessionflow.operators.positions import with_position
 from sessionflow.sources.scratch import Scratch
 
@@ -66,36 +66,36 @@ def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
     return key
 
 
-def _with_keys(known: DataFrame, curves: int, longest: float) -> DataFrame:
-    """Each vector once per curve with its ``key`` there, and those longer than
-    ``longest`` once more under the number ``curves``."""
+def _with_keys(known: DataFrame, curves: int) -> DataFrame:
+    """Each vector once per curve with its ``key`` there, and those marked
+    ``long`` once more under the number ``curves``. ``n`` is a vector's length."""
     kind = dict(known.dtypes)[VEC_ID]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            rows = matrix(batch.column(1))
-            unit, keys = unit_rows(rows), []
+        for batch in of_one_length(batches):
+            unit, keys = unit_rows(matrix(batch.column("v"))), []
             for curve in range(curves):
                 rng = np.random.default_rng(curve)
-                axes = np.linalg.qr(rng.normal(size=(rows.shape[1], min(_AXES, rows.shape[1]))))[0]
-                spread = (unit @ axes) * np.sqrt(rows.shape[1]) / 8 + 0.5 + rng.uniform(-0.06, 0.06, axes.shape[1])
+                axes = np.linalg.qr(rng.normal(size=(unit.shape[1], min(_AXES, unit.shape[1]))))[0]
+                spread = (unit @ axes) * np.sqrt(unit.shape[1]) / 8 + 0.5 + rng.uniform(-0.06, 0.06, axes.shape[1])
                 cells = np.clip(spread * (1 << _BITS), 0, (1 << _BITS) - 1).astype(np.int64)
                 keys.append((batch, hilbert_keys(cells, _BITS)))
-            long = batch.filter(pa.array(np.linalg.norm(rows, axis=1) > longest))
+            long = batch.filter(batch.column("long"))
             keys.append((long, np.zeros(long.num_rows, np.int64)))
             for curve, (part, key) in enumerate(keys):
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(np.full(len(key), curve, np.int32)), pa.array(key)], [VEC_ID, "v", "curve", "key"])
+                columns = [part.column(c) for c in (VEC_ID, "v", "n")]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(np.full(len(key), curve, np.int32)), pa.array(key)], [VEC_ID, "v", "n", "curve", "key"])
 
-    return known.select(VEC_ID, "v").mapInArrow(run, f"{VEC_ID} {kind}, v array<double>, curve int, key long")
+    return known.select(VEC_ID, "v", "n", "long").mapInArrow(run, f"{VEC_ID} {kind}, v array<double>, n int, curve int, key long")
 
 
-def _longest(known: DataFrame) -> float:
-    """The length that a share of ``_LONGEST`` of the vectors exceeds."""
+def _mark_longest(known: DataFrame) -> DataFrame:
+    """Mark as ``long`` the share of ``_LONGEST`` with the largest norms among
+    the vectors of each length ``n``."""
     norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x))
-    # Equal lengths differ by rounding only, and none of them is to count as longer.
-    return (known.agg(F.percentile_approx(norm, 1 - _LONGEST)).first()[0] or 0.0) * (1 + 1e-6)
+    # Equal norms differ by rounding only, and none of them is to count as longer.
+    most = known.groupBy("n").agg((F.percentile_approx(norm, 1 - _LONGEST) * (1 + 1e-6)).alias("most"))
+    return known.join(F.broadcast(most), "n").withColumn("long", norm > F.col("most"))
 
 
 def best_of(queries: np.ndarray, own: np.ndarray, rows: np.ndarray, ids: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -118,33 +118,35 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS, curves: i
     (an expression over ``vec_id``) holds, the ``k`` nearest other rows found.
 
     Nearness is the inner product in double precision. Vectors that are null,
-    zero or hold null or non-finite components take no part; identifiers are
-    whole numbers, and repeated rows of one identifier count once.
+    zero or hold null or non-finite components take no part, and only vectors of
+    one length are compared; identifiers are whole numbers, and repeated rows of
+    one identifier count once.
     """
     scratch = Scratch(vectors.sparkSession, "neighbours")
-    known = scratch.keep(usable(vectors).dropDuplicates([VEC_ID]))
-    count = known.count()
+    known = scratch.keep(usable(vectors).dropDuplicates([VEC_ID]).withColumn("n", F.size("v")))
+    size = min(_BLOCK, max(_LEAST_BLOCK, known.count() // 64))
     if curves * share >= 1:
-        curves, longest = 0, -1.0
+        curves, marked = 0, known.withColumn("long", F.lit(True))
     else:
-        longest = _longest(known)
-    size = min(_BLOCK, max(_LEAST_BLOCK, count // 64))
-    placed = with_position(_with_keys(known, curves, longest), [F.col("curve"), F.col("key"), F.col(VEC_ID)], "at")
-    at = F.col("at") - F.col("curve") * F.lit(count)
-    placed = placed.select(VEC_ID, "v", "curve", at.alias("at"), F.floor(at / size).alias("block"))
-    seen = max(1, int(count * share))
-    first = F.least(F.greatest(F.col("at") - seen // 2, F.lit(0)), F.lit(max(0, count - seen)))
-    blocks = F.sequence(F.floor(first / size), F.floor((first + (seen - 1)) / size))
+        marked = _mark_longest(known)
+    placed = with_position(_with_keys(marked, curves), [F.col(c) for c in ("n", "curve", "key", VEC_ID)], "at")
+    held = scratch.keep(placed.groupBy("n", "curve").agg(F.min("at").alias("start"), F.count(F.lit(1)).alias("count")))
+    at = F.col("at") - F.col("start")
+    placed = placed.join(F.broadcast(held), ["n", "curve"]).select(VEC_ID, "v", "n", "curve", "count", at.alias("at"), F.floor(at / size).alias("block"))
+    seen = F.greatest(F.lit(1), F.floor(F.col("count") * share))
+    first = F.least(F.greatest(F.col("at") - F.floor(seen / 2), F.lit(0)), F.col("count") - seen)
+    blocks = F.sequence(F.floor(first / size), F.floor((first + seen - 1) / size))
     placed = scratch.keep(placed)
-    near = placed.where(is_query & (F.col("curve") < curves)).select(VEC_ID, "v", "curve", F.explode(blocks).alias("block"))
-    last = max(0, placed.count() - curves * count - 1) // size
-    everywhere = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(last).cast("long"))).alias("block")
+    near = placed.where(is_query & (F.col("curve") < curves))
+    near = near.select(*[F.col(c).alias(c) for c in (VEC_ID, "v", "n", "curve")], F.explode(blocks).alias("block"))
     queries = known.where(is_query)
-    asked = near.unionByName(queries.select(VEC_ID, "v", F.lit(curves).alias("curve"), everywhere))
+    everywhere = F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("count") - 1) / size))).alias("block")
+    longest = F.broadcast(held.where(F.col("curve") == curves))
+    asked = near.unionByName(queries.join(longest, "n").select(VEC_ID, "v", "n", "curve", everywhere))
     # Queries are dealt into parts, and every block meets each part on its own.
     parts = max(1, -(-queries.count() // _QUERIES))
     asked = asked.withColumn("part", F.pmod(F.xxhash64(VEC_ID), F.lit(parts)).cast("int"))
-    met = placed.select(VEC_ID, "v", "curve", "block", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"))
+    met = placed.select(VEC_ID, "v", "n", "curve", "block", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"))
 
     def compare(queries: pa.Table, rows: pa.Table) -> pa.Table:
         if not queries.num_rows or not rows.num_rows:
@@ -158,8 +160,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS, curves: i
 
     found_type = pa.list_(pa.struct([("away", pa.float64()), ("vec_id", pa.int64())]))
     found = (
-        asked.groupBy("curve", "block", "part")
-        .cogroup(met.groupBy("curve", "block", "part"))
+        asked.groupBy("n", "curve", "block", "part")
+        .cogroup(met.groupBy("n", "curve", "block", "part"))
         .applyInArrow(compare, "query_id long, found array<struct<away: double, vec_id: long>>")
     )
     merged = F.slice(F.array_sort(F.array_distinct(F.flatten(F.collect_list("found")))), 1, k)

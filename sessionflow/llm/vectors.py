@@ -2,7 +2,7 @@
 
 Equal vectors are first taken together as one with a weight. The signs of a
 vector's products with random hyperplanes give it one code per table; vectors
-with a common code are compared exactly. The number of tables follows from the
+with a common code are compared exactly; only vectors of one length share codes. The number of tables follows from the
 number of vectors, so that a pair at the threshold is missed with a stated
 small probability at any size. A code that many vectors share is compared in
 parts of bounded size, every part with every other. Linked vectors form
@@ -17,6 +17,7 @@ from math import acos, ceil, log, log2, pi
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +31,7 @@ MISSED = 0.002
 # Vectors compared with each other in one call, and aimed at per code.
 _PART = 2048
 _PER_CODE = 256
+_MOST_SIGNS = 40
 
 
 def as_doubles(vector: Column) -> Column:
@@ -41,16 +43,21 @@ def as_doubles(vector: Column) -> Column:
 
 
 def usable(vectors: DataFrame) -> DataFrame:
-    """``(vec_id, v)`` of the vectors that can be compared; of vectors of
-    several lengths, those of the most frequent length."""
-    known = vectors.select(vectors[VEC_ID].alias(VEC_ID), as_doubles(vectors[VECTOR]).alias("v")).where(F.col("v").isNotNull())
-    sizes = known.groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), F.desc("n")).first()
-    return known.where(F.size("v") == (sizes["n"] if sizes else 0))
+    """``(vec_id, v)`` of the vectors that can be compared, of any length."""
+    return vectors.select(vectors[VEC_ID].alias(VEC_ID), as_doubles(vectors[VECTOR]).alias("v")).where(F.col("v").isNotNull())
+
+
+def of_one_length(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows again in batches whose vectors ``v`` are equally long."""
+    for batch in batches:
+        lengths = pc.list_value_length(batch.column("v"))
+        for n in lengths.unique():
+            yield batch.filter(pc.equal(lengths, n))
 
 
 def tables_for(count: int, threshold: float, missed: float) -> tuple[int, int]:
     """Signs per code and number of tables for ``count`` vectors."""
-    signs = min(40, max(6, ceil(log2(max(1, count / _PER_CODE)))))
+    signs = min(_MOST_SIGNS, max(6, ceil(log2(max(1, count / _PER_CODE)))))
     agree = (1 - acos(threshold) / pi) ** signs
     return signs, ceil(log(missed) / log(1 - agree))
 
@@ -67,13 +74,12 @@ def unit_rows(rows: np.ndarray) -> np.ndarray:
 
 def _with_codes(distinct: DataFrame, signs: int, tables: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in of_one_length(batches):
             unit = unit_rows(matrix(batch.column("v")))
             planes = np.random.default_rng(signs).normal(size=(unit.shape[1], tables * signs))
             bits = (unit @ planes > 0).reshape(len(unit), tables, signs)
-            codes = bits @ (1 << np.arange(signs, dtype=np.int64))
+            # Above the signs stands the length, so only equally long vectors meet.
+            codes = bits @ (1 << np.arange(signs, dtype=np.int64)) + (unit.shape[1] << _MOST_SIGNS)
             listed = pa.ListArray.from_arrays(np.arange(0, codes.size + 1, tables, dtype=np.int32), codes.ravel())
             yield pa.RecordBatch.from_arrays([*batch.columns, listed], ["owner", "weight", "v", "codes"])
 

@@ -327,6 +327,22 @@ def test_queries_of_a_block_are_compared_in_parts(spark, embedded, monkeypatch):
     assert sorted(neighbours.nearest(df, F.col("vec_id") % 2 == 0).collect()) == sorted(expected)
 
 
+@pytest.mark.parametrize("share", [neighbours.SHARE, 0.2])
+def test_vectors_of_two_lengths(spark, share):
+    from pyspark.sql import functions as F
+
+    rng = np.random.default_rng(9)
+    # Invented vectors: 30 of 8 components and 10 of 5, each of them twice.
+    rows = [v.tolist() for n, count in ((8, 30), (5, 10)) for v in rng.normal(size=(count, n)).repeat(2, 0)]
+    df = spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<double>").coalesce(1)
+    linked = {r.vec_id: r for r in vectors.near_duplicates(df, threshold=0.999).collect()}
+    assert all((linked[i].n_links, linked[i].component_id) == (1, i - i % 2) for i in range(80))
+    found = defaultdict(list)
+    for r in neighbours.nearest(df, F.col("vec_id") % 5 == 0, k=100, share=share).collect():
+        found[r.query_id].append(r.vec_id)
+    assert {q: sorted(ids) for q, ids in found.items()} == {q: [i for i in (range(60) if q < 60 else range(60, 80)) if i != q] for q in range(0, 80, 5)}
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     folder = os.environ["TOKENIZER_DIR"]
