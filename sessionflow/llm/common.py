@@ -53,13 +53,19 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: i
 
     At most ``per_class`` documents of either label and ``max_chars``
     characters in all, taken in the order of a hash of the identifier, so that
-    the choice doesn't depend on how the tables are laid out. Held-out
-    identifiers and rows without a label are never read.
+    the choice doesn't depend on how the tables are laid out. A text longer than
+    a hundredth of ``max_chars`` is left out, so that none takes the place of
+    many others. Held-out identifiers and rows without a label are never read.
+    Raises ``ValueError`` if no text of either label is left.
     """
     order = F.xxhash64(ID)
     usable = labels.where(~held_out(labels[ID])).select(labels[ID].alias(ID), labels[label].cast("int").alias("label"))
     chosen = [usable.where(F.col("label") == v).orderBy(order, ID).limit(per_class) for v in (0, 1)]
     found = docs.select(docs[ID].alias(ID), known_text(docs).alias(TEXT)).join(F.broadcast(chosen[0].unionByName(chosen[1])), ID)
+    found = found.where(F.length(TEXT) <= max_chars // 100)
     upto = Window.orderBy(order, ID).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     sized = found.withColumn("upto", F.sum(F.length(TEXT)).over(upto)).where(F.col("upto") <= max_chars)
-    return sized.orderBy(order, ID).select(TEXT, "label").toPandas()
+    sample = sized.orderBy(order, ID).select(TEXT, "label").toPandas()
+    if missing := {0, 1} - set(sample["label"]):
+        raise ValueError(f"no text to learn from with {label} = {min(missing)}")
+    return sample

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from sessionflow.llm import bpe, lines, neighbours, packing, repeats, sharding, simhash, vectors
+from sessionflow.llm import bpe, common, lines, neighbours, packing, repeats, sharding, simhash, vectors
 
 SCHEMA = "doc_id long, text string, size string, row string"
 
@@ -343,6 +343,18 @@ def test_vectors_of_two_lengths(spark, share):
     assert {q: sorted(ids) for q, ids in found.items()} == {q: [i for i in (range(60) if q < 60 else range(60, 80)) if i != q] for q in range(0, 80, 5)}
 
 
+def test_a_very_long_text_leaves_the_sample_whole(spark):
+    # Invented texts; the first one sampled is longer than all may be together.
+    ids = [i for i in range(40) if zlib.crc32(str(i).encode()) % 4 != 2]
+    labels = spark.createDataFrame([(i, k % 2) for k, i in enumerate(ids)], "doc_id long, toxic int")
+    first = labels.selectExpr("min_by(doc_id, xxhash64(doc_id))").first()[0]
+    docs = spark.createDataFrame([(i, "x" * 5000 if i == first else f"text {i}") for i in ids], "doc_id long, text string")
+    sample = common.labelled_sample(docs, labels, "toxic", 100, 4000)
+    assert sorted(sample["text"]) == sorted(f"text {i}" for i in ids if i != first)
+    with pytest.raises(ValueError, match="toxic = 1"):
+        common.labelled_sample(docs, labels.where("toxic = 0"), "toxic", 100, 4000)
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     folder = os.environ["TOKENIZER_DIR"]
