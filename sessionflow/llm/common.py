@@ -43,6 +43,11 @@ def replace_text(rows: DataFrame, columns: list[str], text: Column) -> DataFrame
     return rows.select(*[new.get(c, F.col(f"row.`{c}`")).alias(c) for c in columns])
 
 
+def in_place_order(name: str) -> Column:
+    """Aggregate: the values of ``name`` as an array in the order of ``place``."""
+    return F.transform(F.sort_array(F.collect_list(F.struct("place", name))), lambda v: v[name])
+
+
 def held_out(doc_id: Column) -> Column:
     """True for the quarter of identifiers whose labels no model learns from."""
     return F.crc32(doc_id.cast("string")) % 4 == 2

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionflow.llm import bpe, lines, neighbours, packing, quality, repeats, sharding, simhash, toxicity, vectors
+from sessionflow.llm import alignment, bpe, filters, lines, mixing, neighbours, packing, quality, repeats, sharding, simhash, toxicity, vectors
 from sessionflow.llm.common import held_out
 from sessionflow.sources.tables import table_path
 
@@ -86,3 +86,18 @@ def byte_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth one."""
     return neighbours.nearest(_table(spark, data_dir, "embeddings"), F.col("vec_id") % QUERY_STEP == 0)
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove at each step of each of their 120 orders."""
+    return filters.filter_audit(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document a mix of the sources to target weights takes."""
+    return mixing.mix_report(_table(spark, data_dir, "documents"))
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in each document."""
+    return alignment.token_alignment(_table(spark, data_dir, "documents"), vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model"))
