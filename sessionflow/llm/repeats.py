@@ -12,7 +12,9 @@ What is left is indexed anchor by anchor. A suffix array of the segments gives
 their Burrows-Wheeler transform. Extending strings backwards breadth-first over
 it yields the common prefix of neighbouring suffixes in increasing length;
 the search stops at ``least``, and suffixes still undivided then start a
-repeated string.
+repeated string. An anchor with too many different segments for one index, such
+as a notice that is just too short to count in a hundred thousand pages, has its
+windows dealt out by their content instead.
 """
 
 from __future__ import annotations
@@ -36,6 +38,9 @@ GRAM_BYTES = 200
 _SLAB = 1 << 20
 # Bytes of segments that are indexed together.
 _INDEXED = 1 << 20
+# Different segments of one anchor that are indexed; more are counted window by
+# window, so that a passage with very many surroundings spreads over many tasks.
+_INDEXED_KINDS = 500
 
 _RANDOM = np.random.default_rng(400)
 _BYTE_HASH = _RANDOM.integers(0, 2**64 - 1, 256, np.uint64)
@@ -235,26 +240,44 @@ def _indexed(pieces: DataFrame, least: int) -> DataFrame:
     return pieces.select(*_SEGMENT, "bytes").repartition("anchor").sortWithinPartitions("anchor").mapInArrow(run, schema)
 
 
+def _counted(pieces: DataFrame, least: int) -> DataFrame:
+    """As :func:`_indexed`, for anchors with very many different segments. Their
+    windows are dealt out by a hash of their whole content and counted."""
+    starts = F.sequence(F.lit(0).cast("long"), F.col("windows") - 1)
+    hashes = F.transform(starts, lambda x: F.xxhash64(F.substring("bytes", (x + 1).cast("int"), F.lit(least))))
+    windows = pieces.select(*_SEGMENT, F.posexplode(hashes).alias("first", "window"))
+    repeated = windows.groupBy("window").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("window")
+    run = F.struct(F.col("first").cast("long").alias("first"), (F.col("first") + 1).cast("long").alias("end"))
+    return windows.join(repeated, "window").groupBy(*_SEGMENT).agg(F.collect_list(run).alias("runs"))
+
+
 def repeated_spans(docs: DataFrame, least: int = LEAST_BYTES, gram: int = GRAM_BYTES) -> DataFrame:
     """``(doc_id, text_key, spans)``: for every document with repeated strings
     the byte ranges ``(start, end)`` that they cover, which may overlap."""
     documents = texts(docs)
     scratch = Scratch(docs.sparkSession, "repeats")
-    segments = scratch.keep(_scan(documents, least, gram))
+    every = scratch.keep(_scan(documents, least, gram))
+    anchors = every.groupBy("anchor").agg(F.count(F.lit(1)).alias("times"), F.max("again").alias("twice")).where("times > 1 OR twice")
+    segments = scratch.keep(every.join(anchors.select("anchor"), "anchor"))
+
     kinds = segments.groupBy(*_SEGMENT).agg(
         F.count(F.lit(1)).alias("copies"), F.min(F.struct(ID, "text_key", "start")).alias("at"), F.max("again").alias("again")
     )
-    shared = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds"), F.max("again").alias("again"), F.max("copies").alias("most"))
-    shared = shared.where("kinds > 1 OR again OR most > 1").select("anchor", (F.col("kinds") > 1).alias("mixed"))
-    kinds = scratch.keep(kinds.join(shared, "anchor"))
+    sizes = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds"))
+    kinds = scratch.keep(kinds.join(sizes, "anchor"))
 
-    asked = kinds.where("mixed OR (again AND copies = 1)").select(f"at.{ID}", "at.text_key", F.struct(*_SEGMENT, F.col("at.start").alias("start")).alias("ask"))
+    crowded = (F.col("kinds") > _INDEXED_KINDS).alias("crowded")
+    asked = kinds.where("kinds > 1 OR (again AND copies = 1)")
+    asked = asked.select(f"at.{ID}", "at.text_key", F.struct(*_SEGMENT, F.col("at.start").alias("start"), crowded).alias("ask"))
     asked = asked.groupBy(ID, "text_key").agg(F.collect_list("ask").alias("asks"))
     wanted = asked.select(F.col(ID).alias("_id"), F.col("text_key").alias("_key"), "asks")
     held = documents.join(wanted, documents[ID].eqNullSafe(F.col("_id")) & (documents["text_key"] == F.col("_key")))
     data = F.col("text").cast("binary")
-    cut = F.transform("asks", lambda a: F.struct(*[a[c].alias(c) for c in _SEGMENT], F.substring(data, a["start"] + 1, a["windows"] + (least - 1)).alias("bytes")))
-    found = _indexed(held.select(F.explode(cut).alias("piece")).select("piece.*"), least)
+    names = [*_SEGMENT, "crowded"]
+    cut = F.transform("asks", lambda a: F.struct(*[a[c].alias(c) for c in names], F.substring(data, a["start"] + 1, a["windows"] + (least - 1)).alias("bytes")))
+    # Repeated rows of a document give its segments once.
+    pieces = scratch.keep(held.dropDuplicates([ID, "text_key"]).select(F.explode(cut).alias("piece")).select("piece.*"))
+    found = _indexed(pieces.where("NOT crowded"), least).unionByName(_counted(pieces.where("crowded"), least))
 
     whole = F.array(F.struct(F.lit(0).cast("long").alias("first"), F.col("windows").alias("end")))
     copied = kinds.where("copies > 1").select(*_SEGMENT, whole.alias("runs"))
@@ -281,16 +304,16 @@ def cut_out(data: bytes, spans: list[tuple[int, int]]) -> bytes:
     return b"".join([data[a:b] for a, b in zip(starts, ends)])
 
 
-def _with_spans(docs: DataFrame, least: int) -> DataFrame:
+def _with_spans(docs: DataFrame, least: int, gram: int) -> DataFrame:
     """Whole documents with their covered byte ranges, null where there are none."""
-    return with_columns_of(docs, repeated_spans(docs, least), ["spans"])
+    return with_columns_of(docs, repeated_spans(docs, least, gram), ["spans"])
 
 
 def _ranges(column: pd.Series) -> Iterator[list[tuple[int, int]] | None]:
     return (None if spans is None else merged([(s["start"], s["end"]) for s in spans]) for spans in column)
 
 
-def repeat_report(docs: DataFrame, least: int = LEAST_BYTES) -> DataFrame:
+def repeat_report(docs: DataFrame, least: int = LEAST_BYTES, gram: int = GRAM_BYTES) -> DataFrame:
     """``(doc_id, n_bytes, n_removed, n_spans, kept_sha256)`` per document.
 
     Every byte inside a string of ``least`` bytes that also starts anywhere
@@ -308,14 +331,14 @@ def repeat_report(docs: DataFrame, least: int = LEAST_BYTES) -> DataFrame:
                 found.append((sum(b - a for a, b in cut), len(cut), hashlib.sha256(cut_out(text, cut)).hexdigest()))
         return pd.DataFrame(found, columns=["n_removed", "n_spans", "kept_sha256"])
 
-    rows = _with_spans(docs, least)
+    rows = _with_spans(docs, least, gram)
     text = F.coalesce(F.col(f"row.{TEXT}"), F.lit(""))
     touched = F.when(F.col("spans").isNotNull(), text.cast("binary"))
     done = rows.select(F.col(f"row.{ID}").alias(ID), F.octet_length(text).cast("long").alias("n_bytes"), F.sha2(text, 256).alias("whole"), remove(touched, "spans").alias("r"))
     return done.select(ID, "n_bytes", "r.n_removed", "r.n_spans", F.coalesce("r.kept_sha256", "whole").alias("kept_sha256"))
 
 
-def remove_repeats(docs: DataFrame, least: int = LEAST_BYTES) -> DataFrame:
+def remove_repeats(docs: DataFrame, least: int = LEAST_BYTES, gram: int = GRAM_BYTES) -> DataFrame:
     """The documents, all columns, without their repeated strings. A character
     that a cut goes through is dropped whole."""
 
@@ -323,7 +346,7 @@ def remove_repeats(docs: DataFrame, least: int = LEAST_BYTES) -> DataFrame:
     def remove(data: pd.Series, spans: pd.Series) -> pd.Series:
         return pd.Series([None if c is None else cut_out(t, c).decode("utf-8", "ignore") for t, c in zip(data, _ranges(spans))], dtype=object)
 
-    rows = _with_spans(docs, least)
+    rows = _with_spans(docs, least, gram)
     touched = F.when(F.col("spans").isNotNull(), F.col(f"row.{TEXT}").cast("binary"))
     rows = rows.withColumn("left", remove(touched, "spans"))
     return replace_text(rows, docs.columns, F.coalesce("left", f"row.{TEXT}"))
