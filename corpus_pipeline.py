@@ -16,6 +16,10 @@ from sessionflow.llm.queries import TOXIC_FROM, vocabulary
 from sessionflow.sources.scratch import Scratch
 from sessionflow.sources.tables import table_path
 
+# Fifty words, with the spaces between them, seldom have fewer bytes.
+PASSAGE_BYTES = 200
+ANCHOR_BYTES = 50
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents scoring below the threshold of the toxicity lexicon."""
@@ -34,8 +38,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without strings of 400 bytes that also stand elsewhere."""
-    return repeats.remove_repeats(docs)
+    """Documents without passages of about 50 words that also stand elsewhere."""
+    return repeats.remove_repeats(docs, PASSAGE_BYTES, ANCHOR_BYTES)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
