@@ -61,7 +61,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: i
     the choice doesn't depend on how the tables are laid out. A text longer than
     a hundredth of ``max_chars`` is left out, so that none takes the place of
     many others. Held-out identifiers and rows without a label are never read.
-    Raises ``ValueError`` if no text of either label is left.
+    Raises ``ValueError`` if no text of either label is left, unless there are no
+    documents at all: then the sample is empty.
     """
     order = F.xxhash64(ID)
     usable = labels.where(~held_out(labels[ID])).select(labels[ID].alias(ID), labels[label].cast("int").alias("label"))
@@ -71,6 +72,6 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: i
     upto = Window.orderBy(order, ID).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     sized = found.withColumn("upto", F.sum(F.length(TEXT)).over(upto)).where(F.col("upto") <= max_chars)
     sample = sized.orderBy(order, ID).select(TEXT, "label").toPandas()
-    if missing := {0, 1} - set(sample["label"]):
+    if (missing := {0, 1} - set(sample["label"])) and not docs.isEmpty():
         raise ValueError(f"no text to learn from with {label} = {min(missing)}")
     return sample

@@ -23,7 +23,6 @@ from sessionflow.llm.common import labelled_sample
 WIDTH = 8
 FILTERS = 16
 BLOCK = 512
-STRIDE = 2
 # Blocks convolved at once, so that the intermediate values stay in cache.
 _SLAB = 64
 # Bounds of the labelled sample that the network is trained on.
@@ -54,10 +53,10 @@ def _blocks(text: str) -> np.ndarray:
 
 
 def _answers(blocks: np.ndarray, filters: np.ndarray) -> np.ndarray:
-    """Every filter at every other place of the blocks: (block, place, filter)."""
-    out = filters[0][blocks[:, 0:BLOCK:STRIDE]]
+    """Every filter at every place of the blocks: (block, place, filter)."""
+    out = filters[0][blocks[:, :BLOCK]]
     for k in range(1, WIDTH):
-        out += filters[k][blocks[:, k : BLOCK + k : STRIDE]]
+        out += filters[k][blocks[:, k : BLOCK + k]]
     return out
 
 
@@ -141,8 +140,8 @@ def train(texts: Sequence[str], labels: Sequence[int], seed: int = 1) -> Network
             top = np.take_along_axis(found, best[:, None], axis=1)[:, 0]
             error = (_sigmoid(top @ net.weights + net.bias) - target[some]) * cost[some] / len(some)
             # Only the bytes under a filter's strongest answer move it.
-            half, at = np.divmod(best, BLOCK // STRIDE)
-            rows = blocks.reshape(len(some), 2, -1)[np.arange(len(some))[:, None, None], half[..., None], at[..., None] * STRIDE + places]
+            half, at = np.divmod(best, BLOCK)
+            rows = blocks.reshape(len(some), 2, -1)[np.arange(len(some))[:, None, None], half[..., None], at[..., None] + places]
             where = (places * 256 + rows) * FILTERS + each[:, None]
             moved = np.broadcast_to((error[:, None] * net.weights)[..., None], where.shape)
             gradient = np.bincount(where.ravel(), moved.ravel(), net.filters.size).reshape(net.filters.shape)
@@ -164,7 +163,8 @@ def _fit_combination(seen: np.ndarray, labels: np.ndarray) -> np.ndarray:
 
 
 def fit(docs: DataFrame, labels: DataFrame) -> Network:
-    """Train on a bounded sample of ``labels.quality``."""
+    """Train on a bounded sample of ``labels.quality``; without documents, the
+    network is left untrained."""
     sample = labelled_sample(docs, labels, "quality", SAMPLE_PER_CLASS, SAMPLE_CHARS)
     return train(list(sample["text"]), list(sample["label"]))
 

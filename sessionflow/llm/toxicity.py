@@ -43,6 +43,9 @@ HALF_SCORE = 0.004
 # Bounds of the labelled sample that the lexicon is learned from.
 SAMPLE_PER_CLASS = 3000
 SAMPLE_CHARS = 24_000_000
+# How surprising an entry's toxic texts must be: at 1, no entry is expected to be
+# there by chance; less finds rarer words at the price of a few such entries.
+_LEAST_SURPRISE = 0.7
 
 
 class _Folding(dict):
@@ -117,6 +120,15 @@ def _one_of_each(texts: Iterable[str], labels: Iterable[int]) -> list[tuple[set[
     return list(found.values())
 
 
+def _surprise(clean: int, toxic: int, share: float) -> float:
+    """Bound on minus the logarithm of the chance that at least ``toxic`` of
+    ``clean + toxic`` texts are toxic when a ``share`` of all texts is."""
+    n = clean + toxic
+    if toxic <= share * n:
+        return 0.0
+    return toxic * log(toxic / n / share) + (clean * log(clean / n / (1 - share)) if clean else 0.0)
+
+
 def learn_lexicon(
     texts: Iterable[str],
     labels: Iterable[int],
@@ -144,6 +156,9 @@ def learn_lexicon(
             seen[s][label] += 1
     least = max(3, least_share * totals[1])
     ratio = {s: (t / totals[1]) / ((c + 0.5) / totals[0]) for s, (c, t) in seen.items() if t >= least}
+    # Among very many beginnings some rare ones stand in toxic texts by chance.
+    share, doubt = totals[1] / (totals[0] + totals[1]), _LEAST_SURPRISE * log(max(1, len(seen)))
+    ratio = {s: r for s, r in ratio.items() if _surprise(*seen[s], share) > doubt}
     strong = {s for s, r in ratio.items() if r >= least_ratio or (not seen[s][0] and seen[s][1] >= 0.1 * totals[1])}
     extended = {s[:-1] for s in strong if len(s) > low and seen[s][1] >= 0.9 * seen[s[:-1]][1]}
     entries: dict[str, float] = {}
@@ -156,6 +171,7 @@ def learn_lexicon(
 
 
 def fit(docs: DataFrame, labels: DataFrame, exceptions: tuple[str, ...] = ()) -> Lexicon:
-    """Learn the lexicon from a bounded sample of ``labels.toxic``."""
+    """Learn the lexicon from a bounded sample of ``labels.toxic``; an empty one
+    where there are no documents."""
     sample = labelled_sample(docs, labels, "toxic", SAMPLE_PER_CLASS, SAMPLE_CHARS)
     return learn_lexicon(sample["text"], sample["label"], exceptions)
