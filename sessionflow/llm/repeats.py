@@ -25,7 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,6 +41,7 @@ _INDEXED = 1 << 20
 # Different segments of one anchor that are indexed; more are counted window by
 # window, so that a passage with very many surroundings spreads over many tasks.
 _INDEXED_KINDS = 500
+_PARTS = 64
 
 _RANDOM = np.random.default_rng(400)
 _BYTE_HASH = _RANDOM.integers(0, 2**64 - 1, 256, np.uint64)
@@ -242,13 +243,21 @@ def _indexed(pieces: DataFrame, least: int) -> DataFrame:
 
 def _counted(pieces: DataFrame, least: int) -> DataFrame:
     """As :func:`_indexed`, for anchors with very many different segments. Their
-    windows are dealt out by a hash of their whole content and counted."""
+    windows are dealt out by a hash of their whole content and counted.
+
+    A window in very many segments is counted in parts. Where a part holds it
+    once, one row of every part tells whether it stands in another.
+    """
     starts = F.sequence(F.lit(0).cast("long"), F.col("windows") - 1)
     hashes = F.transform(starts, lambda x: F.xxhash64(F.substring("bytes", (x + 1).cast("int"), F.lit(least))))
-    windows = pieces.select(*_SEGMENT, F.posexplode(hashes).alias("first", "window"))
-    repeated = windows.groupBy("window").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("window")
+    windows = pieces.select(*_SEGMENT, F.posexplode(hashes).alias("first", "window")).withColumn("part", F.pmod("content", F.lit(_PARTS)))
+    part = Window.partitionBy("window", "part")
+    nth = F.row_number().over(part.orderBy(*_SEGMENT, "first"))
+    marked = windows.select("*", F.count(F.lit(1)).over(part).alias("alike"), nth.alias("nth"))
+    parts = F.count(F.lit(1)).over(Window.partitionBy("window"))
+    lone = marked.where("nth = 1").withColumn("parts", parts).where("alike = 1 AND parts > 1").drop("parts")
     run = F.struct(F.col("first").cast("long").alias("first"), (F.col("first") + 1).cast("long").alias("end"))
-    return windows.join(repeated, "window").groupBy(*_SEGMENT).agg(F.collect_list(run).alias("runs"))
+    return marked.where("alike > 1").unionByName(lone).groupBy(*_SEGMENT).agg(F.collect_list(run).alias("runs"))
 
 
 def repeated_spans(docs: DataFrame, least: int = LEAST_BYTES, gram: int = GRAM_BYTES) -> DataFrame:
