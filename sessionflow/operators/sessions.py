@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from sessionflow.functions.time import epoch_seconds
 from sessionflow.operators.hot_keys import split_hot_keys
 from sessionflow.operators.positions import with_position
+from sessionflow.sources.scratch import Scratch
 
 DEFAULT_GAP_SECONDS = 1200
 # A listener with more plays than this is cut into time chunks.
@@ -224,11 +225,24 @@ def top_sessions(counts: DataFrame, n: int = 50) -> DataFrame:
     return counts.orderBy(*session_order()).limit(n)
 
 
-def plays_in_sessions(sessions: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Every play of the chosen sessions with the session's ``tracks_count``.
+def longest_session_plays(plays: DataFrame, n: int = 50, gap_seconds: int = DEFAULT_GAP_SECONDS, **skew) -> DataFrame:
+    """Every play of the ``n`` longest sessions with the session's ``tracks_count``.
 
-    ``chosen`` is a top-n list, so broadcasting it is bounded by ``n`` rows.
+    The plays are sorted once, to find the sessions. A listener's sessions don't
+    overlap, so a session's plays are then picked from the unsorted log by listener
+    and time, with the ``n`` chosen sessions broadcast. A play without a time is a
+    session of its own and comes from the list itself.
     """
-    return sessions.join(F.broadcast(chosen.select("session_id", "tracks_count")), "session_id", "inner").select(
-        "session_id", "user_id", "start_time", "track_id", "track_name", "tracks_count"
+    labelled = sessionize(plays, gap_seconds, **skew)
+    spans = labelled.groupBy("user_id", "session_id").agg(
+        F.count_distinct("track_id").alias("tracks_count"),
+        F.min("start_time").alias("first_start"),
+        F.max("start_time").alias("last_start"),
+        F.min(F.struct("track_id", "track_name")).alias("one"),
     )
+    chosen = Scratch(plays.sparkSession, "longest-sessions").keep(top_sessions(spans, n))
+    listed = F.broadcast(chosen.where(F.col("first_start").isNotNull()).withColumnRenamed("user_id", "_owner"))
+    within = plays["user_id"].eqNullSafe(listed["_owner"]) & plays["start_time"].between(listed["first_start"], listed["last_start"])
+    columns = ["session_id", "user_id", "start_time", "track_id", "track_name", "tracks_count"]
+    untimed = chosen.where(F.col("first_start").isNull()).select("session_id", "user_id", F.col("first_start").alias("start_time"), "one.*", "tracks_count")
+    return plays.join(listed, within).select(*columns).unionByName(untimed)

@@ -21,34 +21,24 @@ N_SESSIONS = 50
 N_SONGS = 10
 
 
-def chosen_sessions(raw_plays: DataFrame, gap_seconds: int = S.DEFAULT_GAP_SECONDS, n_sessions: int = N_SESSIONS, **skew) -> tuple[DataFrame, DataFrame]:
-    """Sessionized plays and the ``n_sessions`` longest sessions (with owners)."""
-    labelled = S.sessionize(normalize_plays(raw_plays), gap_seconds, **skew)
-    return labelled, S.top_sessions(S.session_sizes(labelled), n_sessions)
-
-
 def top_session_plays_of(raw_plays: DataFrame, gap_seconds: int = S.DEFAULT_GAP_SECONDS, n_sessions: int = N_SESSIONS, **skew) -> DataFrame:
     """Every play of the ``n_sessions`` longest sessions of a raw play log."""
-    labelled, chosen = chosen_sessions(raw_plays, gap_seconds, n_sessions, **skew)
-    return S.plays_in_sessions(labelled, chosen)
+    return S.longest_session_plays(normalize_plays(raw_plays), n_sessions, gap_seconds, **skew)
 
 
 def song_stats_of(session_plays: DataFrame, raw_profiles: DataFrame) -> DataFrame:
     """Per-song plays, listeners and countries over plays of chosen sessions.
 
-    The profiles are joined whole. Filtering them first by the sessions'
-    owners would rank the sessions a second time (a full sort of the plays),
-    whereas the profile table is small next to the play log; adaptive
-    execution broadcasts it when it is small and otherwise sort-merges,
+    The profiles are joined whole: the table is small next to the play log.
+    Adaptive execution broadcasts it when it is small and otherwise sort-merges,
     splitting a hot listener's partition.
     """
     return songs.song_stats(songs.enrich_with_country(session_plays, normalize_profiles(raw_profiles)))
 
 
 def top_songs_of(raw_plays: DataFrame, raw_profiles: DataFrame, gap_seconds: int = S.DEFAULT_GAP_SECONDS, n_sessions: int = N_SESSIONS, n_songs: int = N_SONGS, **skew) -> DataFrame:
-    """The whole question as one lazy plan, from raw tables to the top songs."""
-    labelled, chosen = chosen_sessions(raw_plays, gap_seconds, n_sessions, **skew)
-    chosen_plays = S.plays_in_sessions(labelled, chosen)
+    """The whole question, from raw tables to the top songs."""
+    chosen_plays = top_session_plays_of(raw_plays, gap_seconds, n_sessions, **skew)
     return songs.top_songs(song_stats_of(chosen_plays, raw_profiles), n_songs)
 
 

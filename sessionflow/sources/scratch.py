@@ -9,12 +9,40 @@ executor, cuts the lineage, and gives every later use the very same rows.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sessionflow.session import work_path
 
 
+# Folders made by this process and not yet removed, one list per open `removed_after`.
+_made: list[list[tuple[SparkSession, str]]] = []
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
+@contextmanager
+def removed_after() -> Iterator[None]:
+    """Remove the intermediate tables that jobs make inside a ``with`` block.
+
+    A job's result is read from them, so write it within the block::
+
+        with removed_after():
+            report(spark, folder).write.parquet(out)
+    """
+    _made.append([])
+    try:
+        yield
+    finally:
+        for spark, path in _made.pop():
+            _remove(spark, path)
+
+
 class Scratch:
     """Intermediate tables of one job, each in a new folder of its own."""
 
@@ -22,6 +50,8 @@ class Scratch:
         self._spark = spark
         self._root = work_path(spark, "sessionflow", "scratch", f"{job}-{uuid.uuid4().hex}")
         self._made = 0
+        if _made:
+            _made[-1].append((spark, self._root))
 
     def write(self, df: DataFrame) -> tuple[DataFrame, str]:
         """Write ``df`` and return the stored table with its folder."""
@@ -38,6 +68,4 @@ class Scratch:
         """Remove a folder that :meth:`write` of this object returned."""
         if not path.startswith(self._root + "/"):
             raise ValueError(f"not a folder of this job: {path}")
-        jvm = self._spark.sparkContext._jvm
-        target = jvm.org.apache.hadoop.fs.Path(path)
-        target.getFileSystem(self._spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+        _remove(self._spark, path)

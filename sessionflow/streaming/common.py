@@ -12,21 +12,6 @@ from pyspark.sql.types import StructType
 from sessionflow import schemas
 from sessionflow.sources import store
 
-# A bounded replay ends with one control row whose arrival time is later than
-# any real arrival and whose other columns are null: it moves the arrival-time
-# watermark past every open session so that they are all emitted.
-END_OF_INPUT = "2200-01-01 00:00:00"
-
-
-def end_of_input_row(spark: SparkSession) -> DataFrame:
-    """The control row that closes a bounded replay of the play log."""
-    cols = [F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.RAW_PLAYS.fields if f.name != "received_at"]
-    return spark.range(1).select(*cols, F.to_timestamp(F.lit(END_OF_INPUT)).alias("received_at"))
-
-
-def is_end_of_input(received_at) -> object:
-    return received_at >= F.to_timestamp(F.lit(END_OF_INPUT))
-
 
 def file_stream(spark: SparkSession, source_dir: str, schema: StructType, max_files_per_trigger: int = 1) -> DataFrame:
     """Read a folder of Parquet files as a stream, oldest files first."""
@@ -39,9 +24,8 @@ def file_stream(spark: SparkSession, source_dir: str, schema: StructType, max_fi
 
 
 def play_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """The play log as a stream in arrival order, control rows removed."""
-    s = file_stream(spark, source_dir, schemas.RAW_PLAYS, max_files_per_trigger)
-    return s.where(~is_end_of_input(F.col("received_at")))
+    """The play log as a stream in arrival order."""
+    return file_stream(spark, source_dir, schemas.RAW_PLAYS, max_files_per_trigger)
 
 
 def run_available(query: StreamingQuery) -> None:
@@ -79,36 +63,35 @@ def _latest(parts: DataFrame, schema: StructType, keys: list[str]) -> DataFrame:
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values], F.col("_v._batch").alias("_batch"))
 
 
-def _readable_parts(spark: SparkSession, table_dir: str) -> tuple[str | None, list[str]]:
-    """The newest compaction and the batch parts written after it."""
-    found = store.committed_parts(spark, table_dir)
-    compactions = sorted(p for p in found if p.startswith("compacted="))
-    upto = int(compactions[-1].split("=")[1]) if compactions else -1
-    batches = sorted(p for p in found if p.startswith("batch=") and int(p.split("=")[1]) > upto)
-    return (compactions[-1] if compactions else None), batches
+def _readable_parts(spark: SparkSession, table_dir: str, before: int | None) -> list[str]:
+    """The newest compaction and the batch parts written after it, of batches
+    ``before`` the given one only."""
+    numbers = {p: int(p.split("=")[1]) for p in store.committed_parts(spark, table_dir)}
+    known = {p: n for p, n in numbers.items() if before is None or n < before}
+    compactions = sorted(p for p in known if p.startswith("compacted="))
+    upto = known[compactions[-1]] if compactions else -1
+    return compactions[-1:] + sorted(p for p, n in known.items() if p.startswith("batch=") and n > upto)
 
 
-def latest_per_key(spark: SparkSession, table_dir: str, schema: StructType, keys: list[str]) -> DataFrame:
-    """For a table of per-batch updates, the newest value of every key.
+def latest_per_key(spark: SparkSession, table_dir: str, schema: StructType, keys: list[str], before: int | None = None) -> DataFrame:
+    """For a table of per-batch updates, the newest value of every key, as it was
+    ``before`` a batch if one is given.
 
     Reads the newest compaction (if any) and only the batches after it.
     """
-    compacted, batches = _readable_parts(spark, table_dir)
-    names = ([compacted] if compacted else []) + batches
-    parts = store.read_parts(spark, table_dir, _with_batch(schema), parts=names)
+    parts = store.read_parts(spark, table_dir, _with_batch(schema), parts=_readable_parts(spark, table_dir, before))
     return _latest(parts, schema, keys).drop("_batch")
 
 
-def compact(spark: SparkSession, table_dir: str, schema: StructType, keys: list[str]) -> str | None:
+def compact(spark: SparkSession, table_dir: str, schema: StructType, keys: list[str], before: int | None = None) -> str | None:
     """Fold the committed batches into one ``compacted=<last batch>`` part.
 
     Later reads skip every batch up to that one; the job can run while the
-    stream keeps writing, since it only reads committed parts.
+    stream keeps writing, since it only reads committed parts. A batch that may
+    still run again must not be folded in: name it in ``before``.
     """
-    compacted, batches = _readable_parts(spark, table_dir)
-    if not batches:
+    names = _readable_parts(spark, table_dir, before)
+    if not names or names[-1].startswith("compacted="):
         return None
-    names = ([compacted] if compacted else []) + batches
     parts = store.read_parts(spark, table_dir, _with_batch(schema), parts=names)
-    upto = int(batches[-1].split("=")[1])
-    return store.write_part(_latest(parts, schema, keys), table_dir, f"compacted={upto:012d}")
+    return store.write_part(_latest(parts, schema, keys), table_dir, names[-1].replace("batch=", "compacted="))

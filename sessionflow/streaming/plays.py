@@ -2,18 +2,15 @@
 
 The play log arrives in ``received_at`` order. Jobs whose result must not
 drop late plays keep exact running aggregates (no watermark) and publish them
-through per-batch parts; the session jobs bound their state with a watermark.
+through per-batch parts. Sessions are published the same way and corrected when
+late plays change them; only the windowed sessions use a watermark.
 """
 
 from __future__ import annotations
 
-from typing import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from sessionflow import schemas
 from sessionflow.functions.time import epoch_seconds, parse_play_time, utc_date, utc_hour_start
@@ -21,7 +18,8 @@ from sessionflow.operators import songs
 from sessionflow.operators.deliveries import PLAY_KEY, dedupe_plays, null_safe_on
 from sessionflow.operators.topk import top_k_per_group
 from sessionflow.sources import store
-from sessionflow.streaming.common import END_OF_INPUT, batch_part, file_stream, latest_per_key, part_writer, play_stream, run_available
+from sessionflow.sources.scratch import Scratch, removed_after
+from sessionflow.streaming.common import batch_part, compact, latest_per_key, part_writer, play_stream, run_available
 
 # Song counts ---------------------------------------------------------------
 
@@ -195,115 +193,112 @@ SESSION_OUT = T.StructType(
         T.StructField("tracks_count", T.LongType()),
     ]
 )
-# Open sessions of one listener: parallel arrays, starts in seconds.
-_SESSION_STATE = "firsts array<bigint>, lasts array<bigint>, plays array<bigint>, tracks array<array<string>>"
-
-
-def _session_state_fn(gap_seconds: int, lateness_seconds: int | None):
-    # The control row moves the watermark to its time minus the arrival delay
-    # (at most a few days); anything past this instant means the input ended.
-    end_of_input = int(pd.Timestamp(END_OF_INPUT, tz="UTC").timestamp()) - 30 * 86400
-
-    def closed(s, watermark: int) -> bool:
-        if watermark >= end_of_input:
-            return True
-        return lateness_seconds is not None and s[1] + gap_seconds + lateness_seconds < watermark
-
-    def fn(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        (user,) = key
-        if state.exists:
-            firsts, lasts, plays, tracks = state.get
-            sessions = [[f, l, p, set(t)] for f, l, p, t in zip(firsts, lasts, plays, tracks)]
-        else:
-            sessions = []
-        for pdf in batches:
-            pdf = pdf[pdf["start"].notna()]
-            for start, traid in zip(pdf["start"].astype("int64"), pdf["traid"]):
-                sessions.append([int(start), int(start), 1, {traid}])
-        sessions.sort(key=lambda s: (s[0], s[1]))
-        merged = []
-        for s in sessions:
-            if merged and s[0] - merged[-1][1] <= gap_seconds:
-                m = merged[-1]
-                m[1] = max(m[1], s[1])
-                m[2] += s[2]
-                m[3] |= s[3]
-            else:
-                merged.append(s)
-        watermark = state.getCurrentWatermarkMs() // 1000
-        done = [s for s in merged if closed(s, watermark)]
-        open_ = [s for s in merged if not closed(s, watermark)]
-        if open_:
-            state.update(([s[0] for s in open_], [s[1] for s in open_], [s[2] for s in open_], [sorted(s[3]) for s in open_]))
-            if lateness_seconds is None:
-                state.setTimeoutTimestamp(end_of_input * 1000)
-            else:
-                state.setTimeoutTimestamp((min(s[1] for s in open_) + gap_seconds + lateness_seconds + 1) * 1000)
-        else:
-            state.remove()
-        if done:
-            yield pd.DataFrame(
-                {
-                    "user_id": [user] * len(done),
-                    "session_start": pd.to_datetime([s[0] for s in done], unit="s", utc=True),
-                    "session_end": pd.to_datetime([s[1] + gap_seconds for s in done], unit="s", utc=True),
-                    "plays": [s[2] for s in done],
-                    "tracks_count": [len(s[3]) for s in done],
-                }
-            )
-
-    return fn
-
-
-def sessionize_stream(
-    raw: DataFrame,
-    gap_seconds: int = 1200,
-    lateness_seconds: int | None = None,
-    arrival_delay: str = "1 hour",
-) -> DataFrame:
-    """Emit each listener session once, when no later play can extend it.
-
-    The watermark follows ``received_at``, which grows along the stream
-    (unlike play times, some of which lie far in the future). When plays are
-    known to arrive at most ``lateness_seconds`` after they start, a session
-    whose last start plus the gap lies more than that before the watermark can
-    no longer grow and is emitted, which bounds the state. Without such a
-    bound (the default) no play may be dropped or misplaced, so sessions are
-    emitted when the input ends (the end-of-input control row). Plays split
-    into sessions as in the batch job; a late play that falls between two open
-    sessions merges them.
+SESSION_KEY = ["user_id", "session_start"]
+# Plays as the session job keeps them: equal ones counted, starts in seconds.
+_KEPT_PLAYS = T.StructType(
+    [
+        T.StructField("user_id", T.StringType()),
+        T.StructField("day", T.LongType()),
+        T.StructField("start", T.LongType()),
+        T.StructField("traid", T.StringType()),
+        T.StructField("n", T.LongType()),
+    ]
+)
+_DAY = 86400
+# Batches after which the published changes are folded into one part.
+_COMPACT_EVERY = 50
+
+
+def _used_plays(raw: DataFrame) -> DataFrame:
+    start = epoch_seconds(parse_play_time("timestamp"))
+    used = raw.select(F.col("userid").alias("user_id"), F.floor(start / _DAY).alias("day"), start.alias("start"), "traid").dropna()
+    return used.groupBy("user_id", "day", "start", "traid").agg(F.count(F.lit(1)).alias("n"))
+
+
+def changed_sessions(fresh: DataFrame, published: DataFrame, gap_seconds: int) -> DataFrame:
+    """Where new plays change the published sessions of their listeners.
+
+    ``(user_id, first, last, old_start)``: the bounds of each new, longer or united
+    session, once for every published session in it and once for its new plays
+    (``old_start`` null).
     """
-    used = raw.withWatermark("received_at", arrival_delay).select(
-        F.col("userid"),
-        F.when(F.col("userid").isNotNull() & F.col("traid").isNotNull(), epoch_seconds(parse_play_time("timestamp"))).alias(
-            "start"
-        ),
-        "traid",
-        "received_at",
-    )
-    return used.groupBy("userid").applyInPandasWithState(
-        _session_state_fn(gap_seconds, lateness_seconds),
-        SESSION_OUT,
-        _SESSION_STATE,
-        "append",
-        GroupStateTimeout.EventTimeTimeout,
+    mine = published.join(fresh.select("user_id").distinct(), "user_id", "left_semi")
+    seconds = epoch_seconds("session_start")
+    known = mine.select("user_id", seconds.alias("first"), (epoch_seconds("session_end") - gap_seconds).alias("last"), F.col("session_start").alias("old_start"))
+    added = fresh.groupBy("user_id", "start").agg(F.lit(None).cast("timestamp").alias("old_start"))
+    spans = known.unionByName(added.select("user_id", F.col("start").alias("first"), F.col("start").alias("last"), "old_start"))
+    in_order = Window.partitionBy("user_id").orderBy("first", "last")
+    reached = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.when(F.col("first") - reached <= gap_seconds, 0).otherwise(1)
+    numbered = spans.withColumn("opens", opens).withColumn("session", F.sum("opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    whole = Window.partitionBy("user_id", "session")
+    grown = numbered.select(
+        "user_id", F.min("first").over(whole).alias("first"), F.max("last").over(whole).alias("last"), "old_start", F.max(F.col("old_start").isNull()).over(whole).alias("changed")
     )
+    return grown.where("changed").drop("changed")
 
 
-def stream_sessionize_plays(spark: SparkSession, source_dir: str, work_dir: str, lateness_seconds: int | None = None) -> DataFrame:
-    """Sessions of the play stream at a 20-minute gap, each emitted once."""
-    raw = file_stream(spark, source_dir, schemas.RAW_PLAYS)
-    out = sessionize_stream(raw, 1200, lateness_seconds).where(F.col("user_id").isNotNull())
-    q = (
-        out.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", f"{work_dir}/sessions")
-        .option("checkpointLocation", f"{work_dir}/checkpoint")
-        .trigger(availableNow=True)
+def _publish_sessions(plays_dir: str, sessions_dir: str, gap_seconds: int):
+    """Keep each batch's plays and commit the sessions that they change.
+
+    A session is counted from the kept plays between its bounds. Both parts of a
+    batch depend on earlier batches only, so a batch that runs again after a stop
+    replaces what it wrote.
+    """
+
+    def merge(batch: DataFrame, epoch_id: int) -> None:
+        spark, part = batch.sparkSession, batch_part(epoch_id)
+        fresh = spark.read.schema(_KEPT_PLAYS).parquet(store.write_part(_used_plays(batch), plays_dir, part))
+        published = latest_per_key(spark, sessions_dir, SESSION_OUT, SESSION_KEY, before=epoch_id).where("plays > 0")
+        changes = Scratch(spark, "session-changes").keep(changed_sessions(fresh, published, gap_seconds))
+
+        bounds = changes.select("user_id", "first", "last").distinct()
+        # A session is met once per day that it touches. A listener has few sessions
+        # a day, since they lie at least the gap apart.
+        days = F.explode(F.sequence(F.floor(F.col("first") / _DAY), F.floor(F.col("last") / _DAY)))
+        kept = store.read_parts(spark, plays_dir, _KEPT_PLAYS)
+        members = kept.join(bounds.withColumn("day", days), ["user_id", "day"]).where(F.col("start").between(F.col("first"), F.col("last")))
+        counted = members.groupBy("user_id", "first", "last").agg(F.sum("n").alias("plays"), F.count_distinct("traid").alias("tracks_count"))
+        rows = counted.select("user_id", F.timestamp_seconds("first").alias("session_start"), F.timestamp_seconds(F.col("last") + gap_seconds).alias("session_end"), "plays", "tracks_count")
+
+        nothing = [F.lit(None).cast("timestamp").alias("session_end"), *[F.lit(0).cast("long").alias(c) for c in ("plays", "tracks_count")]]
+        moved = changes.where(epoch_seconds("old_start") != F.col("first")).select("user_id", F.col("old_start").alias("session_start"), *nothing)
+        store.write_part(rows.unionByName(moved).withColumn("_batch", F.lit(epoch_id).cast("long")), sessions_dir, part)
+        if epoch_id % _COMPACT_EVERY == _COMPACT_EVERY - 1:
+            compact(spark, sessions_dir, SESSION_OUT, SESSION_KEY, before=epoch_id)
+
+    def publish(batch: DataFrame, epoch_id: int) -> None:
+        with removed_after():
+            merge(batch, epoch_id)
+
+    return publish
+
+
+def sessions_stream(spark: SparkSession, source_dir: str, table_dir: str, checkpoint: str, gap_seconds: int = 1200, trigger: dict | None = None):
+    """Publish listening sessions while the play stream runs.
+
+    After each batch the table holds the sessions of all plays so far. A play may
+    arrive at any time after its start; the session that it extends, or the
+    sessions that it joins, are replaced. Read them with :func:`current_sessions`.
+    """
+    return (
+        play_stream(spark, source_dir)
+        .writeStream.foreachBatch(_publish_sessions(f"{table_dir}/plays", f"{table_dir}/sessions", gap_seconds))
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
-    run_available(q)
-    return spark.read.schema(SESSION_OUT).parquet(f"{work_dir}/sessions")
+
+
+def current_sessions(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The sessions as published by the newest batch."""
+    return latest_per_key(spark, f"{table_dir}/sessions", SESSION_OUT, SESSION_KEY).where("plays > 0")
+
+
+def stream_sessionize_plays(spark: SparkSession, source_dir: str, work_dir: str) -> DataFrame:
+    """Sessions of the play stream at a 20-minute gap, late plays included."""
+    run_available(sessions_stream(spark, source_dir, f"{work_dir}/table", f"{work_dir}/checkpoint"))
+    return current_sessions(spark, f"{work_dir}/table")
 
 
 def stream_sessions_with_watermark(spark: SparkSession, source_dir: str, work_dir: str, delay: str = "1 hour") -> DataFrame:

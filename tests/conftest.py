@@ -9,9 +9,7 @@ from sessionflow.session import local_session
 def spark(tmp_path_factory):
     session = local_session(cores=4, shuffle_partitions=8, app="sessionflow-tests")
     if not session.conf.get("spark.checkpoint.dir", None):
-        folder = str(tmp_path_factory.mktemp("work"))
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("work")))
     yield session
 
 

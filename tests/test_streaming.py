@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sessionflow import schemas
 from sessionflow.streaming import plays as P
 from sessionflow.streaming import profiles as PR
-from sessionflow.streaming.common import end_of_input_row, run_available
+from sessionflow.streaming.common import run_available
 from tests.helpers import UTC
 
 T0 = dt.datetime(2023, 5, 1, tzinfo=UTC)
@@ -52,15 +52,39 @@ def test_dedupe_keeps_the_first_arrival_once(spark, tmp_path):
     assert got == [("a", arrived(3)), ("b", arrived(4)), ("c", arrived(60))]
 
 
-def test_late_play_merges_two_open_sessions(spark, tmp_path):
-    src, work = str(tmp_path / "src"), str(tmp_path / "work")
-    write_slice(spark, src, 0, [play("u", 0, "a", 10), play("u", 2000, "b", 2010)])
-    write_slice(spark, src, 1, [play("u", 1000, "c", 90000)])
-    write_slice(spark, src, 2, [play("v", 0, "d", 90001)])
-    end_of_input_row(spark).write.parquet(f"{src}/slice=9999")
-    out = P.stream_sessionize_plays(spark, src, work)
-    got = sorted((r.user_id, r.plays, r.tracks_count, r.session_end.astimezone(UTC)) for r in out.collect())
-    assert got == [("u", 3, 3, arrived(3200)), ("v", 1, 1, arrived(1200))]
+def sessions_of(spark, table):
+    found = P.current_sessions(spark, table).collect()
+    return sorted((r.user_id, r.session_start.astimezone(UTC), r.session_end.astimezone(UTC), r.plays, r.tracks_count) for r in found)
+
+
+def test_sessions_are_published_early_and_corrected(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(P, "_COMPACT_EVERY", 2)
+    src, table, checkpoint = str(tmp_path / "src"), str(tmp_path / "table"), str(tmp_path / "checkpoint")
+    session = lambda user, first, last, plays, tracks: (user, arrived(first), arrived(last + 1200), plays, tracks)
+    run = lambda: run_available(P.sessions_stream(spark, src, table, checkpoint))
+
+    write_slice(spark, src, 0, [play("u", 0, "a", 10), play("u", 2000, "b", 2010), play("v", 90000, "d", 90001), (None, ts(0), None, "x", "a", None, arrived(9))])
+    run()
+    assert sessions_of(spark, table) == [session("u", 0, 0, 1, 1), session("u", 2000, 2000, 1, 1), session("v", 90000, 90000, 1, 1)]
+
+    # Joins both sessions of u and starts v's earlier, the day before.
+    write_slice(spark, src, 1, [play("u", 1000, "a", 95000), play("u", 1000, "a", 95000), play("v", 89000, "d", 95001)])
+    run()
+    expected = [session("u", 0, 2000, 4, 2), session("v", 89000, 90000, 2, 1)]
+    assert sessions_of(spark, table) == expected
+
+    write_slice(spark, src, 2, [play("v", 86300, "e", 95002), play("v", 87500, "f", 95002), play("v", 88700, "f", 95002), play("w", 1, "d", 95003)])
+    run()
+    expected = [expected[0], session("v", 86300, 90000, 5, 3), session("w", 1, 1, 1, 1)]
+    assert sessions_of(spark, table) == expected
+
+    # The stream stopped after writing the last batch and runs it again.
+    again = spark.read.schema(schemas.RAW_PLAYS).parquet(f"{src}/slice=0002")
+    P._publish_sessions(f"{table}/plays", f"{table}/sessions", 1200)(again, 2)
+    assert sessions_of(spark, table) == expected
+    write_slice(spark, src, 3, [play("u", 3201, "a", 95004), play("w", 1201, "d", 95004)])
+    run()
+    assert sessions_of(spark, table) == [expected[0], session("u", 3201, 3201, 1, 1), expected[1], session("w", 1, 1201, 2, 1)]
 
 
 def test_older_change_arriving_later_is_ignored(spark, tmp_path):
