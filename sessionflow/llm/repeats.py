@@ -38,9 +38,10 @@ GRAM_BYTES = 200
 _SLAB = 1 << 20
 # Bytes of segments that are indexed together.
 _INDEXED = 1 << 20
-# Different segments of one anchor that are indexed; more are counted window by
-# window, so that a passage with very many surroundings spreads over many tasks.
-_INDEXED_KINDS = 500
+# Most bytes of one anchor's segments that are indexed, for which a task needs about
+# a quarter of a GB. Beyond that they are counted window by window, so that a
+# passage with very many surroundings spreads over many tasks.
+_CROWDED = 1 << 21
 _PARTS = 64
 
 _RANDOM = np.random.default_rng(400)
@@ -265,17 +266,18 @@ def repeated_spans(docs: DataFrame, least: int = LEAST_BYTES, gram: int = GRAM_B
     the byte ranges ``(start, end)`` that they cover, which may overlap."""
     documents = texts(docs)
     scratch = Scratch(docs.sparkSession, "repeats")
-    every = scratch.keep(_scan(documents, least, gram))
+    every, path = scratch.write(_scan(documents, least, gram))
     anchors = every.groupBy("anchor").agg(F.count(F.lit(1)).alias("times"), F.max("again").alias("twice")).where("times > 1 OR twice")
     segments = scratch.keep(every.join(anchors.select("anchor"), "anchor"))
+    scratch.drop(path)
 
     kinds = segments.groupBy(*_SEGMENT).agg(
         F.count(F.lit(1)).alias("copies"), F.min(F.struct(ID, "text_key", "start")).alias("at"), F.max("again").alias("again")
     )
-    sizes = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds"))
+    sizes = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds"), F.sum(F.col("windows") + (least - 1)).alias("bytes"))
     kinds = scratch.keep(kinds.join(sizes, "anchor"))
 
-    crowded = (F.col("kinds") > _INDEXED_KINDS).alias("crowded")
+    crowded = ((F.col("kinds") > 1) & (F.col("bytes") > _CROWDED)).alias("crowded")
     asked = kinds.where("kinds > 1 OR (again AND copies = 1)")
     asked = asked.select(f"at.{ID}", "at.text_key", F.struct(*_SEGMENT, F.col("at.start").alias("start"), crowded).alias("ask"))
     asked = asked.groupBy(ID, "text_key").agg(F.collect_list("ask").alias("asks"))

@@ -30,9 +30,9 @@ def say(rng, size):
     return "".join(rng.choices("abcdefghij klmnop", k=size))
 
 
-@pytest.mark.parametrize("most_kinds", [500, 5])
-def test_passages_around_the_least_length(spark, monkeypatch, most_kinds):
-    monkeypatch.setattr(repeats, "_INDEXED_KINDS", most_kinds)
+@pytest.mark.parametrize("crowded", [1 << 21, 2000])
+def test_passages_around_the_least_length(spark, monkeypatch, crowded):
+    monkeypatch.setattr(repeats, "_CROWDED", crowded)
     rng = random.Random(5)
     rows = []
     for size in (399, 400, 401, 900):
@@ -52,7 +52,7 @@ def test_passages_around_the_least_length(spark, monkeypatch, most_kinds):
 def test_one_notice_in_many_surroundings_is_spread(spark, monkeypatch):
     """A notice one byte too short to count stands in many different texts, and
     no task indexes more than a few of them."""
-    monkeypatch.setattr(repeats, "_INDEXED_KINDS", 50)
+    monkeypatch.setattr(repeats, "_CROWDED", 25_000)
     rng = random.Random(6)
     notice = say(rng, 399)
     rows = [(i, say(rng, 150) + chr(65 + i % 26) + notice + chr(97 + i // 26 % 26) + say(rng, 150), None) for i in range(2000)]
