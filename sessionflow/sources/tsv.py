@@ -91,6 +91,14 @@ def read_tsv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return _unescape(spark.read.schema(schema).options(**_READ).csv(path))
 
 
+def has_quoted_breaks(spark: SparkSession, path: str, quote: str) -> bool:
+    """Whether a quoted value may run over a line's end: the first line of such a
+    value has an odd number of quotes. The lines are read by many tasks."""
+    lines = spark.read.text(path)
+    quotes = F.length("value") - F.length(F.replace("value", F.lit(quote)))
+    return not lines.where(quotes % 2 == 1).isEmpty()
+
+
 def read_raw_tsv(spark: SparkSession, path: str, columns: list[str], quote: str | None = '"') -> DataFrame:
     """Read an external tab-separated export with a header as text columns.
 
@@ -100,10 +108,14 @@ def read_raw_tsv(spark: SparkSession, path: str, columns: list[str], quote: str
 
     ``quote=None`` turns quoting off, so that an unbalanced quote inside a name
     does not swallow the following fields.
+
+    A file whose values may hold line breaks is read by a single task. The lines
+    are therefore looked through first, and files without such values are split.
     """
+    whole_files = quote is not None and has_quoted_breaks(spark, path, quote)
     reader = spark.read.option("sep", "\t").option("header", "true").option("enforceSchema", "false").option("encoding", "UTF-8")
     reader = reader.option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-    reader = reader.option("quote", quote or "").option("escape", quote or "\0").option("multiLine", str(quote is not None).lower())
+    reader = reader.option("quote", quote or "").option("escape", quote or "\0").option("multiLine", str(whole_files).lower())
     found = reader.csv(path)
     missing = [c for c in columns if c not in found.columns]
     if missing:

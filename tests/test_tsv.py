@@ -48,3 +48,26 @@ def test_raw_export_is_read_by_header_names(spark, tmp_path):
     ]
     with pytest.raises(ValueError, match="country"):
         read_raw_tsv(spark, str(path), ["userid", "country"])
+
+
+def test_a_file_without_quoted_breaks_is_split(spark, tmp_path):
+    from sessionflow.sources.tsv import read_raw_tsv
+
+    # Made-up names; some are quoted because they hold a tab or a quote.
+    names = ["plain", '"with\ttab"', '"a ""quoted"" word"', ""]
+    lines = [f"u{i}\t{names[i % 4]}" for i in range(20_000)]
+    expected = [(f"u{i}", ["plain", "with\ttab", 'a "quoted" word', None][i % 4]) for i in range(20_000)]
+    split, whole = tmp_path / "split.tsv", tmp_path / "whole.tsv"
+    split.write_text("\n".join(["userid\tname", *lines]) + "\n", encoding="utf-8")
+    whole.write_text("\n".join(["userid\tname", *lines, 'last\t"two\nlines"']) + "\n", encoding="utf-8")
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+    try:
+        found = read_raw_tsv(spark, str(split), ["userid", "name"])
+        assert found.rdd.getNumPartitions() > 3
+        assert sorted(map(tuple, found.collect()), key=str) == sorted(expected, key=str)
+        found = read_raw_tsv(spark, str(whole), ["userid", "name"])
+        assert found.rdd.getNumPartitions() == 1
+        assert sorted(map(tuple, found.collect()), key=str) == sorted([*expected, ("last", "two\nlines")], key=str)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
