@@ -97,3 +97,27 @@ def profile_history(changes: DataFrame, **skew) -> DataFrame:
         F.col("next_updated_at").alias("valid_to"),
         (F.col("next_change_id").isNull() & (F.col("op") == "upsert")).alias("is_current"),
     )
+
+
+def shared_profiles(listeners: DataFrame, columns: list[str]) -> DataFrame:
+    """One row per listener: each value that all its rows share, null where they differ."""
+    shared = [
+        F.when((F.count(c) == F.count(F.lit(1))) & (F.min(c) == F.max(c)), F.min(c)).alias(c) for c in columns
+    ]
+    return listeners.groupBy("userid").agg(*shared)
+
+
+def profile_versions(listeners: DataFrame, changes: DataFrame, columns: list[str]) -> DataFrame:
+    """Every version of every profile with the time in which it was valid.
+
+    A listener's raw profile holds until its first change (``valid_from`` and
+    ``change_id`` null); a deletion leaves a version without values.
+    """
+    captured = profile_history(changes).select(
+        "userid", "valid_from", "valid_to", "change_id", *[F.when(F.col("op") != "delete", F.col(c)).alias(c) for c in columns]
+    )
+    first = changes.groupBy("userid").agg(F.min("updated_at").alias("valid_to"))
+    raw = shared_profiles(listeners, columns).join(first, "userid", "left").select(
+        "userid", F.lit(None).cast("timestamp").alias("valid_from"), "valid_to", F.lit(None).cast("long").alias("change_id"), *columns
+    )
+    return raw.unionByName(captured)

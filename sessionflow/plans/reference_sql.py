@@ -214,7 +214,8 @@ VALIDATE_TOP_SONGS = _flagship() + """SELECT table_name, rule, column_name, seve
 UNPARSABLE_TIMESTAMPS = f"""SELECT "timestamp" AS raw_value, count(*)::BIGINT AS rows FROM plays
 WHERE "timestamp" IS NOT NULL AND ({_parse('"timestamp"')}) IS NULL GROUP BY ALL"""
 
-_TRIAGED = f"""t AS (SELECT *, {_parse('"timestamp"')} AS st FROM plays), triaged AS (
+def _triaged(source: str = "plays") -> str:
+    return f"""t AS (SELECT *, {_parse('"timestamp"')} AS st FROM {source}), triaged AS (
   SELECT *, CASE WHEN userid IS NULL THEN 'null_user'
                  WHEN st IS NULL THEN 'bad_timestamp'
                  WHEN st < TIMESTAMP '2000-01-01 00:00:00' OR st > TIMESTAMP '2030-01-01 00:00:00' THEN 'out_of_range'
@@ -222,6 +223,9 @@ _TRIAGED = f"""t AS (SELECT *, {_parse('"timestamp"')} AS st FROM plays), triage
                  WHEN NOT {_SINGLE_LINE.format(c='traid')} THEN 'bad_track_id'
                  WHEN traname IS NULL OR length(traname) < 1 OR length(traname) > 500 THEN 'bad_track_name'
             END AS reason FROM t)"""
+
+
+_TRIAGED = _triaged()
 QUARANTINE_BAD_PLAYS = f"""WITH {_TRIAGED}
 SELECT userid, "timestamp", artid, artname, traid, traname, received_at, reason FROM triaged WHERE reason IS NOT NULL"""
 
@@ -455,3 +459,61 @@ SELECT userid, (SELECT count(*) FROM listeners r WHERE trim(r.userid, ' ') = d.u
        (SELECT count(*) FROM plays r WHERE trim(r.userid, ' ') = d.userid)::BIGINT AS plays,
        (SELECT count(*) FROM late_plays r WHERE trim(r.userid, ' ') = d.userid)::BIGINT AS late_plays
 FROM latest d WHERE op = 'delete'"""
+
+_BOTH = "(SELECT * FROM plays UNION ALL SELECT * FROM late_plays)"
+
+BUILD_PLAY_FACT_TABLE = f"""WITH {_triaged(_BOTH)}, facts AS (
+  SELECT userid, st AS start_time, artid, artname, traid, traname, min(received_at) AS received_at
+  FROM triaged WHERE reason IS NULL GROUP BY ALL
+), changes AS (SELECT DISTINCT * FROM profile_updates), dated AS (
+  SELECT f.userid, f.start_time, max(struct_pack(u := c.updated_at, i := c.change_id)).i AS change_id
+  FROM (SELECT DISTINCT userid, start_time FROM facts) f JOIN changes c ON c.userid = f.userid AND c.updated_at <= f.start_time
+  GROUP BY ALL
+), raw AS (
+  SELECT userid, CASE WHEN count(DISTINCT gender) = 1 AND count(gender) = count(*) THEN min(gender) END AS gender,
+         CASE WHEN count(DISTINCT age) = 1 AND count(age) = count(*) THEN min(age) END AS age,
+         CASE WHEN count(DISTINCT country) = 1 AND count(country) = count(*) THEN min(country) END AS country
+  FROM listeners GROUP BY userid
+)
+SELECT f.*, d.change_id,
+       CASE WHEN d.change_id IS NULL THEN r.gender WHEN c.op <> 'delete' THEN c.gender END AS gender,
+       CASE WHEN d.change_id IS NULL THEN r.age WHEN c.op <> 'delete' THEN c.age END AS age,
+       CASE WHEN d.change_id IS NULL THEN r.country WHEN c.op <> 'delete' THEN c.country END AS country
+FROM facts f LEFT JOIN dated d USING (userid, start_time) LEFT JOIN changes c ON c.change_id = d.change_id
+LEFT JOIN raw r ON r.userid = f.userid"""
+
+MONTHLY_ARTIST_PAYOUTS = f"""WITH {_triaged(_BOTH)}, once AS (
+  SELECT userid, st, artid, artname, traid, traname, min(received_at) AS received_at FROM triaged
+  WHERE reason IS NULL OR reason NOT IN ('null_user', 'bad_timestamp', 'out_of_range') GROUP BY ALL
+), dated AS (
+  SELECT date_trunc('month', st)::DATE AS month, userid, artname,
+         received_at < date_trunc('month', st) + INTERVAL 1 MONTH AS in_time FROM once
+), units AS (
+  SELECT *, 1.0::DOUBLE / count(*) OVER (PARTITION BY month, userid) AS unit,
+         CASE WHEN in_time THEN 1.0::DOUBLE / count(*) FILTER (WHERE in_time) OVER (PARTITION BY month, userid) ELSE 0 END AS first_unit
+  FROM dated
+)
+SELECT month, artname, count(*)::BIGINT AS plays, count(DISTINCT userid)::BIGINT AS listeners,
+       sum(first_unit)::DOUBLE AS first_units, sum(unit)::DOUBLE AS units FROM units GROUP BY month, artname"""
+
+MONITOR_PLAY_ARRIVALS = f"""WITH {_TRIAGED}, numbered AS (
+  SELECT *, received_at::DATE AS arrival_date,
+         row_number() OVER (PARTITION BY userid, "timestamp", artid, artname, traid, traname ORDER BY received_at) AS copy
+  FROM triaged
+), counted AS (
+  SELECT arrival_date, count(*)::BIGINT AS plays, count(reason)::BIGINT AS rejected, count(*) FILTER (WHERE copy > 1)::BIGINT AS resent,
+         count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(st) > 86400000000)::BIGINT AS late
+  FROM numbered GROUP BY arrival_date
+), days AS (
+  SELECT unnest(generate_series(min(arrival_date), max(arrival_date), INTERVAL 1 DAY))::DATE AS arrival_date FROM counted
+), daily AS (
+  SELECT arrival_date, coalesce(plays, 0) AS plays, coalesce(rejected, 0) AS rejected, coalesce(resent, 0) AS resent,
+         coalesce(late, 0) AS late FROM days LEFT JOIN counted USING (arrival_date)
+), based AS (
+  SELECT d.arrival_date, median(b.plays)::DOUBLE AS usual_plays, sum(b.plays) AS base_plays, sum(b.rejected) AS base_rejected
+  FROM daily d JOIN daily b ON b.arrival_date BETWEEN d.arrival_date - 28 AND d.arrival_date - 1
+  GROUP BY d.arrival_date HAVING count(*) = 28
+)
+SELECT arrival_date, plays, rejected, resent, late, usual_plays, plays < usual_plays / 2 AS low_volume,
+       CASE WHEN plays > 0 AND base_plays > 0 THEN rejected * base_plays > 2 * base_rejected * plays END AS high_rejects
+FROM daily LEFT JOIN based USING (arrival_date)"""

@@ -131,6 +131,18 @@ def test_next_track_model_reports_held_out_hit_rates(spark, data_root):
     assert 0 <= row.hit_at_1 <= row.hit_at_10 <= 1
 
 
+def test_next_track_depends_on_more_than_the_last_track(spark, tmp_path):
+    # Made-up sessions: what follows "x" is decided by the track before it.
+    rows = []
+    for i in range(60):
+        first, last = ("a", "1") if i % 2 else ("b", "2")
+        rows += [(f"u{i}", f"2021-03-01T10:0{j}:00Z", None, "artist", t, t, None) for j, t in enumerate((first, "x", last))]
+    spark.createDataFrame(rows, schemas.RAW_PLAYS).write.parquet(str(tmp_path / "plays.parquet"))
+    row = models.next_track_model(spark, str(tmp_path)).collect()[0]
+    assert row.held_out_transitions > 0 and row.hit_at_1 == 1.0 and row.fallback_share == 0.0
+    assert models.next_track_model(spark, str(tmp_path), depth=1).collect()[0].hit_at_1 < 0.9
+
+
 def test_taste_clusters_find_planted_groups(spark, tmp_path):
     # Made-up listeners in two groups that share no artist.
     rows = [(f"{group}{i}", None, None, f"{group} artist {j}", None, None, None) for group in "ab" for i in range(12) for j in range(4) for _ in range(i + 1)]

@@ -3,7 +3,21 @@ tables (nulls, repeats, repeated keys) and on the smallest scale."""
 
 import pytest
 
-from sessionflow.plans import charts, deliveries, erasure, flagship, graphs, jobs, profiles, quality_reports, session_reports, song_reports
+from sessionflow.plans import (
+    charts,
+    deliveries,
+    erasure,
+    fact_table,
+    flagship,
+    graphs,
+    jobs,
+    monitoring,
+    payouts,
+    profiles,
+    quality_reports,
+    session_reports,
+    song_reports,
+)
 from sessionflow.plans import reference_sql as R
 from tests.helpers import bag, duck_rows
 
@@ -60,6 +74,9 @@ CASES = {
     "weekly_song_chart": (charts.weekly_song_chart, R.WEEKLY_SONG_CHART),
     "listener_year_review": (charts.listener_year_review, R.LISTENER_YEAR_REVIEW),
     "erase_deleted_listeners": (erasure.erase_deleted_listeners, R.ERASE_DELETED_LISTENERS),
+    "build_play_fact_table": (fact_table.build_play_fact_table, R.BUILD_PLAY_FACT_TABLE),
+    "monthly_artist_payouts": (payouts.monthly_artist_payouts, R.MONTHLY_ARTIST_PAYOUTS),
+    "monitor_play_arrivals": (monitoring.monitor_play_arrivals, R.MONITOR_PLAY_ARRIVALS),
     "track_transitions": (graphs.track_transitions, R.TRACK_TRANSITIONS),
     "stage_top_session_plays": (jobs.stage_top_session_plays, R.STAGE_TOP_SESSION_PLAYS),
     "staged_roundtrip_session_plays": (jobs.staged_roundtrip_session_plays, R.STAGED_ROUNDTRIP_SESSION_PLAYS),
