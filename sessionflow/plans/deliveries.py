@@ -19,7 +19,8 @@ from sessionflow.operators import sessions as S
 from sessionflow.operators import songs
 from sessionflow.plans import flagship
 from sessionflow.session import use_utc, job_path
-from sessionflow.sources import store, tables
+from sessionflow.sources import buckets, store, tables
+from sessionflow.sources.scratch import Scratch
 from sessionflow.sources.tsv import read_tsv, write_tsv
 
 LATE_DELIVERY = "late_plays"
@@ -101,29 +102,36 @@ def session_table(labelled: DataFrame) -> DataFrame:
     ).select("session_id", "user_id", "first_start", "last_start", "plays", "tracks_count")
 
 
-def resessionize_after_late_plays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recompute the sessions of listeners touched by the late delivery.
+def _same_listener(rows: DataFrame, listeners: DataFrame, how: str) -> DataFrame:
+    return rows.join(listeners, rows["user_id"].eqNullSafe(listeners["user_id"]), how)
+
+
+def replace_sessions(spark: SparkSession, plays: DataFrame, new: DataFrame, table_dir: str) -> DataFrame:
+    """Bring the stored session table up to date with the plays that are ``new``
+    beside the log ``plays``; return the sessions of the listeners who have any.
 
-    The stored session table is replaced by a new snapshot in which only the
-    touched listeners' sessions change. Returns the touched listeners' sessions.
+    The table is bucketed by listener, so only the buckets of these listeners are
+    rewritten. The first run stores the sessions of everybody.
     """
-    use_utc(spark)
-    plays = tables.read_plays(spark, data_dir)
-    new = _new_late_rows(spark, data_dir)
-    touched = new.where(F.col("traid").isNotNull()).select(F.col("userid").alias("user_id")).distinct()
-    merged = plays.select(*D.PLAY_COLUMNS).unionByName(new)
-    typed = prepare.normalize_plays(merged)
-    mine = typed.join(touched, typed["user_id"].eqNullSafe(touched["user_id"]), "left_semi")
-    fresh = session_table(S.sessionize(mine))
+    touched = Scratch(spark, "touched-listeners").keep(new.where(F.col("traid").isNotNull()).select(F.col("userid").alias("user_id")).distinct())
+    typed = prepare.normalize_plays(plays.select(*D.PLAY_COLUMNS).unionByName(new))
+    if buckets.exists(spark, table_dir):
+        fresh = session_table(S.sessionize(_same_listener(typed, touched, "left_semi")))
+        change = lambda stored: _same_listener(stored, touched, "left_anti").unionByName(fresh)
+        buckets.update(spark, table_dir, schemas.SESSION_TABLE, "user_id", touched, change)
+    else:
+        # There are at most as many sessions as plays.
+        buckets.create(spark, session_table(S.sessionize(typed)), table_dir, "user_id", buckets.buckets_for(plays.count()))
+    stored = buckets.read_keys(spark, table_dir, schemas.SESSION_TABLE, "user_id", touched)
+    return _same_listener(stored, touched, "left_semi")
+
 
+def resessionize_after_late_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recompute the sessions of listeners touched by the late delivery and replace
+    them in the stored session table; return them."""
+    use_utc(spark)
     table_dir = job_path(spark, data_dir, "tables", "sessions_by_listener")
-    old = store.read_snapshot(spark, table_dir, schemas.SESSION_TABLE)
-    if not store.has_part(spark, table_dir, store.SNAPSHOT):
-        old = session_table(S.sessionize(prepare.normalize_plays(plays)))
-    kept = old.join(touched, old["user_id"].eqNullSafe(touched["user_id"]), "left_anti")
-    path = store.write_snapshot(kept.unionByName(fresh), table_dir)
-    snap = spark.read.schema(schemas.SESSION_TABLE).parquet(path)
-    return snap.join(touched, snap["user_id"].eqNullSafe(touched["user_id"]), "left_semi")
+    return replace_sessions(spark, tables.read_plays(spark, data_dir), _new_late_rows(spark, data_dir), table_dir)
 
 
 def incremental_song_play_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,25 +6,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sessionflow.operators import profiles as P
 from sessionflow.session import job_path
-from sessionflow.sources import store, tables
+from sessionflow.sources import buckets, store, tables
 
 
 def stored_profiles(spark: SparkSession, table_dir: str) -> DataFrame:
     """The current profiles of a stored table."""
-    return P.current_profiles(store.read_snapshot(spark, table_dir, P.STATE_SCHEMA))
+    return P.current_profiles(buckets.read(spark, table_dir, P.STATE_SCHEMA))
 
 
 def merge_profile_changes(spark: SparkSession, base_profiles: DataFrame, changes: DataFrame, table_dir: str) -> DataFrame:
     """Merge a batch of changes into the stored profile table; return its profiles.
 
-    The table starts as the distinct raw profiles. Each merge commits a new
-    snapshot. Batches may come in any order, and a rerun changes nothing.
+    The table starts as the distinct raw profiles and is bucketed by listener, so a
+    merge rewrites only the buckets of the listeners in the batch. Batches may come in
+    any order, and a rerun changes nothing.
     """
-    if store.has_part(spark, table_dir, store.SNAPSHOT):
-        current = store.read_snapshot(spark, table_dir, P.STATE_SCHEMA)
+    merged = lambda stored: P.merge_changes(stored, changes)
+    if buckets.exists(spark, table_dir):
+        buckets.update(spark, table_dir, P.STATE_SCHEMA, "userid", changes, merged)
     else:
-        current = P.initial_state(base_profiles)
-    store.write_snapshot(P.merge_changes(current, changes), table_dir)
+        size = buckets.buckets_for(base_profiles.count())
+        buckets.create(spark, merged(P.initial_state(base_profiles)), table_dir, "userid", size)
     return stored_profiles(spark, table_dir)
 
 

@@ -27,14 +27,16 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def _children(spark: SparkSession, path: str) -> list[str]:
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``, sorted (none when it does not exist)."""
     fs, hpath = _fs(spark, path)
     if not fs.exists(hpath):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
 
 
-def _committed(spark: SparkSession, path: str) -> bool:
+def is_committed(spark: SparkSession, path: str) -> bool:
+    """Whether the write of the folder ``path`` has finished."""
     fs, hpath = _fs(spark, path.rstrip("/") + "/_SUCCESS")
     return fs.exists(hpath)
 
@@ -42,23 +44,28 @@ def _committed(spark: SparkSession, path: str) -> bool:
 def part_attempts(spark: SparkSession, table_dir: str, part: str) -> list[str]:
     """Committed attempt folders of one part, oldest first."""
     base = f"{table_dir.rstrip('/')}/{part}"
-    return [f"{base}/{a}" for a in _children(spark, base) if _committed(spark, f"{base}/{a}")]
+    return [f"{base}/{a}" for a in subfolders(spark, base) if is_committed(spark, f"{base}/{a}")]
 
 
 def committed_parts(spark: SparkSession, table_dir: str) -> dict[str, str]:
     """Newest committed attempt folder of every part of a stored table."""
     out = {}
-    for part in _children(spark, table_dir):
+    for part in subfolders(spark, table_dir):
         attempts = part_attempts(spark, table_dir, part)
         if attempts:
             out[part] = attempts[-1]
     return out
 
 
+def new_version() -> str:
+    """A folder name of its own that sorts by time."""
+    stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{stamp}-{uuid.uuid4().hex[:8]}"
+
+
 def write_part(df: DataFrame, table_dir: str, part: str) -> str:
     """Write ``df`` as a new attempt of ``part`` and return its folder."""
-    stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    path = f"{table_dir.rstrip('/')}/{part}/{stamp}-{uuid.uuid4().hex[:8]}"
+    path = f"{table_dir.rstrip('/')}/{part}/{new_version()}"
     df.write.mode("errorifexists").parquet(path)
     return path
 
