@@ -23,18 +23,24 @@ _STEP = 4096
 def split_hot_keys(df: DataFrame, key: str, seconds: Column, hot_rows: int, chunk_rows: int) -> tuple[DataFrame, DataFrame | None]:
     """The rows of ordinary keys, and those of keys with more than ``hot_rows``
     rows with a number ``_chunk`` that grows with ``seconds``; None where there
-    are no such keys. Rows without a time come with the first chunk."""
-    scratch = Scratch(df.sparkSession, "hot-keys")
+    are no such keys. Rows without a time come with the first chunk.
+
+    The hot keys are listed by the driver: each has more than ``hot_rows`` rows, so
+    there are at most ``rows / hot_rows`` of them.
+    """
+    spark = df.sparkSession
     counts = df.groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("_n"))
-    hot = scratch.keep(counts.where(F.col("_n") > hot_rows).select("_key"))
-    if hot.isEmpty():
+    listed = counts.where(F.col("_n") > hot_rows).select("_key")
+    keys = listed.collect()
+    if not keys:
         return df, None
+    hot = F.broadcast(spark.createDataFrame(keys, listed.schema))
     known = df[key].eqNullSafe(hot["_key"])
     mine = df.join(hot, known, "left_semi").withColumn("_hour", F.coalesce(F.floor(seconds / _HOUR), F.lit(-(1 << 40))))
     before = Window.partitionBy("_key").orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
     hours = mine.groupBy(F.col(key).alias("_key"), "_hour").agg(F.count(F.lit(1)).alias("_n"))
     number = F.floor(F.coalesce(F.sum("_n").over(before), F.lit(0)) / chunk_rows)
-    chunks = scratch.keep(hours.select("_key", F.col("_hour").alias("_at"), number.alias("_number"), (F.col("_n") > chunk_rows).alias("_full")))
+    chunks = Scratch(spark, "hot-keys").keep(hours.select("_key", F.col("_hour").alias("_at"), number.alias("_number"), (F.col("_n") > chunk_rows).alias("_full")))
     second = F.when(F.col("_full") & seconds.isNotNull(), seconds - F.col("_hour") * _HOUR + 1).otherwise(0)
     chunked = mine.join(chunks, mine[key].eqNullSafe(chunks["_key"]) & (F.col("_hour") == F.col("_at")))
     return df.join(hot, known, "left_anti"), chunked.select(*df.columns, (F.col("_number") * _STEP + second).alias("_chunk"))

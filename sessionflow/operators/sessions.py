@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from sessionflow.functions.time import epoch_seconds
 from sessionflow.operators.hot_keys import split_hot_keys
 from sessionflow.operators.positions import with_position
-from sessionflow.sources.scratch import Scratch
+from sessionflow.sources.scratch import held
 
 DEFAULT_GAP_SECONDS = 1200
 # A listener with more plays than this is cut into time chunks.
@@ -240,8 +240,12 @@ def longest_session_plays(plays: DataFrame, n: int = 50, gap_seconds: int = DEFA
         F.max("start_time").alias("last_start"),
         F.min(F.struct("track_id", "track_name")).alias("one"),
     )
-    chosen = Scratch(plays.sparkSession, "longest-sessions").keep(top_sessions(spans, n))
+    chosen = held(top_sessions(spans, n))
     listed = F.broadcast(chosen.where(F.col("first_start").isNotNull()).withColumnRenamed("user_id", "_owner"))
+    # The scan skips other listeners' plays before their times are parsed.
+    owners = {row.user_id for row in chosen.select("user_id").collect()}
+    theirs = F.col("user_id").isin(*(owners - {None}))
+    plays = plays.where(theirs | F.col("user_id").isNull() if None in owners else theirs)
     within = plays["user_id"].eqNullSafe(listed["_owner"]) & plays["start_time"].between(listed["first_start"], listed["last_start"])
     columns = ["session_id", "user_id", "start_time", "track_id", "track_name", "tracks_count"]
     untimed = chosen.where(F.col("first_start").isNull()).select("session_id", "user_id", F.col("first_start").alias("start_time"), "one.*", "tracks_count")

@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sessionflow.session import work_path
 
-
 # Folders made by this process and not yet removed, one list per open `removed_after`.
 _made: list[list[tuple[SparkSession, str]]] = []
 
@@ -43,6 +42,12 @@ def removed_after() -> Iterator[None]:
             _remove(spark, path)
 
 
+def held(df: DataFrame) -> DataFrame:
+    """The rows of ``df``, computed once and held by the driver. Only for tables with a
+    small bound on their rows, such as the first ``n`` of an order."""
+    return df.sparkSession.createDataFrame(df.toArrow(), df.schema)
+
+
 class Scratch:
     """Intermediate tables of one job, each in a new folder of its own."""
 

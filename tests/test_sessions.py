@@ -152,3 +152,12 @@ def test_sessions_do_not_depend_on_row_order_or_partitions(spark, data_root):
     shuffled = plays.orderBy(F.rand(seed=3)).repartition(11)
     b = S.sessionize(shuffled, hot_rows=500, chunk_rows=100).collect()
     assert bag(a) == bag(b)
+
+
+def test_longest_sessions_of_no_plays_and_of_the_missing_listener(spark):
+    schema = "user_id string, start_time timestamp, track_id string, track_name string"
+    assert S.longest_session_plays(spark.createDataFrame([], schema)).count() == 0
+    plays = spark.createDataFrame([(None, at(0), "a", "A"), (None, at(60), "b", "B"), ("u", at(0), "a", "A"), ("v", None, "c", None)], schema)
+    found = S.longest_session_plays(plays, 1).collect()
+    assert sorted((r.session_id, r.user_id, r.track_id, r.tracks_count) for r in found) == [("1", None, "a", 2), ("1", None, "b", 2)]
+    assert S.longest_session_plays(plays, 3).count() == 4
