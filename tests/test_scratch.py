@@ -5,6 +5,9 @@ import subprocess
 import sys
 from pathlib import Path
 
+import pyarrow.parquet as pq
+from pyspark.sql import functions as F
+
 from sessionflow.session import work_path
 from sessionflow.sources.scratch import Scratch, removed_after
 
@@ -29,3 +32,12 @@ def test_intermediate_tables_are_removed(spark, tmp_path):
         assert len(set(folder.glob("*")) - before) == 2
     assert spark.read.parquet(f"{tmp_path}/out").count() == 5 and outer.count() == 3
     assert [p.name.split("-")[0] for p in set(folder.glob("*")) - before] == ["kept"]
+
+
+def test_large_rows_are_stored_in_small_groups(spark):
+    rows = spark.range(0, 40, 1, 1).select("id", F.expr("transform(sequence(1, 500000), i -> xxhash64(id, i))").alias("numbers"))
+    stored, path = Scratch(spark, "large-rows").write(rows, large_rows=True)
+    (file,) = Path(path.removeprefix("file:")).glob("*.parquet")
+    meta = pq.ParquetFile(file).metadata
+    assert max(meta.row_group(i).num_rows for i in range(meta.num_row_groups)) <= 16
+    assert stored.agg(F.sum(F.size("numbers"))).collect()[0][0] == 40 * 500_000
