@@ -26,10 +26,10 @@ from sessionflow.streaming.common import batch_part, compact, latest_per_key, pa
 SONG_COUNT_SCHEMA = schemas.SONG_COUNTS
 
 
-def song_play_counts_stream(spark: SparkSession, source_dir: str, table_dir: str, checkpoint: str, trigger: dict | None = None):
+def song_play_counts_stream(spark: SparkSession, source_dir: str, table_dir: str, checkpoint: str, trigger: dict | None = None, files_per_batch: int = 1):
     """Running play counts per song; each batch commits the counts it changed."""
     counts = (
-        play_stream(spark, source_dir)
+        play_stream(spark, source_dir, files_per_batch)
         .where(F.col("traid").isNotNull())
         .groupBy(F.col("traid").alias("track_id"), F.col("traname").alias("track_name"))
         .agg(F.count(F.lit(1)).alias("plays"))
@@ -47,8 +47,8 @@ def current_song_play_counts(spark: SparkSession, table_dir: str) -> DataFrame:
     return latest_per_key(spark, table_dir, SONG_COUNT_SCHEMA, songs.SONG_KEYS)
 
 
-def stream_song_play_counts(spark: SparkSession, source_dir: str, work_dir: str) -> DataFrame:
-    run_available(song_play_counts_stream(spark, source_dir, f"{work_dir}/table", f"{work_dir}/checkpoint"))
+def stream_song_play_counts(spark: SparkSession, source_dir: str, work_dir: str, files_per_batch: int = 1) -> DataFrame:
+    run_available(song_play_counts_stream(spark, source_dir, f"{work_dir}/table", f"{work_dir}/checkpoint", files_per_batch=files_per_batch))
     return current_song_play_counts(spark, f"{work_dir}/table")
 
 
@@ -59,13 +59,13 @@ _DAILY_SCHEMA = T.StructType(
 )
 
 
-def stream_daily_active_listeners(spark: SparkSession, source_dir: str, work_dir: str) -> DataFrame:
+def stream_daily_active_listeners(spark: SparkSession, source_dir: str, work_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Running listeners and plays per UTC day.
 
     Distinct counts are not incremental, so the stream keeps exact per
     (day, listener) play counts; the daily figures are a cheap aggregate of them.
     """
-    s = play_stream(spark, source_dir)
+    s = play_stream(spark, source_dir, files_per_batch)
     per_user_day = (
         s.select("userid", parse_play_time("timestamp").alias("start"))
         .where(F.col("start").isNotNull())
@@ -98,9 +98,9 @@ _HOURLY_SCHEMA = T.StructType(
 )
 
 
-def stream_hourly_top_songs(spark: SparkSession, source_dir: str, work_dir: str) -> DataFrame:
+def stream_hourly_top_songs(spark: SparkSession, source_dir: str, work_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Per UTC hour of play time, the three most played songs."""
-    s = play_stream(spark, source_dir)
+    s = play_stream(spark, source_dir, files_per_batch)
     counts = (
         s.select(
             utc_hour_start(parse_play_time("timestamp")).alias("window_start"),
@@ -127,9 +127,9 @@ def stream_hourly_top_songs(spark: SparkSession, source_dir: str, work_dir: str)
 # Late-play alerts ----------------------------------------------------------
 
 
-def stream_late_play_alerts(spark: SparkSession, source_dir: str, work_dir: str, max_delay_seconds: int = 86400) -> DataFrame:
+def stream_late_play_alerts(spark: SparkSession, source_dir: str, work_dir: str, max_delay_seconds: int = 86400, files_per_batch: int = 1) -> DataFrame:
     """Plays that arrive more than a day after they started (stateless)."""
-    s = play_stream(spark, source_dir)
+    s = play_stream(spark, source_dir, files_per_batch)
     start = parse_play_time("timestamp")
     lag_us = F.unix_micros("received_at") - F.unix_micros(start)
     alerts = s.where(start.isNotNull() & (lag_us > F.lit(max_delay_seconds * 1_000_000))).select(
@@ -165,14 +165,14 @@ def _forward_new_plays(table_dir: str):
     return forward
 
 
-def stream_dedupe_plays(spark: SparkSession, source_dir: str, work_dir: str) -> DataFrame:
+def stream_dedupe_plays(spark: SparkSession, source_dir: str, work_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Forward each play once, at its first arrival, with the earliest arrival time.
 
     Plays arrive in the order of ``received_at``, so the first batch that holds
     a play holds its earliest arrival.
     """
     q = (
-        play_stream(spark, source_dir)
+        play_stream(spark, source_dir, files_per_batch)
         .writeStream.foreachBatch(_forward_new_plays(f"{work_dir}/plays"))
         .option("checkpointLocation", f"{work_dir}/checkpoint")
         .trigger(availableNow=True)
@@ -274,7 +274,7 @@ def _publish_sessions(plays_dir: str, sessions_dir: str, gap_seconds: int):
     return publish
 
 
-def sessions_stream(spark: SparkSession, source_dir: str, table_dir: str, checkpoint: str, gap_seconds: int = 1200, trigger: dict | None = None):
+def sessions_stream(spark: SparkSession, source_dir: str, table_dir: str, checkpoint: str, gap_seconds: int = 1200, trigger: dict | None = None, files_per_batch: int = 1):
     """Publish listening sessions while the play stream runs.
 
     After each batch the table holds the sessions of all plays so far. A play may
@@ -282,7 +282,7 @@ def sessions_stream(spark: SparkSession, source_dir: str, table_dir: str, checkp
     sessions that it joins, are replaced. Read them with :func:`current_sessions`.
     """
     return (
-        play_stream(spark, source_dir)
+        play_stream(spark, source_dir, files_per_batch)
         .writeStream.foreachBatch(_publish_sessions(f"{table_dir}/plays", f"{table_dir}/sessions", gap_seconds))
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
@@ -295,13 +295,13 @@ def current_sessions(spark: SparkSession, table_dir: str) -> DataFrame:
     return latest_per_key(spark, f"{table_dir}/sessions", SESSION_OUT, SESSION_KEY).where("plays > 0")
 
 
-def stream_sessionize_plays(spark: SparkSession, source_dir: str, work_dir: str) -> DataFrame:
+def stream_sessionize_plays(spark: SparkSession, source_dir: str, work_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Sessions of the play stream at a 20-minute gap, late plays included."""
-    run_available(sessions_stream(spark, source_dir, f"{work_dir}/table", f"{work_dir}/checkpoint"))
+    run_available(sessions_stream(spark, source_dir, f"{work_dir}/table", f"{work_dir}/checkpoint", files_per_batch=files_per_batch))
     return current_sessions(spark, f"{work_dir}/table")
 
 
-def stream_sessions_with_watermark(spark: SparkSession, source_dir: str, work_dir: str, delay: str = "1 hour") -> DataFrame:
+def stream_sessions_with_watermark(spark: SparkSession, source_dir: str, work_dir: str, delay: str = "1 hour", files_per_batch: int = 1) -> DataFrame:
     """Native session windows over play time with an event-time watermark.
 
     State stays small: a session whose end falls behind the watermark (the
@@ -311,7 +311,7 @@ def stream_sessions_with_watermark(spark: SparkSession, source_dir: str, work_di
     has a wrong clock; it would move the watermark past all real plays, so it is
     set aside in the table ``implausible`` and belongs to no session.
     """
-    received = play_stream(spark, source_dir)
+    received = play_stream(spark, source_dir, files_per_batch)
     ahead = parse_play_time("timestamp") > F.col("received_at") + F.expr(f"INTERVAL {delay}")
     aside = (
         received.where(ahead)
