@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from sessionflow import schemas
 from sessionflow.functions.time import epoch_seconds, parse_play_time, utc_date, utc_hour_start
 from sessionflow.operators import songs
-from sessionflow.operators.deliveries import PLAY_KEY, dedupe_plays, null_safe_on
+from sessionflow.operators.deliveries import new_plays
 from sessionflow.operators.topk import top_k_per_group
 from sessionflow.sources import store
 from sessionflow.sources.scratch import Scratch, removed_after
@@ -158,9 +158,8 @@ def _forward_new_plays(table_dir: str):
 
     def forward(batch: DataFrame, epoch_id: int) -> None:
         part = batch_part(epoch_id)
-        first = dedupe_plays(batch)
         forwarded = store.read_parts(batch.sparkSession, table_dir, schemas.RAW_PLAYS, exclude=(part,))
-        store.write_part(first.join(forwarded, null_safe_on(first, forwarded, PLAY_KEY), "left_anti"), table_dir, part)
+        store.write_part(new_plays(batch, forwarded), table_dir, part)
 
     return forward
 

@@ -6,6 +6,7 @@ import time
 from pyspark.sql import functions as F
 
 from sessionflow import schemas
+from sessionflow.operators.deliveries import new_plays
 from sessionflow.streaming import plays as P
 from sessionflow.streaming import profiles as PR
 from sessionflow.streaming.common import run_available
@@ -145,3 +146,21 @@ def test_watermark_sessions_drop_late_plays(spark, tmp_path):
         ("w", 1, 1, arrived(100100)),
         ("x", 1, 1, arrived(100050)),
     ]
+
+
+def test_dedupe_shuffles_forwarded_plays_as_digests_only(spark):
+    rows = [("u", "t", "a", "b", None, "x", arrived(9)), ("u", "t", "a", "b", "x", None, arrived(5)), ("u", "t", "ab", "", "x", None, arrived(2)), ("u", "t", "ab", "", "x", None, arrived(1))]
+    batch = spark.createDataFrame(rows, schemas.RAW_PLAYS)
+    forwarded = spark.createDataFrame([("u", "t", "a", "b", "x", None, arrived(0))], schemas.RAW_PLAYS)
+    found = new_plays(batch, forwarded)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(_digest") == plan.count("Exchange ") == 2
+    assert sorted((r.artid, r.received_at.astimezone(UTC)) for r in found.collect()) == [("a", arrived(9)), ("ab", arrived(1))]
+
+
+def test_a_batch_takes_the_given_number_of_files(spark, tmp_path):
+    src, work = str(tmp_path / "src"), str(tmp_path / "work")
+    for i in range(4):
+        write_slice(spark, src, i, [play("u", 0, "a", 9 - i)])
+    out = P.stream_dedupe_plays(spark, src, work, files_per_batch=4)
+    assert [r.received_at.astimezone(UTC) for r in out.collect()] == [arrived(6)]
