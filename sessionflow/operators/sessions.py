@@ -20,6 +20,8 @@ so the plays are shuffled once.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,9 +32,9 @@ from sessionflow.sources.scratch import held
 
 DEFAULT_GAP_SECONDS = 1200
 # A listener with more plays than this is cut into time chunks.
-DEFAULT_HOT_ROWS = 4_000_000
+DEFAULT_HOT_ROWS = 1_000_000
 # Target plays per chunk of a hot listener.
-DEFAULT_CHUNK_ROWS = 1_000_000
+DEFAULT_CHUNK_ROWS = 500_000
 
 ORDER_COLS = ("start_time", "track_id", "track_name")
 _KEYS = ["_u", "_un", "_chunk", "_sub"]
@@ -139,13 +141,27 @@ def _chunked_boundaries(base: DataFrame, columns: list[str], gaps: list[int], ke
     return out.select(*cols)
 
 
-def multi_gap_boundaries(
+def boundary_parts(
     plays: DataFrame,
     gaps: list[int],
     hot_rows: int = DEFAULT_HOT_ROWS,
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
     keep_prev_track: bool = False,
-) -> DataFrame:
+) -> list[DataFrame]:
+    """The boundaries of :func:`multi_gap_boundaries`, those of ordinary listeners
+    and, where there are any, those of hot ones apart.
+
+    A listener is wholly in one part. The first one is partitioned by listener, so
+    figures per session need no further shuffle if they are made part by part.
+    """
+    ordinary, hot = split_hot_keys(plays, "user_id", epoch_seconds("start_time"), hot_rows, chunk_rows)
+    plain = _plain_boundaries(ordinary, gaps, keep_prev_track)
+    if hot is None:
+        return [plain]
+    return [plain, _chunked_boundaries(_chunk_keys(hot, plays.columns), plays.columns, gaps, keep_prev_track)]
+
+
+def multi_gap_boundaries(plays: DataFrame, gaps: list[int], *skew, **options) -> DataFrame:
     """Session boundaries for several gaps from one sort of the plays.
 
     The predecessor does not depend on the gap, so one window carries an
@@ -154,11 +170,7 @@ def multi_gap_boundaries(
     Plays of ordinary listeners take one window per listener; plays of hot
     listeners, where there are any, take the chunked path.
     """
-    ordinary, hot = split_hot_keys(plays, "user_id", epoch_seconds("start_time"), hot_rows, chunk_rows)
-    plain = _plain_boundaries(ordinary, gaps, keep_prev_track)
-    if hot is None:
-        return plain
-    return plain.unionByName(_chunked_boundaries(_chunk_keys(hot, plays.columns), plays.columns, gaps, keep_prev_track))
+    return reduce(DataFrame.unionByName, boundary_parts(plays, gaps, *skew, **options))
 
 
 def session_boundaries(
@@ -233,14 +245,17 @@ def longest_session_plays(plays: DataFrame, n: int = 50, gap_seconds: int = DEFA
     and time, with the ``n`` chosen sessions broadcast. A play without a time is a
     session of its own and comes from the list itself.
     """
-    labelled = sessionize(plays, gap_seconds, **skew)
-    spans = labelled.groupBy("user_id", "session_id").agg(
-        F.count_distinct("track_id").alias("tracks_count"),
-        F.min("start_time").alias("first_start"),
-        F.max("start_time").alias("last_start"),
-        F.min(F.struct("track_id", "track_name")).alias("one"),
-    )
-    chosen = held(top_sessions(spans, n))
+    spans = [
+        part.groupBy("user_id", "session_seq").agg(
+            F.count_distinct("track_id").alias("tracks_count"),
+            F.min("start_time").alias("first_start"),
+            F.max("start_time").alias("last_start"),
+            F.min(F.struct("track_id", "track_name")).alias("one"),
+        )
+        for part in boundary_parts(plays, [gap_seconds], **skew)
+    ]
+    named = reduce(DataFrame.unionByName, spans).withColumn("session_id", session_key(F.col("user_id"), F.col("session_seq")))
+    chosen = held(top_sessions(named.drop("session_seq"), n))
     listed = F.broadcast(chosen.where(F.col("first_start").isNotNull()).withColumnRenamed("user_id", "_owner"))
     # The scan skips other listeners' plays before their times are parsed.
     owners = {row.user_id for row in chosen.select("user_id").collect()}

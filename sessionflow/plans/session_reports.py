@@ -7,6 +7,8 @@ than 20 minutes (1200 whole seconds) between play starts.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -146,19 +148,22 @@ def session_gap_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     One sort of the plays carries a session counter per gap; the per-session
     figures of all gaps then come from one aggregation over the plays stacked
     once per gap, grouped by listener first so no further shuffle is needed.
+    Listeners with very many plays are counted apart, by many tasks.
     """
-    gaps = list(GAP_CHOICES)
-    b = S.multi_gap_boundaries(_plays(spark, data_dir), gaps)
-    stacked = b.select(
-        "user_id",
-        "track_id",
-        F.explode(
-            F.array(*[F.struct(F.lit(g).cast("long").alias("gap"), F.col(f"session_seq_{g}").alias("seq")) for g in gaps])
-        ).alias("s"),
-    )
-    per_session = stacked.groupBy("user_id", F.col("s.gap").alias("gap_seconds"), F.col("s.seq").alias("seq")).agg(
+    return gap_figures(_plays(spark, data_dir), list(GAP_CHOICES))
+
+
+def _session_figures(boundaries: DataFrame, gaps: list[int]) -> DataFrame:
+    counters = [F.struct(F.lit(g).cast("long").alias("gap"), F.col(f"session_seq_{g}").alias("seq")) for g in gaps]
+    stacked = boundaries.select("user_id", "track_id", F.explode(F.array(*counters)).alias("s"))
+    return stacked.groupBy("user_id", F.col("s.gap").alias("gap_seconds"), F.col("s.seq").alias("seq")).agg(
         F.count(F.lit(1)).alias("n"), F.count_distinct("track_id").alias("t")
     )
+
+
+def gap_figures(plays: DataFrame, gaps: list[int], **skew) -> DataFrame:
+    """Per gap (two or more), the sessions of typed plays and their sizes."""
+    per_session = reduce(DataFrame.unionByName, [_session_figures(part, gaps) for part in S.boundary_parts(plays, gaps, **skew)])
     return per_session.groupBy("gap_seconds").agg(
         F.count(F.lit(1)).alias("sessions"),
         F.max("t").alias("max_tracks"),

@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from sessionflow import schemas
 from sessionflow.operators import sessions as S
 from sessionflow.operators import songs
+from sessionflow.operators.prepare import normalize_plays
+from sessionflow.plans.session_reports import gap_figures
+from sessionflow.sources.tables import read_play_keys
 from tests.helpers import at
 
 CHUNKED = {"hot_rows": 1, "chunk_rows": 1}
@@ -161,3 +164,13 @@ def test_longest_sessions_of_no_plays_and_of_the_missing_listener(spark):
     found = S.longest_session_plays(plays, 1).collect()
     assert sorted((r.session_id, r.user_id, r.track_id, r.tracks_count) for r in found) == [("1", None, "a", 2), ("1", None, "b", 2)]
     assert S.longest_session_plays(plays, 3).count() == 4
+
+
+def test_gap_figures_of_hot_listeners_equal_plain_ones(spark, data_root):
+    plays = normalize_plays(read_play_keys(spark, f"{data_root}/odd"))
+    plain, chunked = (sorted(map(tuple, gap_figures(plays, [300, 86400], **skew).collect())) for skew in ({}, {"hot_rows": 200, "chunk_rows": 50}))
+    assert plain == chunked
+
+
+def test_no_listener_is_sorted_whole_beyond_a_million_plays():
+    assert S.DEFAULT_CHUNK_ROWS <= S.DEFAULT_HOT_ROWS <= 1_000_000
