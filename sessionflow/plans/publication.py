@@ -66,15 +66,16 @@ def publish_plays(plays: DataFrame, listeners: DataFrame, plays_dir: str, profil
     people = scratch.keep(accepted.select("userid").distinct().join(known, "userid", "left"))
     public = coarser_profiles(people, fewest).withColumnsRenamed({"gender": "_gender", "country": "_country"})
     same = people["gender"].eqNullSafe(public["_gender"]) & people["country"].eqNullSafe(public["_country"])
+    pseudonym = _pseudonym(secrets.token_bytes(32))
     published = people.join(public, same).select(
-        F.col("userid").alias("_owner"),
-        _pseudonym(secrets.token_bytes(32))("userid").alias("listener"),
-        F.col("public_gender").alias("gender"),
-        F.col("public_country").alias("country"),
+        pseudonym("userid").alias("userid"), F.col("public_gender").alias("gender"), F.col("public_country").alias("country")
     )
-    write_tsv(published.select(F.col("listener").alias("userid"), "gender", "country"), profiles_dir)
-    mine = accepted.join(published.select("_owner", "listener"), F.col("userid") == F.col("_owner"))
-    write_tsv(mine.select(F.col("listener").alias("userid"), "timestamp", "artid", "artname", "traid", "traname"), plays_dir)
+    write_tsv(published, profiles_dir)
+    # Only profiles without gender and country can still be too rare, so fewer than
+    # ``fewest`` listeners are left out, and the plays need no shuffle.
+    left_out = people.join(public, same, "left_anti").select("userid")
+    mine = accepted.join(F.broadcast(left_out), "userid", "left_anti")
+    write_tsv(mine.select(pseudonym("userid").alias("userid"), "timestamp", "artid", "artname", "traid", "traname"), plays_dir)
 
 
 def publish_anonymous_dataset(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,8 @@ which the reader removes. Timestamps carry microseconds and an explicit
 offset.
 
 Files with quoted line breaks cannot be split by a reader, so a writer keeps
-the DataFrame's partitioning (many parts) unless one file is asked for.
+the DataFrame's partitioning and cuts long parts into several files, unless one
+file is asked for.
 """
 
 from __future__ import annotations
@@ -73,6 +74,10 @@ _READ = {
 }
 
 
+# Rows of a file at most; one task reads a whole file.
+FILE_ROWS = 500_000
+
+
 def write_tsv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Overwrite folder ``path`` with ``df`` as tab-separated text with a header.
 
@@ -80,7 +85,7 @@ def write_tsv(df: DataFrame, path: str, single_file: bool = False) -> None:
     results such as a report.
     """
     out = _escape(df.coalesce(1) if single_file else df)
-    out.write.mode("overwrite").options(**_WRITE).csv(path)
+    out.write.mode("overwrite").options(**_WRITE, maxRecordsPerFile=0 if single_file else FILE_ROWS).csv(path)
 
 
 def read_tsv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

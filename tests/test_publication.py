@@ -45,3 +45,17 @@ def test_no_plays_publish_nothing(spark, tmp_path):
     listeners = spark.createDataFrame([], schemas.RAW_LISTENERS)
     publication.publish_plays(plays, listeners, str(tmp_path / "plays"), str(tmp_path / "profiles"))
     assert publication.read_tsv(spark, str(tmp_path / "plays"), publication.PUBLIC_PLAYS).isEmpty()
+
+
+def test_plays_are_published_without_a_join_by_listener(spark, tmp_path, monkeypatch):
+    # Made-up listeners; the four of the last kind are too few to be published.
+    people = [(f"u{i}", "f" if i < 5 else None) for i in range(9)]
+    listeners = spark.createDataFrame([{"userid": u, "gender": g, "country": "Peru" if g else None} for u, g in people], schemas.RAW_LISTENERS)
+    plays = spark.createDataFrame([{"userid": u, "timestamp": "2021-05-01T00:00:00Z", "traid": "t", "traname": "n", "artname": "a"} for u, _ in people], schemas.RAW_PLAYS)
+    written, write = [], publication.write_tsv
+    monkeypatch.setattr(publication, "write_tsv", lambda df, path: (written.append(df), write(df, path)))
+    publication.publish_plays(plays, listeners, str(tmp_path / "plays"), str(tmp_path / "profiles"))
+    profiles, published = written
+    assert {r.userid for r in profiles.collect()} == {r.userid for r in published.collect()}
+    assert published.count() == 5
+    assert "Exchange hashpartitioning(userid" not in published._jdf.queryExecution().executedPlan().toString().split("BroadcastExchange")[0]

@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from sessionflow import schemas
+from sessionflow.sources import tsv
 from sessionflow.sources.tsv import read_tsv, write_tsv
 from tests.helpers import UTC
 
@@ -71,3 +72,12 @@ def test_a_file_without_quoted_breaks_is_split(spark, tmp_path):
         assert sorted(map(tuple, found.collect()), key=str) == sorted([*expected, ("last", "two\nlines")], key=str)
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
+
+
+def test_long_parts_are_cut_into_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tsv, "FILE_ROWS", 10)
+    rows = spark.range(0, 35, 1, 1).selectExpr("string(id) AS a")
+    for single, files in ((False, 4), (True, 1)):
+        write_tsv(rows, str(tmp_path / "t"), single_file=single)
+        assert len(list((tmp_path / "t").glob("part-*"))) == files
+        assert read_tsv(spark, str(tmp_path / "t"), rows.schema).count() == 35
