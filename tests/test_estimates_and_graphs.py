@@ -143,6 +143,14 @@ def test_next_track_depends_on_more_than_the_last_track(spark, tmp_path):
     assert models.next_track_model(spark, str(tmp_path), depth=1).collect()[0].hit_at_1 < 0.9
 
 
+def test_guesses_are_not_shuffled_with_the_plays(spark):
+    steps = spark.createDataFrame([("c", "b", "a", None)], "next string, prev_1 string, prev_2 string, prev_3 string")
+    plan = models.guess_next(steps, steps, 3, 10)._jdf.queryExecution()
+    text = spark._jvm.org.apache.spark.sql.api.python.PythonSQLUtils.explainString(plan, "formatted")
+    moved = [part for part in text.split("\n\n") if ") Exchange" in part.split("\n")[0]]
+    assert moved and not any("guesses_1" in part or "guesses_0" in part for part in moved)
+
+
 def test_taste_clusters_find_planted_groups(spark, tmp_path):
     # Made-up listeners in two groups that share no artist.
     rows = [(f"{group}{i}", None, None, f"{group} artist {j}", None, None, None) for group in "ab" for i in range(12) for j in range(4) for _ in range(i + 1)]
