@@ -113,7 +113,10 @@ def replace_sessions(spark: SparkSession, plays: DataFrame, new: DataFrame, tabl
     The table is bucketed by listener, so only the buckets of these listeners are
     rewritten. The first run stores the sessions of everybody.
     """
-    touched = Scratch(spark, "touched-listeners").keep(new.where(F.col("traid").isNotNull()).select(F.col("userid").alias("user_id")).distinct())
+    scratch = Scratch(spark, "touched-listeners")
+    # Finding the new plays takes the whole log; it is done once.
+    new = scratch.keep(new)
+    touched = scratch.keep(new.where(F.col("traid").isNotNull()).select(F.col("userid").alias("user_id")).distinct())
     typed = prepare.normalize_plays(plays.select(*D.PLAY_COLUMNS).unionByName(new))
     if buckets.exists(spark, table_dir):
         fresh = session_table(S.sessionize(_same_listener(typed, touched, "left_semi")))
