@@ -6,9 +6,7 @@ from pyspark.sql import functions as F
 from sessionflow import schemas
 from sessionflow.operators import sessions as S
 from sessionflow.operators import songs
-from sessionflow.operators.prepare import normalize_plays
 from sessionflow.plans.session_reports import gap_figures
-from sessionflow.sources.tables import read_play_keys
 from tests.helpers import at
 
 CHUNKED = {"hot_rows": 1, "chunk_rows": 1}
@@ -166,8 +164,14 @@ def test_longest_sessions_of_no_plays_and_of_the_missing_listener(spark):
     assert S.longest_session_plays(plays, 3).count() == 4
 
 
-def test_gap_figures_of_hot_listeners_equal_plain_ones(spark, data_root):
-    plays = normalize_plays(read_play_keys(spark, f"{data_root}/odd"))
+def test_gap_figures_of_hot_listeners_equal_plain_ones(spark):
+    # Made-up plays: most are of one listener, some have no time or no listener.
+    plays = spark.range(3000).selectExpr(
+        "CASE WHEN id % 5 < 3 THEN 'hot' WHEN id % 7 > 0 THEN 'u' || id % 11 END AS user_id",
+        "CASE WHEN id % 50 > 0 THEN timestamp_seconds(1600000000 + pmod(hash(id), 900000)) END AS start_time",
+        "'t' || pmod(hash(id, 1), 40) AS track_id",
+        "'n' AS track_name",
+    )
     plain, chunked = (sorted(map(tuple, gap_figures(plays, [300, 86400], **skew).collect())) for skew in ({}, {"hot_rows": 200, "chunk_rows": 50}))
     assert plain == chunked
 
