@@ -10,6 +10,8 @@ second.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +20,21 @@ from sessionflow.sources.scratch import Scratch
 _HOUR = 3600
 # Chunk numbers leave room for the seconds of an hour.
 _STEP = 4096
+# Rows of ordinary keys that one task sorts, about.
+TASK_ROWS = 500_000
+
+
+def _shuffle_tasks(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread(chunked: DataFrame, *keys: str) -> DataFrame:
+    """Deal the chunks of hot keys to all shuffle tasks.
+
+    The rows of one key compress to few bytes, so adaptive execution, which looks at
+    bytes, would put many chunks together again; it leaves a given number of tasks.
+    """
+    return chunked.repartition(_shuffle_tasks(chunked), *keys)
 
 
 def split_hot_keys(df: DataFrame, key: str, seconds: Column, hot_rows: int, chunk_rows: int) -> tuple[DataFrame, DataFrame | None]:
@@ -26,15 +43,17 @@ def split_hot_keys(df: DataFrame, key: str, seconds: Column, hot_rows: int, chun
     are no such keys. Rows without a time come with the first chunk.
 
     The hot keys are listed by the driver: each has more than ``hot_rows`` rows, so
-    there are at most ``rows / hot_rows`` of them.
+    there are at most ``rows / hot_rows`` of them. A table with more rows than the
+    session's shuffle tasks should sort is dealt by key to more of them.
     """
     spark = df.sparkSession
     counts = df.groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("_n"))
-    listed = counts.where(F.col("_n") > hot_rows).select("_key")
-    keys = listed.collect()
+    rows, keys = counts.agg(F.sum("_n"), F.collect_list(F.when(F.col("_n") > hot_rows, F.struct("_key")))).first()
+    tasks = math.ceil((rows or 0) / TASK_ROWS)
+    dealt = lambda ordinary: ordinary.repartition(tasks, key) if tasks > _shuffle_tasks(df) else ordinary
     if not keys:
-        return df, None
-    hot = F.broadcast(spark.createDataFrame(keys, listed.schema))
+        return dealt(df), None
+    hot = F.broadcast(spark.createDataFrame(keys, counts.select("_key").schema))
     known = df[key].eqNullSafe(hot["_key"])
     mine = df.join(hot, known, "left_semi").withColumn("_hour", F.coalesce(F.floor(seconds / _HOUR), F.lit(-(1 << 40))))
     before = Window.partitionBy("_key").orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
@@ -43,4 +62,4 @@ def split_hot_keys(df: DataFrame, key: str, seconds: Column, hot_rows: int, chun
     chunks = Scratch(spark, "hot-keys").keep(hours.select("_key", F.col("_hour").alias("_at"), number.alias("_number"), (F.col("_n") > chunk_rows).alias("_full")))
     second = F.when(F.col("_full") & seconds.isNotNull(), seconds - F.col("_hour") * _HOUR + 1).otherwise(0)
     chunked = mine.join(chunks, mine[key].eqNullSafe(chunks["_key"]) & (F.col("_hour") == F.col("_at")))
-    return df.join(hot, known, "left_anti"), chunked.select(*df.columns, (F.col("_number") * _STEP + second).alias("_chunk"))
+    return dealt(df.join(hot, known, "left_anti")), chunked.select(*df.columns, (F.col("_number") * _STEP + second).alias("_chunk"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sessionflow.operators.hot_keys import split_hot_keys
+from sessionflow.operators.hot_keys import split_hot_keys, spread
 
 DEFAULT_HOT_ROWS = 4_000_000
 DEFAULT_CHUNK_ROWS = 1_000_000
@@ -41,7 +41,7 @@ def with_next(
     if chunked is None:
         return plain
     wc = Window.partitionBy(key, "_chunk").orderBy(*order)
-    chunked = chunked.select(
+    chunked = spread(chunked, key, "_chunk").select(
         *df.columns,
         "_chunk",
         F.lead(F.lit(1)).over(wc).isNull().alias("_last"),

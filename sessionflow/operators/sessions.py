@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionflow.functions.time import epoch_seconds
-from sessionflow.operators.hot_keys import split_hot_keys
+from sessionflow.operators.hot_keys import split_hot_keys, spread
 from sessionflow.operators.positions import with_position
 from sessionflow.sources.scratch import held
 
@@ -158,7 +158,7 @@ def boundary_parts(
     plain = _plain_boundaries(ordinary, gaps, keep_prev_track)
     if hot is None:
         return [plain]
-    return [plain, _chunked_boundaries(_chunk_keys(hot, plays.columns), plays.columns, gaps, keep_prev_track)]
+    return [plain, _chunked_boundaries(spread(_chunk_keys(hot, plays.columns), *_KEYS), plays.columns, gaps, keep_prev_track)]
 
 
 def multi_gap_boundaries(plays: DataFrame, gaps: list[int], *skew, **options) -> DataFrame:

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sessionflow.functions.time import epoch_seconds
+from sessionflow.operators import hot_keys
 from sessionflow.operators.hot_keys import split_hot_keys
 from sessionflow.operators.ordered import with_next
 from sessionflow.operators.quality import ValidationError
@@ -39,6 +40,21 @@ def test_chunked_sessions_equal_the_plain_path(spark):
     assert plain.exceptAll(split).isEmpty() and split.exceptAll(plain).isEmpty()
 
 
+def rows_of_largest_task(df):
+    return df.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
+def test_chunks_of_a_hot_listener_are_sorted_in_many_tasks(spark):
+    split = session_boundaries(hot_plays(spark), hot_rows=5000, chunk_rows=1000)
+    assert rows_of_largest_task(split) < 10_000
+
+
+def test_ordinary_listeners_of_a_large_log_take_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(hot_keys, "TASK_ROWS", 500)
+    plays = hot_plays(spark).withColumn("user_id", F.concat(F.lit("u"), F.hash("start_time") % 1000))
+    assert rows_of_largest_task(session_boundaries(plays)) < 1500
+
+
 def test_next_row_of_a_hot_key_over_years(spark):
     t = F.timestamp_seconds(1_500_000_000 + F.col("id") * 100_000)
     df = spark.range(3000).select(F.lit("k").alias("key"), t.alias("t"), F.col("id").alias("tie"))
