@@ -10,18 +10,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sessionflow.operators.components import connected_components
+from sessionflow.operators.hot_keys import deal
 
 
-def transitions(labelled_with_prev: DataFrame) -> DataFrame:
+def transitions(labelled_with_prev: DataFrame, plays: int = 0) -> DataFrame:
     """Counts of one track directly following another within a session.
 
     Input: sessionized plays carrying ``prev_track_id`` and ``is_new_session``;
-    every play that does not open a session follows its predecessor.
+    every play that does not open a session follows its predecessor. ``plays`` is about
+    the number of its rows, so that a large log is grouped in more tasks.
     """
     pairs = labelled_with_prev.where(F.col("is_new_session") == 0).select(
         F.col("prev_track_id").alias("from_track"), F.col("track_id").alias("to_track"), "session_id"
     )
-    return pairs.groupBy("from_track", "to_track").agg(
+    return deal(pairs, plays, "from_track", "to_track").groupBy("from_track", "to_track").agg(
         F.count(F.lit(1)).alias("transitions"), F.count_distinct("session_id").alias("sessions")
     )
 

@@ -20,7 +20,7 @@ from sessionflow.sources.scratch import Scratch
 _HOUR = 3600
 # Chunk numbers leave room for the seconds of an hour.
 _STEP = 4096
-# Rows of ordinary keys that one task sorts, about.
+# Rows that one task sorts or groups, about.
 TASK_ROWS = 500_000
 
 
@@ -28,6 +28,13 @@ def _shuffle_tasks(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def deal(df: DataFrame, rows: int, *keys: str) -> DataFrame:
+    """Deal a table of about ``rows`` rows by ``keys`` if it has more than the session's
+    shuffle tasks should take; Spark deals smaller ones where it needs to."""
+    tasks = math.ceil(rows / TASK_ROWS)
+    return df.repartition(tasks, *keys) if tasks > _shuffle_tasks(df) else df
+
+
 def spread(chunked: DataFrame, *keys: str) -> DataFrame:
     """Deal the chunks of hot keys to all shuffle tasks.
 
@@ -49,10 +56,8 @@ def split_hot_keys(df: DataFrame, key: str, seconds: Column, hot_rows: int, chun
     spark = df.sparkSession
     counts = df.groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("_n"))
     rows, keys = counts.agg(F.sum("_n"), F.collect_list(F.when(F.col("_n") > hot_rows, F.struct("_key")))).first()
-    tasks = math.ceil((rows or 0) / TASK_ROWS)
-    dealt = lambda ordinary: ordinary.repartition(tasks, key) if tasks > _shuffle_tasks(df) else ordinary
     if not keys:
-        return dealt(df), None
+        return deal(df, rows or 0, key), None
     hot = F.broadcast(spark.createDataFrame(keys, counts.select("_key").schema))
     known = df[key].eqNullSafe(hot["_key"])
     mine = df.join(hot, known, "left_semi").withColumn("_hour", F.coalesce(F.floor(seconds / _HOUR), F.lit(-(1 << 40))))
@@ -62,4 +67,4 @@ def split_hot_keys(df: DataFrame, key: str, seconds: Column, hot_rows: int, chun
     chunks = Scratch(spark, "hot-keys").keep(hours.select("_key", F.col("_hour").alias("_at"), number.alias("_number"), (F.col("_n") > chunk_rows).alias("_full")))
     second = F.when(F.col("_full") & seconds.isNotNull(), seconds - F.col("_hour") * _HOUR + 1).otherwise(0)
     chunked = mine.join(chunks, mine[key].eqNullSafe(chunks["_key"]) & (F.col("_hour") == F.col("_at")))
-    return dealt(df.join(hot, known, "left_anti")), chunked.select(*df.columns, (F.col("_number") * _STEP + second).alias("_chunk"))
+    return deal(df.join(hot, known, "left_anti"), rows, key), chunked.select(*df.columns, (F.col("_number") * _STEP + second).alias("_chunk"))

@@ -18,7 +18,7 @@ def _labelled_with_prev(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def track_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often one track directly follows another within a session."""
-    return graph.transitions(_labelled_with_prev(spark, data_dir))
+    return graph.transitions(_labelled_with_prev(spark, data_dir), tables.read_play_keys(spark, data_dir).count())
 
 
 def track_coplay_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +33,7 @@ def track_transition_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     work_root(spark)
     labelled = _labelled_with_prev(spark, data_dir)
     edges = (
-        graph.transitions(labelled)
+        graph.transitions(labelled, tables.read_play_keys(spark, data_dir).count())
         .where(F.col("from_track") != F.col("to_track"))
         .select(F.col("from_track").alias("src"), F.col("to_track").alias("dst"), F.col("transitions").cast("double").alias("weight"))
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from sessionflow.functions.time import epoch_seconds
 from sessionflow.operators import hot_keys
+from sessionflow.operators.graph import transitions
 from sessionflow.operators.hot_keys import split_hot_keys
 from sessionflow.operators.ordered import with_next
 from sessionflow.operators.quality import ValidationError
@@ -55,6 +56,12 @@ def test_ordinary_listeners_of_a_large_log_take_more_tasks(spark, monkeypatch):
     assert rows_of_largest_task(session_boundaries(plays)) < 1500
 
 
+def test_transitions_of_a_large_log_take_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(hot_keys, "TASK_ROWS", 500)
+    follows = spark.range(20_000).select(F.lit(0).alias("is_new_session"), F.col("id").alias("prev_track_id"), F.lit("t").alias("track_id"), F.lit("u:1").alias("session_id"))
+    assert rows_of_largest_task(transitions(follows, 20_000)) < 1000
+
+
 def test_next_row_of_a_hot_key_over_years(spark):
     t = F.timestamp_seconds(1_500_000_000 + F.col("id") * 100_000)
     df = spark.range(3000).select(F.lit("k").alias("key"), t.alias("t"), F.col("id").alias("tie"))
