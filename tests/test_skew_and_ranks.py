@@ -58,7 +58,7 @@ def test_ordinary_listeners_of_a_large_log_take_more_tasks(spark, monkeypatch):
 
 def test_transitions_of_a_large_log_take_more_tasks(spark, monkeypatch):
     monkeypatch.setattr(hot_keys, "TASK_ROWS", 500)
-    follows = spark.range(20_000).select(F.lit(0).alias("is_new_session"), F.col("id").alias("prev_track_id"), F.lit("t").alias("track_id"), F.lit("u:1").alias("session_id"))
+    follows = spark.range(20_000).select(F.lit(0).alias("is_new_session"), F.col("id").alias("prev_track_id"), (F.col("id") % 7).alias("track_id"), (F.col("id") % 11).alias("session_id"))
     assert rows_of_largest_task(transitions(follows, 20_000)) < 1000
 
 
