@@ -22,6 +22,7 @@ _HOUR = 3600
 _STEP = 4096
 # Rows that one task sorts or groups, about.
 TASK_ROWS = 500_000
+_TASKS_PER_CHUNK = 4
 
 
 def _shuffle_tasks(df: DataFrame) -> int:
@@ -35,36 +36,44 @@ def deal(df: DataFrame, rows: int, *keys: str) -> DataFrame:
     return df.repartition(tasks, *keys) if tasks > _shuffle_tasks(df) else df
 
 
-def spread(chunked: DataFrame, *keys: str) -> DataFrame:
-    """Deal the chunks of hot keys to all shuffle tasks.
+def _spread(chunked: DataFrame, chunks: int, *keys: str) -> DataFrame:
+    """Deal the chunks of hot keys to tasks, of which there are more than chunks, since
+    the hash of their keys puts some chunks together.
 
     The rows of one key compress to few bytes, so adaptive execution, which looks at
     bytes, would put many chunks together again; it leaves a given number of tasks.
     """
-    return chunked.repartition(_shuffle_tasks(chunked), *keys)
+    return chunked.repartition(max(_TASKS_PER_CHUNK * chunks, _shuffle_tasks(chunked)), *keys)
 
 
-def split_hot_keys(df: DataFrame, key: str, seconds: Column, hot_rows: int, chunk_rows: int) -> tuple[DataFrame, DataFrame | None]:
+def split_hot_keys(
+    df: DataFrame, key: str, seconds: Column, hot_rows: int, chunk_rows: int, parts: dict[str, Column] | None = None
+) -> tuple[DataFrame, DataFrame | None]:
     """The rows of ordinary keys, and those of keys with more than ``hot_rows``
     rows with a number ``_chunk`` that grows with ``seconds``; None where there
     are no such keys. Rows without a time come with the first chunk.
 
+    Hot rows are dealt to tasks by key and ``_chunk``, or by the columns ``parts``,
+    which are added to them and may be made from ``_chunk``.
+
     The hot keys are listed by the driver: each has more than ``hot_rows`` rows, so
     there are at most ``rows / hot_rows`` of them. A table with more rows than the
     session's shuffle tasks should sort is dealt by key to more of them.
     """
     spark = df.sparkSession
     counts = df.groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("_n"))
-    rows, keys = counts.agg(F.sum("_n"), F.collect_list(F.when(F.col("_n") > hot_rows, F.struct("_key")))).first()
+    rows, keys = counts.agg(F.sum("_n"), F.collect_list(F.when(F.col("_n") > hot_rows, F.struct("_key", "_n")))).first()
     if not keys:
         return deal(df, rows or 0, key), None
-    hot = F.broadcast(spark.createDataFrame(keys, counts.select("_key").schema))
+    chunks = sum(math.ceil(k["_n"] / chunk_rows) for k in keys)
+    hot = F.broadcast(spark.createDataFrame([(k["_key"],) for k in keys], counts.select("_key").schema))
     known = df[key].eqNullSafe(hot["_key"])
     mine = df.join(hot, known, "left_semi").withColumn("_hour", F.coalesce(F.floor(seconds / _HOUR), F.lit(-(1 << 40))))
     before = Window.partitionBy("_key").orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
     hours = mine.groupBy(F.col(key).alias("_key"), "_hour").agg(F.count(F.lit(1)).alias("_n"))
     number = F.floor(F.coalesce(F.sum("_n").over(before), F.lit(0)) / chunk_rows)
-    chunks = Scratch(spark, "hot-keys").keep(hours.select("_key", F.col("_hour").alias("_at"), number.alias("_number"), (F.col("_n") > chunk_rows).alias("_full")))
+    numbers = Scratch(spark, "hot-keys").keep(hours.select("_key", F.col("_hour").alias("_at"), number.alias("_number"), (F.col("_n") > chunk_rows).alias("_full")))
     second = F.when(F.col("_full") & seconds.isNotNull(), seconds - F.col("_hour") * _HOUR + 1).otherwise(0)
-    chunked = mine.join(chunks, mine[key].eqNullSafe(chunks["_key"]) & (F.col("_hour") == F.col("_at")))
-    return deal(df.join(hot, known, "left_anti"), rows, key), chunked.select(*df.columns, (F.col("_number") * _STEP + second).alias("_chunk"))
+    chunked = mine.join(numbers, mine[key].eqNullSafe(numbers["_key"]) & (F.col("_hour") == F.col("_at")))
+    chunked = chunked.select(*df.columns, (F.col("_number") * _STEP + second).alias("_chunk")).withColumns(parts or {})
+    return deal(df.join(hot, known, "left_anti"), rows, key), _spread(chunked, chunks, *(parts or [key, "_chunk"]))

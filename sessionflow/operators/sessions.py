@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionflow.functions.time import epoch_seconds
-from sessionflow.operators.hot_keys import split_hot_keys, spread
+from sessionflow.operators.hot_keys import split_hot_keys
 from sessionflow.operators.positions import with_position
 from sessionflow.sources.scratch import held
 
@@ -45,18 +45,18 @@ def _opens(prev_start: Column, start: Column, gap_seconds: int) -> Column:
     return F.when(prev_start.isNull() | start.isNull() | (gap > F.lit(gap_seconds)), 1).otherwise(0)
 
 
-def _chunk_keys(hot: DataFrame, columns: list[str]) -> DataFrame:
+def _chunk_keys() -> dict[str, Column]:
     """Window keys for hot listeners' plays. Untimed plays come first; they are
     split by the first two characters of the track id, which keeps their
     (track_id, track_name) order."""
     untimed = F.col("start_time").isNull()
-    return hot.select(
-        *columns,
-        F.coalesce(F.col("user_id"), F.lit("")).alias("_u"),
-        F.col("user_id").isNull().alias("_un"),
-        F.when(untimed, -1).otherwise(F.col("_chunk")).alias("_chunk"),
-        F.when(untimed, F.coalesce(F.substring("track_id", 1, 2), F.lit(""))).otherwise("").alias("_sub"),
-    )
+    keys = [
+        F.coalesce(F.col("user_id"), F.lit("")),
+        F.col("user_id").isNull(),
+        F.when(untimed, -1).otherwise(F.col("_chunk")),
+        F.when(untimed, F.coalesce(F.substring("track_id", 1, 2), F.lit(""))).otherwise(""),
+    ]
+    return dict(zip(_KEYS, keys))
 
 
 def _seq_name(gap: int, gaps: list[int]) -> str:
@@ -154,11 +154,11 @@ def boundary_parts(
     A listener is wholly in one part. The first one is partitioned by listener, so
     figures per session need no further shuffle if they are made part by part.
     """
-    ordinary, hot = split_hot_keys(plays, "user_id", epoch_seconds("start_time"), hot_rows, chunk_rows)
+    ordinary, hot = split_hot_keys(plays, "user_id", epoch_seconds("start_time"), hot_rows, chunk_rows, _chunk_keys())
     plain = _plain_boundaries(ordinary, gaps, keep_prev_track)
     if hot is None:
         return [plain]
-    return [plain, _chunked_boundaries(spread(_chunk_keys(hot, plays.columns), *_KEYS), plays.columns, gaps, keep_prev_track)]
+    return [plain, _chunked_boundaries(hot, plays.columns, gaps, keep_prev_track)]
 
 
 def multi_gap_boundaries(plays: DataFrame, gaps: list[int], *skew, **options) -> DataFrame:

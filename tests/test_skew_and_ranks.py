@@ -50,6 +50,12 @@ def test_chunks_of_a_hot_listener_are_sorted_in_many_tasks(spark):
     assert rows_of_largest_task(split) < 10_000
 
 
+def test_tasks_grow_with_the_chunks_of_a_hot_listener(spark):
+    """Forty chunks, five times as many as the session has shuffle tasks."""
+    split = session_boundaries(hot_plays(spark), hot_rows=5000, chunk_rows=500)
+    assert rows_of_largest_task(split) < 2000
+
+
 def test_ordinary_listeners_of_a_large_log_take_more_tasks(spark, monkeypatch):
     monkeypatch.setattr(hot_keys, "TASK_ROWS", 500)
     plays = hot_plays(spark).withColumn("user_id", F.concat(F.lit("u"), F.hash("start_time") % 1000))
