@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sessionflow.operators.hot_keys import deal
+
 PLAY_COLUMNS = ["userid", "timestamp", "artid", "artname", "traid", "traname", "received_at"]
 PLAY_KEY = [c for c in PLAY_COLUMNS if c != "received_at"]
 
@@ -22,6 +24,11 @@ def row_digest(cols: list[str]) -> Column:
     return F.substring(F.unhex(F.sha2(F.concat(*spelt), 256)), 1, 16)
 
 
+def distinct_rows(rows: DataFrame) -> DataFrame:
+    """One of each kind of equal rows, found in more tasks for a larger table."""
+    return deal(rows, rows.count(), *rows.columns).distinct()
+
+
 def not_in(rows: DataFrame, existing: DataFrame, cols: list[str]) -> DataFrame:
     """One of each kind of ``rows`` equal in ``cols`` that ``existing`` has no equal of,
     with its smallest ``received_at``. Both sides are shuffled once."""

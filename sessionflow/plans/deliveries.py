@@ -85,7 +85,7 @@ def top_songs_after_late_delivery(spark: SparkSession, data_dir: str) -> DataFra
     Overwrites the previous result file and returns what was written.
     """
     use_utc(spark)
-    both = tables.read_plays(spark, data_dir).unionByName(tables.read_late_plays(spark, data_dir)).distinct()
+    both = D.distinct_rows(tables.read_plays(spark, data_dir).unionByName(tables.read_late_plays(spark, data_dir)))
     result = flagship.top_songs_of(both, tables.read_profile_keys(spark, data_dir))
     out = job_path(spark, data_dir, "reports", "top_songs_after_late_delivery")
     write_tsv(result, out, single_file=True)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from sessionflow.functions.time import epoch_seconds
 from sessionflow.operators import hot_keys
+from sessionflow.operators.deliveries import distinct_rows
 from sessionflow.operators.graph import transitions
 from sessionflow.operators.hot_keys import split_hot_keys
 from sessionflow.operators.ordered import with_next
@@ -62,6 +63,14 @@ def test_ordinary_listeners_of_a_large_log_take_more_tasks(spark, monkeypatch):
     assert rows_of_largest_task(session_boundaries(plays)) < 1500
 
 
+def test_repeated_rows_of_a_large_log_are_found_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(hot_keys, "TASK_ROWS", 500)
+    plays = hot_plays(spark).withColumn("track_name", F.when(F.col("track_id") > "t050", F.col("track_name")))
+    once = distinct_rows(plays.unionByName(plays))
+    assert rows_of_largest_task(once) < 1500
+    assert once.count() == plays.distinct().count()
+
+
 def test_transitions_of_a_large_log_take_more_tasks(spark, monkeypatch):
     monkeypatch.setattr(hot_keys, "TASK_ROWS", 500)
     follows = spark.range(20_000).select(F.lit(0).alias("is_new_session"), F.col("id").alias("prev_track_id"), (F.col("id") % 7).alias("track_id"), (F.col("id") % 11).alias("session_id"))
