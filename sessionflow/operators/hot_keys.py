@@ -36,14 +36,13 @@ def deal(df: DataFrame, rows: int, *keys: str) -> DataFrame:
     return df.repartition(tasks, *keys) if tasks > _shuffle_tasks(df) else df
 
 
-def _spread(chunked: DataFrame, chunks: int, *keys: str) -> DataFrame:
-    """Deal the chunks of hot keys to tasks, of which there are more than chunks, since
-    the hash of their keys puts some chunks together.
+def _spread(df: DataFrame, tasks: int, *keys: str) -> DataFrame:
+    """Deal rows to at least ``tasks`` tasks, which stay apart.
 
-    The rows of one key compress to few bytes, so adaptive execution, which looks at
-    bytes, would put many chunks together again; it leaves a given number of tasks.
+    Plays compress to few bytes, so adaptive execution, which looks at bytes, would
+    give a task over a million of them; it leaves a given number of tasks.
     """
-    return chunked.repartition(max(_TASKS_PER_CHUNK * chunks, _shuffle_tasks(chunked)), *keys)
+    return df.repartition(max(tasks, _shuffle_tasks(df)), *keys)
 
 
 def split_hot_keys(
@@ -57,14 +56,15 @@ def split_hot_keys(
     which are added to them and may be made from ``_chunk``.
 
     The hot keys are listed by the driver: each has more than ``hot_rows`` rows, so
-    there are at most ``rows / hot_rows`` of them. A table with more rows than the
-    session's shuffle tasks should sort is dealt by key to more of them.
+    there are at most ``rows / hot_rows`` of them. The other rows are dealt by key if
+    they are more than one task should sort.
     """
     spark = df.sparkSession
     counts = df.groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("_n"))
     rows, keys = counts.agg(F.sum("_n"), F.collect_list(F.when(F.col("_n") > hot_rows, F.struct("_key", "_n")))).first()
+    tasks = math.ceil((rows or 0) / TASK_ROWS)
     if not keys:
-        return deal(df, rows or 0, key), None
+        return _spread(df, tasks, key) if tasks > 1 else df, None
     chunks = sum(math.ceil(k["_n"] / chunk_rows) for k in keys)
     hot = F.broadcast(spark.createDataFrame([(k["_key"],) for k in keys], counts.select("_key").schema))
     known = df[key].eqNullSafe(hot["_key"])
@@ -76,4 +76,7 @@ def split_hot_keys(
     second = F.when(F.col("_full") & seconds.isNotNull(), seconds - F.col("_hour") * _HOUR + 1).otherwise(0)
     chunked = mine.join(numbers, mine[key].eqNullSafe(numbers["_key"]) & (F.col("_hour") == F.col("_at")))
     chunked = chunked.select(*df.columns, (F.col("_number") * _STEP + second).alias("_chunk")).withColumns(parts or {})
-    return deal(df.join(hot, known, "left_anti"), rows, key), _spread(chunked, chunks, *(parts or [key, "_chunk"]))
+    # There are more tasks than chunks, since the hash of their keys puts some together.
+    chunked = _spread(chunked, _TASKS_PER_CHUNK * chunks, *(parts or [key, "_chunk"]))
+    ordinary = df.join(hot, known, "left_anti")
+    return _spread(ordinary, tasks, key) if tasks > 1 else ordinary, chunked

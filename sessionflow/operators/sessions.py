@@ -32,9 +32,9 @@ from sessionflow.sources.scratch import held
 
 DEFAULT_GAP_SECONDS = 1200
 # A listener with more plays than this is cut into time chunks.
-DEFAULT_HOT_ROWS = 1_000_000
+DEFAULT_HOT_ROWS = 500_000
 # Target plays per chunk of a hot listener.
-DEFAULT_CHUNK_ROWS = 500_000
+DEFAULT_CHUNK_ROWS = 250_000
 
 ORDER_COLS = ("start_time", "track_id", "track_name")
 _KEYS = ["_u", "_un", "_chunk", "_sub"]

@@ -63,6 +63,13 @@ def test_ordinary_listeners_of_a_large_log_take_more_tasks(spark, monkeypatch):
     assert rows_of_largest_task(session_boundaries(plays)) < 1500
 
 
+def test_plays_that_compress_well_are_not_sorted_in_one_task(spark, monkeypatch):
+    """A log for fewer tasks than the session's shuffle tasks, of few bytes."""
+    monkeypatch.setattr(hot_keys, "TASK_ROWS", 10_000)
+    plays = hot_plays(spark).withColumn("user_id", F.concat(F.lit("u"), F.hash("start_time") % 1000))
+    assert rows_of_largest_task(session_boundaries(plays)) < 4000
+
+
 def test_repeated_rows_of_a_large_log_are_found_in_more_tasks(spark, monkeypatch):
     monkeypatch.setattr(hot_keys, "TASK_ROWS", 500)
     plays = hot_plays(spark).withColumn("track_name", F.when(F.col("track_id") > "t050", F.col("track_name")))
